@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subsight.operators import conform, feed
+from subsight.operators import conform, feed, sketches
 from subsight.plans.settings import DEFAULTS, JobSettings
 from subsight.sources.tables import read_subscribers, read_usage_events
 
@@ -60,3 +60,22 @@ def run_top_data_users(spark: SparkSession, tables_dir: str, settings: JobSettin
 def run_late_rows_by_date(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULTS) -> DataFrame:
     """Per usage day: rows, rows loaded two or more days late, largest lag."""
     return feed.late_rows_by_date(read_usage_events(spark, tables_dir))
+
+
+def run_approx_distinct_customers_per_day(
+    spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULTS
+) -> DataFrame:
+    """Estimated distinct active customers per usage day."""
+    return sketches.approx_distinct_customers_per_day(read_usage_events(spark, tables_dir))
+
+
+def run_approx_usage_quantiles(
+    spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULTS
+) -> DataFrame:
+    """Approximate median and upper percentiles of daily data use per day."""
+    return sketches.approx_usage_quantiles(read_usage_events(spark, tables_dir))
+
+
+def run_approx_heavy_hitters(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULTS) -> DataFrame:
+    """Customer ids holding at least 1% of the feed's rows."""
+    return sketches.heavy_hitters(read_usage_events(spark, tables_dir), 0.01)

@@ -8,7 +8,8 @@ operator it checks.
 
 from __future__ import annotations
 
-from subsight.operators import conform, features, feed, kpis, labels, training
+from subsight import schemas
+from subsight.operators import conform, features, feed, kpis, labels, quality, sketches, training
 from subsight.plans.settings import DEFAULTS, JobSettings
 
 
@@ -34,8 +35,22 @@ def oracle_queries(settings: JobSettings = DEFAULTS) -> dict[str, str]:
             kpi_select=kpis.KPI_SELECT_SQL.format(n="COUNT(*)"),
         )
     )
+    profile_columns = {
+        "subscribers": [(f.name, f.dataType.typeName() == "double") for f in schemas.SUBSCRIBERS.fields],
+        "usage_events": [(f.name, f.dataType.typeName() == "double") for f in schemas.USAGE_EVENTS.fields],
+    }
     return {
         "trailing_features": features_sql,
+        "orphan_events": _strip(quality.ORPHAN_EVENTS_SQL),
+        "duplicate_customer_ids": _strip(quality.DUPLICATE_CUSTOMER_IDS_SQL),
+        "event_grain_violations": _strip(quality.EVENT_GRAIN_VIOLATIONS_SQL),
+        "billing_consistency_violations": _strip(quality.BILLING_CONSISTENCY_VIOLATIONS_SQL),
+        "categorical_value_counts": _strip(quality.CATEGORICAL_VALUE_COUNTS_SQL),
+        "column_profile": _strip(quality.column_profile_sql(profile_columns)),
+        "quarantine_bad_rows": _strip(quality.QUARANTINE_COUNTS_SQL),
+        "gated_feature_refresh": _strip(quality.GATE_CHECKS_SQL),
+        "load_raw_tables": _strip(quality.LOAD_RAW_TABLES_SQL),
+        "approx_heavy_hitters": _strip(sketches.EXACT_HEAVY_HITTERS_SQL),
         "conform_customers": customers_sql,
         "conform_usage_events": _strip(conform.CONFORM_USAGE_EVENTS_SQL),
         "unparseable_total_charges": _strip(conform.UNPARSEABLE_TOTAL_CHARGES_SQL),
