@@ -9,7 +9,7 @@ operator it checks.
 from __future__ import annotations
 
 from subsight import schemas
-from subsight.operators import conform, features, feed, kpis, labels, quality, sketches, training
+from subsight.operators import conform, features, feed, kpis, labels, quality, sketches, synthetic, training
 from subsight.plans.settings import DEFAULTS, JobSettings
 
 
@@ -46,6 +46,11 @@ def oracle_queries(settings: JobSettings = DEFAULTS) -> dict[str, str]:
     )
     return {
         "trailing_features": features_sql,
+        "date_spine": _strip(
+            synthetic.DATE_SPINE_SQL.format(
+                end=settings.generator_end.isoformat(), back=settings.generator_days - 1
+            )
+        ),
         "complete_case_report": _strip(
             training.COMPLETE_CASE_REPORT_SQL.format(
                 features_sql=features_sql,
