@@ -11,6 +11,7 @@ from __future__ import annotations
 from subsight import schemas
 from subsight.operators import conform, features, feed, kpis, labels, quality, sketches, synthetic, training
 from subsight.plans.settings import DEFAULTS, JobSettings
+from subsight.streaming import jobs as streaming_jobs
 
 
 def _strip(sql: str) -> str:
@@ -46,6 +47,13 @@ def oracle_queries(settings: JobSettings = DEFAULTS) -> dict[str, str]:
     )
     return {
         "trailing_features": features_sql,
+        "stream_ingest_usage_events": _strip(conform.CONFORM_USAGE_EVENTS_SQL),
+        "stream_daily_customer_usage": _strip(streaming_jobs.DAILY_CUSTOMER_USAGE_SQL),
+        "stream_trailing_features": _strip(
+            features.TRAILING_FEATURES_SQL.format(as_of=settings.scoring_date.isoformat())
+        ),
+        "stream_late_payment_alerts": _strip(streaming_jobs.LATE_PAYMENT_ALERTS_SQL),
+        "stream_load_quality_monitor": _strip(streaming_jobs.LOAD_QUALITY_MONITOR_SQL),
         "date_spine": _strip(
             synthetic.DATE_SPINE_SQL.format(
                 end=settings.generator_end.isoformat(), back=settings.generator_days - 1
