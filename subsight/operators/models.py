@@ -14,7 +14,7 @@ gradient-boosted tree classifier. All metrics use the holdout only:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -30,9 +30,9 @@ from subsight.schemas import CATEGORICAL_FEATURES, MODEL_INPUTS, NUMERIC_FEATURE
 
 @dataclass(frozen=True)
 class BoostingParams:
-    """Tree-boosting settings: depth-4 trees, learning rate 0.1, 20 rows per leaf."""
+    """Tree-boosting settings: 40 depth-4 trees, learning rate 0.1, at least 20 rows per leaf."""
 
-    max_iter: int = 60
+    max_iter: int = 40
     max_depth: int = 4
     step_size: float = 0.1
     min_instances_per_node: int = 20
@@ -91,6 +91,7 @@ def permutation_importance(
     seed: int,
     repeats: int = 5,
     inputs: Sequence[str] = MODEL_INPUTS,
+    materialize: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Mean and standard deviation of the holdout AUC drop when each input is permuted.
 
@@ -99,7 +100,9 @@ def permutation_importance(
     permuted rank j takes its values from the row with base rank j. One join
     pairs receivers with donors for all repeats; then one variant per input
     column swaps only that column, and all variants are scored in one pass
-    and evaluated with a grouped AUC.
+    and evaluated with a grouped AUC. ``materialize`` (for example a
+    checkpoint) is applied to the scored variants, which the AUC reads more
+    than once.
     """
     cols = list(inputs)
     keys = [*cols, label_col]
@@ -138,6 +141,8 @@ def permutation_importance(
         ).alias("v"),
     ).select("_repeat", label_col, "v.*")
     scored = positive_probability(model, variants)
+    if materialize is not None:
+        scored = materialize(scored)
     aucs = grouped_auc(scored, ["feature_name", "_repeat"], "probability_1", label_col)
     drops = aucs.withColumn("_drop", F.lit(baseline_auc) - F.col("auc"))
     order = {name: i for i, name in enumerate(cols)}

@@ -129,7 +129,8 @@ def train_risk_models(
         importances = [
             (r["feature_name"], float(r["importance"]), float(r["importance_std"]))
             for r in permutation_importance(
-                model, holdout, label, metrics["auc"], seed, repeats
+                model, holdout, label, metrics["auc"], seed, repeats,
+                materialize=lambda df: cut_lineage(df, root),
             ).orderBy("position").collect()
         ] if metrics["auc"] is not None else [(name, 0.0, 0.0) for name in MODEL_INPUTS]
         if warehouse is not None:
