@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from subsight.session import cut_lineage, warehouse_root
+
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
@@ -25,9 +27,11 @@ def join_per_key(
 ) -> DataFrame:
     """Join ``big`` to ``per_key``, broadcasting ``per_key`` only when it is measured small.
 
-    ``per_key`` is persisted so the measurement does not compute it twice.
+    ``per_key`` is checkpointed to the shared checkpoint folder first, so
+    measuring it and joining it do not compute it twice and no executor
+    memory stays pinned after the job.
     """
-    per_key = per_key.persist()
+    per_key = cut_lineage(per_key, warehouse_root(per_key.sparkSession))
     rows = per_key.count()
     side = F.broadcast(per_key) if rows <= max_broadcast_rows else per_key
     return big.join(side, on, how)
