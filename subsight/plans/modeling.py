@@ -98,6 +98,10 @@ class RiskModels:
     as_of: dt.date
     models: dict[str, LabelModel]
 
+    @property
+    def models_have_importance(self) -> bool:
+        return all(m.importances for m in self.models.values())
+
 
 def train_risk_models(
     spark: SparkSession,
@@ -108,12 +112,15 @@ def train_risk_models(
     repeats: int = 5,
     params: BoostingParams = BoostingParams(),
     warehouse: Warehouse | None = None,
+    with_importance: bool = True,
 ) -> RiskModels:
     """Fit and evaluate one independent model per label, each with its own split.
 
     The training frame and each split are materialised once (the split
     decides both the fitted rows and the holdout, so both must see the same
     rows). Fitted models are saved under the warehouse when one is given.
+    Permutation importance (55 scored copies of the holdout) is skipped when
+    ``with_importance`` is false.
     """
     root = warehouse.root if warehouse else spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
     frame = cut_lineage(frame, root)
@@ -126,13 +133,16 @@ def train_risk_models(
         scored = positive_probability(model, holdout.select("customer_id", *MODEL_INPUTS, label))
         scored = cut_lineage(scored, root)
         metrics = evaluate(scored, label)
-        importances = [
-            (r["feature_name"], float(r["importance"]), float(r["importance_std"]))
-            for r in permutation_importance(
+        if with_importance and metrics["auc"] is not None:
+            ranked = permutation_importance(
                 model, holdout, label, metrics["auc"], seed, repeats,
                 materialize=lambda df: cut_lineage(df, root),
-            ).orderBy("position").collect()
-        ] if metrics["auc"] is not None else [(name, 0.0, 0.0) for name in MODEL_INPUTS]
+            ).orderBy("position")
+            importances = [
+                (r["feature_name"], float(r["importance"]), float(r["importance_std"])) for r in ranked.collect()
+            ]
+        else:
+            importances = []
         if warehouse is not None:
             model.write().overwrite().save(warehouse.path(f"models/{label}/as_of_date={as_of.isoformat()}"))
         models[label] = LabelModel(
@@ -156,20 +166,25 @@ def train_risk_models(
 _TRAINED: dict[tuple, RiskModels] = {}
 
 
-def trained_models(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULTS) -> RiskModels:
+def trained_models(
+    spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULTS, with_importance: bool = True
+) -> RiskModels:
     """The risk models of a source folder and settings, trained once per process."""
     key = (os.path.abspath(tables_dir), settings)
-    if key not in _TRAINED:
-        frame = run_training_frame(spark, tables_dir, settings)
-        _TRAINED[key] = train_risk_models(
-            spark,
-            frame,
-            settings.as_of,
-            settings.seed,
-            settings.holdout_share,
-            settings.importance_repeats,
-            warehouse=Warehouse.for_source(spark, tables_dir),
-        )
+    cached = _TRAINED.get(key)
+    if cached is not None and (cached.models_have_importance or not with_importance):
+        return cached
+    frame = run_training_frame(spark, tables_dir, settings)
+    _TRAINED[key] = train_risk_models(
+        spark,
+        frame,
+        settings.as_of,
+        settings.seed,
+        settings.holdout_share,
+        settings.importance_repeats,
+        warehouse=Warehouse.for_source(spark, tables_dir),
+        with_importance=with_importance,
+    )
     return _TRAINED[key]
 
 
@@ -290,7 +305,7 @@ def run_model_backtest_by_date(
     """Retrain and evaluate both models at each backtest date."""
     rows = []
     for as_of in settings.backtest_dates:
-        trained = trained_models(spark, tables_dir, dataclasses.replace(settings, as_of=as_of))
+        trained = trained_models(spark, tables_dir, dataclasses.replace(settings, as_of=as_of), with_importance=False)
         for m in trained.models.values():
             rows.append((as_of, m.label, m.n_train, m.n_holdout, m.auc, m.brier_score))
     return spark.createDataFrame(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from subsight.operators import kpis
+from subsight.operators.drift import feature_drift_by_date
 from subsight.operators.conform import conform_customers
 from subsight.operators.features import trailing_features, trailing_features_range
 from subsight.plans.settings import DEFAULTS, JobSettings
@@ -39,3 +40,10 @@ def run_kpi_by_contract(spark: SparkSession, tables_dir: str, settings: JobSetti
     usage, customers = _inputs(spark, tables_dir)
     features = trailing_features(usage, settings.as_of)
     return kpis.kpi_by_contract(features, customers, settings.as_of)
+
+
+def run_feature_drift_by_date(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULTS) -> DataFrame:
+    """Per snapshot date of the history range, each feature's distribution and its weekly change."""
+    usage = read_usage_events(spark, tables_dir)
+    features = trailing_features_range(usage, settings.history_first, settings.history_last)
+    return feature_drift_by_date(features)
