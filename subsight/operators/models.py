@@ -44,6 +44,20 @@ class BoostingParams:
     max_bins: int = 64
 
 
+ROWS_PER_PARTITION = 250_000
+
+
+def sized_partitions(df: DataFrame, rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Narrow ``df`` to about ``rows / rows_per_partition`` partitions (never widening it).
+
+    Tree boosting runs several Spark jobs per round over its input, so many
+    near-empty partitions cost more in task start-up than the work itself;
+    the coalesce keeps the same rows without a shuffle.
+    """
+    wanted = max(1, -(-rows // rows_per_partition))
+    return df.coalesce(wanted) if wanted < df.rdd.getNumPartitions() else df
+
+
 def build_pipeline(label_col: str, seed: int, params: BoostingParams = BoostingParams()) -> Pipeline:
     indexed = [f"{c}__index" for c in CATEGORICAL_FEATURES]
     encoded = [f"{c}__onehot" for c in CATEGORICAL_FEATURES]

@@ -55,6 +55,18 @@ def stratified_split(
     equal in all of them are interchangeable. Raises :class:`SplitError` when
     the smaller class has fewer than two rows.
     """
+    return stratified_split_with_sizes(spark, frame, label_col, seed, holdout_share, key_cols)[0]
+
+
+def stratified_split_with_sizes(
+    spark: SparkSession,
+    frame: DataFrame,
+    label_col: str,
+    seed: int,
+    holdout_share: float = 0.2,
+    key_cols: Sequence[str] | None = None,
+) -> tuple[DataFrame, int, int]:
+    """The split, plus the numbers of training and holdout rows it will hold."""
     keys = list(key_cols or frame.columns)
     hashed = frame.withColumn("_h", keyed_hash(seed, f"holdout:{label_col}", *keys))
     sizes = {
@@ -69,11 +81,13 @@ def stratified_split(
     )
     ranked = bucketed_rank(hashed, [label_col], "_h", tiebreak_cols=keys, rank_col="_rank")
     # The quota table has one row per class.
-    return (
+    split = (
         ranked.join(F.broadcast(quota_table), label_col, "inner")
         .withColumn("is_holdout", F.col("_rank") < F.col("_quota"))
         .drop("_h", "_rank", "_quota")
     )
+    n_holdout = sum(quotas.values())
+    return split, sum(sizes.values()) - n_holdout, n_holdout
 
 
 STRATIFIED_SPLIT_COLUMNS = ["label_name", "customer_id", "label_value", "is_holdout"]

@@ -7,6 +7,7 @@ import datetime as dt
 import os
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +22,10 @@ from subsight.operators.models import (
     fit_model,
     permutation_importance,
     positive_probability,
+    sized_partitions,
     top_features,
 )
-from subsight.operators.splits import split_by_label, stratified_split
+from subsight.operators.splits import split_by_label, stratified_split_with_sizes
 from subsight.plans.settings import DEFAULTS, JobSettings
 from subsight.schemas import CATEGORICAL_FEATURES, FEATURE_VALUE_COLUMNS, LABELS, MODEL_INPUTS, NUMERIC_FEATURES
 from subsight.session import cut_lineage
@@ -116,9 +118,10 @@ def train_risk_models(
 ) -> RiskModels:
     """Fit and evaluate one independent model per label, each with its own split.
 
-    The training frame and each split are materialised once (the split
-    decides both the fitted rows and the holdout, so both must see the same
-    rows). Fitted models are saved under the warehouse when one is given.
+    The training frame and each split are checkpointed once (the split
+    decides both the fitted rows and the holdout, so every later action must
+    see the same rows) and narrowed to partitions sized by their row counts.
+    Fitted models are saved under the warehouse when one is given.
     Permutation importance (55 scored copies of the holdout) is skipped when
     ``with_importance`` is false.
     """
@@ -126,21 +129,29 @@ def train_risk_models(
     frame = cut_lineage(frame, root)
     models: dict[str, LabelModel] = {}
     for label in LABELS:
-        split = cut_lineage(stratified_split(spark, frame, label, seed, holdout_share), root)
-        train = split.where(~F.col("is_holdout"))
-        holdout = split.where(F.col("is_holdout"))
+        split, n_train, n_holdout = stratified_split_with_sizes(spark, frame, label, seed, holdout_share)
+        split = cut_lineage(split, root)
+        train = sized_partitions(split.where(~F.col("is_holdout")), n_train)
+        holdout = sized_partitions(split.where(F.col("is_holdout")), n_holdout)
         model = fit_model(train, label, seed, params)
         scored = positive_probability(model, holdout.select("customer_id", *MODEL_INPUTS, label))
-        scored = cut_lineage(scored, root)
+        scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
         metrics = evaluate(scored, label)
         if with_importance and metrics["auc"] is not None:
+            variants: list[DataFrame] = []
+
+            def keep(df: DataFrame) -> DataFrame:
+                variants.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+                return variants[-1]
+
             ranked = permutation_importance(
-                model, holdout, label, metrics["auc"], seed, repeats,
-                materialize=lambda df: cut_lineage(df, root),
+                model, holdout, label, metrics["auc"], seed, repeats, materialize=keep
             ).orderBy("position")
             importances = [
                 (r["feature_name"], float(r["importance"]), float(r["importance_std"])) for r in ranked.collect()
             ]
+            for df in variants:
+                df.unpersist()
         else:
             importances = []
         if warehouse is not None:
@@ -148,8 +159,8 @@ def train_risk_models(
         models[label] = LabelModel(
             label=label,
             model=model,
-            n_train=train.count(),
-            n_holdout=holdout.count(),
+            n_train=n_train,
+            n_holdout=n_holdout,
             holdout_scores=scored.select(
                 F.lit(label).alias("label_name"),
                 "customer_id",
