@@ -240,3 +240,39 @@ def run_quarantine_bad_rows(spark: SparkSession, tables_dir: str, settings: JobS
         read_usage_events(spark, tables_dir),
         Warehouse.for_source(spark, tables_dir),
     )
+
+
+def quarantined_feature_refresh(
+    spark: SparkSession,
+    subscribers: DataFrame,
+    usage: DataFrame,
+    warehouse: Warehouse,
+    as_of: dt.date,
+) -> DataFrame:
+    """Quarantine bad rows, gate the clean tables, and refresh features from them.
+
+    For feeds that always carry some bad rows: the gate then judges only the
+    clean part (which passes whenever both clean tables have rows), and the
+    snapshot is built from clean usage only. Returns the four check rows; no
+    feature is written when a check still fails.
+    """
+    quarantine_bad_rows(spark, subscribers, usage, warehouse)
+    customers = warehouse.read(spark, "clean_customers", schemas.RAW_CUSTOMERS)
+    events = warehouse.read(spark, "clean_usage_events", schemas.RAW_USAGE_EVENTS)
+    results = quality.run_rules(spark, quality.gate_rules(customers, events)).select(*GATE_COLUMNS)
+    if all(r["status"] == "OK" for r in results.collect()):
+        refresh_feature_snapshot(spark, events, warehouse, as_of)
+    return results
+
+
+def run_quarantined_feature_refresh(
+    spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULTS
+) -> DataFrame:
+    """Quarantine, gate the clean part, and refresh the snapshot date from clean usage."""
+    return quarantined_feature_refresh(
+        spark,
+        read_subscribers(spark, tables_dir),
+        read_usage_events(spark, tables_dir),
+        Warehouse.for_source(spark, tables_dir),
+        settings.as_of,
+    )

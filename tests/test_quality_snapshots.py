@@ -131,3 +131,18 @@ def test_quarantine_counts_add_up_and_clean_part_passes(spark, odd, scratch):
     events = warehouse.read(spark, "clean_usage_events", schemas.RAW_USAGE_EVENTS)
     statuses = [r["status"] for r in quality.run_rules(spark, quality.gate_rules(customers, events)).collect()]
     assert statuses == ["OK"] * 4
+
+
+def test_quarantined_refresh_builds_features_from_clean_rows(spark, odd, scratch):
+    from subsight.plans.quality import quarantined_feature_refresh
+
+    warehouse = fresh_warehouse(scratch)
+    results = quarantined_feature_refresh(spark, read_subscribers(spark, odd), read_usage_events(spark, odd), warehouse, T)
+    assert [r["status"] for r in results.orderBy("position").collect()] == ["OK"] * 4
+    stored = features_at(warehouse, spark, T)
+    clean = warehouse.read(spark, "clean_usage_events", schemas.RAW_USAGE_EVENTS)
+    from subsight.operators.features import trailing_features
+
+    expected = trailing_features(clean, T)
+    assert stored.count() == expected.count() > 0
+    assert stored.join(expected.select("customer_id"), "customer_id", "left_anti").count() == 0
