@@ -20,21 +20,24 @@ class SnapshotKeyError(ValueError):
     """Raised when feature rows would break the (as_of_date, customer_id) key."""
 
 
-def check_snapshot_key(rows: DataFrame) -> int:
-    """Validate the non-null unique key of feature rows; return the row count.
+def check_snapshot_key(rows: DataFrame) -> tuple[int, set[dt.date]]:
+    """Validate the non-null unique key of feature rows.
 
-    One aggregate: a row count, a distinct-key count and a null-key count.
+    Returns the row count and the set of dates present. One aggregate: row
+    count, distinct-key count, null-key count and the distinct dates (at
+    most one per snapshot date, so bounded by the dates written).
     """
     stats = rows.agg(
         F.count(F.lit(1)).alias("n"),
         F.count_distinct("as_of_date", "customer_id").alias("keys"),
         F.count_if(F.col("as_of_date").isNull() | F.col("customer_id").isNull()).alias("null_keys"),
+        F.collect_set("as_of_date").alias("dates"),
     ).first()
     if stats["null_keys"]:
         raise SnapshotKeyError(f"{stats['null_keys']} feature rows have a null key")
     if stats["n"] != stats["keys"]:
         raise SnapshotKeyError(f"{stats['n'] - stats['keys']} feature rows repeat a key")
-    return int(stats["n"])
+    return int(stats["n"]), set(stats["dates"])
 
 
 def refresh_feature_snapshot(
@@ -48,7 +51,7 @@ def refresh_feature_snapshot(
     of rows now stored for ``as_of``.
     """
     rows = cut_lineage(trailing_features(usage, as_of), warehouse.root)
-    count = check_snapshot_key(rows)
+    count, _ = check_snapshot_key(rows)
     warehouse.replace_feature_partition(rows, as_of)
     return count
 
@@ -66,8 +69,7 @@ def replace_feature_dates(
     days = sorted(set(dates))
     rows = trailing_features_range(usage, days[0], days[-1]).where(F.col("as_of_date").isin(*days))
     rows = cut_lineage(rows, warehouse.root)
-    count = check_snapshot_key(rows)
-    present = {r["as_of_date"] for r in rows.select("as_of_date").distinct().collect()}
+    count, present = check_snapshot_key(rows)
     warehouse.replace_feature_partitions(rows)
     empty = spark.createDataFrame([], rows.schema)
     for day in days:
@@ -138,7 +140,12 @@ def run_backfill_feature_snapshots(
     """Write a snapshot partition for every date of the history range; return those rows."""
     warehouse = Warehouse.for_source(spark, tables_dir)
     backfill_feature_snapshots(
-        spark, read_usage_events(spark, tables_dir), warehouse, settings.history_first, settings.history_last
+        spark,
+        read_usage_events(spark, tables_dir),
+        warehouse,
+        settings.history_first,
+        settings.history_last,
+        chunk_days=settings.backfill_chunk_days,
     )
     return warehouse.read_features(spark).where(
         F.col("as_of_date").between(F.lit(settings.history_first), F.lit(settings.history_last))
