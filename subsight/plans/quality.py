@@ -43,16 +43,17 @@ def load_raw_tables(
     """Conform both inputs and fully replace raw_customers and raw_usage_events.
 
     Nothing is dropped, deduplicated or repaired: the gate judges the rows
-    afterwards. Returns (table_name, rows_written), counted from the written
-    tables' Parquet metadata.
+    afterwards. The usage table is laid out in one folder per event day, so
+    window reads prune whole days. Returns (table_name, rows_written),
+    counted from the written tables' Parquet metadata.
     """
     customers = conform_to(conform_customers(subscribers), schemas.RAW_CUSTOMERS)
     events = conform_to(conform_usage_events(usage), schemas.RAW_USAGE_EVENTS)
     warehouse.replace(customers, RAW_CUSTOMERS_TABLE)
-    warehouse.replace(events, RAW_USAGE_TABLE)
+    warehouse.replace(events, RAW_USAGE_TABLE, partition_by="event_date")
     counts = [
         (RAW_CUSTOMERS_TABLE, warehouse.read(spark, RAW_CUSTOMERS_TABLE, schemas.RAW_CUSTOMERS).count()),
-        (RAW_USAGE_TABLE, warehouse.read(spark, RAW_USAGE_TABLE, schemas.RAW_USAGE_EVENTS).count()),
+        (RAW_USAGE_TABLE, read_raw_usage(spark, warehouse).count()),
     ]
     return spark.createDataFrame(counts, "table_name string, rows_written bigint")
 
@@ -60,6 +61,12 @@ def load_raw_tables(
 GATE_COLUMNS = ["position", "check_name", "status", "value", "critical"]
 
 
+def read_raw_usage(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """raw_usage_events in its declared column order (the day folders come back as a column)."""
+    columns = [f.name for f in schemas.RAW_USAGE_EVENTS.fields]
+    return warehouse.read(spark, RAW_USAGE_TABLE, schemas.RAW_USAGE_EVENTS).select(*columns)
+
+
 def gated_feature_refresh(
     spark: SparkSession,
     subscribers: DataFrame,
@@ -76,7 +83,7 @@ def gated_feature_refresh(
     """
     load_raw_tables(spark, subscribers, usage, warehouse)
     customers = warehouse.read(spark, RAW_CUSTOMERS_TABLE, schemas.RAW_CUSTOMERS)
-    events = warehouse.read(spark, RAW_USAGE_TABLE, schemas.RAW_USAGE_EVENTS)
+    events = read_raw_usage(spark, warehouse)
     results = quality.run_rules(spark, quality.gate_rules(customers, events)).select(*GATE_COLUMNS)
     rows = results.collect()
     failed = [r["check_name"] for r in rows if r["status"] != "OK"]

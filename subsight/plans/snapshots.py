@@ -52,7 +52,7 @@ def refresh_feature_snapshot(
     """
     rows = cut_lineage(trailing_features(usage, as_of), warehouse.root)
     count, _ = check_snapshot_key(rows)
-    warehouse.replace_feature_partition(rows, as_of)
+    warehouse.replace_feature_partition(rows, as_of, count)
     return count
 
 
@@ -70,7 +70,7 @@ def replace_feature_dates(
     rows = trailing_features_range(usage, days[0], days[-1]).where(F.col("as_of_date").isin(*days))
     rows = cut_lineage(rows, warehouse.root)
     count, present = check_snapshot_key(rows)
-    warehouse.replace_feature_partitions(rows)
+    warehouse.replace_feature_partitions(rows, count, len(present))
     empty = spark.createDataFrame([], rows.schema)
     for day in days:
         if day not in present:

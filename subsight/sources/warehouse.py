@@ -20,6 +20,9 @@ from subsight.session import warehouse_root
 
 FEATURES_TABLE = "customer_daily_features"
 
+# Target rows per written Parquet file of the snapshot table.
+ROWS_PER_FILE = 5_000_000
+
 
 def _is_missing(exc: Exception) -> bool:
     text = str(exc)
@@ -49,9 +52,12 @@ class Warehouse:
                 return spark.createDataFrame([], schema)
             raise
 
-    def replace(self, df: DataFrame, table: str) -> None:
-        """Replace a whole table with ``df``."""
-        df.write.mode("overwrite").parquet(self.path(table))
+    def replace(self, df: DataFrame, table: str, partition_by: str | None = None) -> None:
+        """Replace a whole table with ``df``, optionally laid out in folders by one column."""
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(self.path(table))
 
     # -- the feature snapshot table -------------------------------------------------
 
@@ -62,19 +68,37 @@ class Warehouse:
         columns = [f.name for f in schemas.CUSTOMER_DAILY_FEATURES.fields]
         return self.read(spark, FEATURES_TABLE, schemas.CUSTOMER_DAILY_FEATURES).select(*columns)
 
-    def replace_feature_partition(self, rows: DataFrame, as_of: dt.date) -> None:
+    def replace_feature_partition(self, rows: DataFrame, as_of: dt.date, row_count: int | None = None) -> None:
         """Statically overwrite the ``as_of_date`` partition with ``rows``.
 
         A static overwrite of the one partition folder also clears the date
-        when ``rows`` is empty, which a dynamic overwrite would not.
+        when ``rows`` is empty, which a dynamic overwrite would not. With a
+        known ``row_count`` the rows are narrowed (no shuffle) to files of
+        about :data:`ROWS_PER_FILE` rows, each sorted by customer id so that
+        row-group statistics prune lookups of single customers.
         """
         body = rows.drop("as_of_date")
+        if row_count is not None:
+            files = max(1, -(-row_count // ROWS_PER_FILE))
+            if files < body.rdd.getNumPartitions():
+                body = body.coalesce(files)
+            body = body.sortWithinPartitions("customer_id")
         body.write.mode("overwrite").parquet(self.partition_path(FEATURES_TABLE, "as_of_date", as_of))
 
-    def replace_feature_partitions(self, rows: DataFrame) -> None:
-        """Dynamically overwrite exactly the ``as_of_date`` partitions present in ``rows``."""
+    def replace_feature_partitions(self, rows: DataFrame, row_count: int, dates: int) -> None:
+        """Dynamically overwrite exactly the ``as_of_date`` partitions present in ``rows``.
+
+        Rows are first grouped into files of about :data:`ROWS_PER_FILE` rows
+        of one date each (a shuffle of the snapshot rows, keyed by date and a
+        customer-id bucket); otherwise every task would write a small file for
+        every date it holds.
+        """
+        per_date = max(1, -(-row_count // (max(1, dates) * ROWS_PER_FILE)))
+        laid_out = rows.repartition(
+            max(1, dates) * per_date, "as_of_date", F.pmod(F.xxhash64("customer_id"), F.lit(per_date))
+        ).sortWithinPartitions("as_of_date", "customer_id")
         (
-            rows.write.mode("overwrite")
+            laid_out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("as_of_date")
             .parquet(self.path(FEATURES_TABLE))

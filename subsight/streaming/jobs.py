@@ -45,17 +45,20 @@ def ingest_usage_events(
     spark: SparkSession, source: str, warehouse: Warehouse, table: str = "raw_usage_events",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
+    """Append the conformed feed to ``table`` (one folder per event day) as files arrive."""
     stream = stream_source(spark, source, schemas.USAGE_EVENTS, max_files_per_trigger)
     writer = (
         conform_usage_events(stream)
         .writeStream.queryName(f"ingest_{table}")
         .format("parquet")
+        .partitionBy("event_date")
         .option("path", warehouse.path(table))
         .option("checkpointLocation", checkpoint_location(spark, warehouse, f"ingest_{table}"))
         .outputMode("append")
     )
     run_available(writer)
-    return spark.read.schema(schemas.RAW_USAGE_EVENTS).parquet(warehouse.path(table))
+    columns = [f.name for f in schemas.RAW_USAGE_EVENTS.fields]
+    return spark.read.schema(schemas.RAW_USAGE_EVENTS).parquet(warehouse.path(table)).select(*columns)
 
 
 # ---------------------------------------------------------------------------------
