@@ -12,6 +12,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subsight import schemas
 from subsight.operators import labels, training
 from subsight.operators.conform import conform_customers
 from subsight.operators.features import trailing_features
@@ -42,6 +43,19 @@ def training_rows_at(spark: SparkSession, tables_dir: str, settings: JobSettings
     return training.training_rows(features, customers, late)
 
 
+def training_frame_from_snapshots(
+    spark: SparkSession, warehouse: Warehouse, as_of: dt.date, horizon_days: int = 30
+) -> DataFrame:
+    """Training frame from the warehouse: the stored snapshot of ``as_of``, raw_customers, and
+    labels from raw_usage_events (whose day folders limit the label scan to the horizon)."""
+    features = warehouse.read_features(spark).where(F.col("as_of_date") == F.lit(as_of))
+    customers = warehouse.read(spark, "raw_customers", schemas.RAW_CUSTOMERS)
+    columns = [f.name for f in schemas.RAW_USAGE_EVENTS.fields]
+    usage = warehouse.read(spark, "raw_usage_events", schemas.RAW_USAGE_EVENTS).select(*columns)
+    late = labels.forward_late_labels(usage, as_of, horizon_days)
+    return training.training_frame(features, customers, late)
+
+
 def run_forward_late_labels(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULTS) -> DataFrame:
     """Per customer, whether a bill in the horizon after the snapshot date was paid late."""
     return labels.forward_late_labels(read_usage_events(spark, tables_dir), settings.as_of, settings.horizon_days)

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from subsight import schemas
 
 from subsight.operators import kpis
 from subsight.operators.drift import feature_drift_by_date
@@ -10,6 +15,9 @@ from subsight.operators.conform import conform_customers
 from subsight.operators.features import trailing_features, trailing_features_range
 from subsight.plans.settings import DEFAULTS, JobSettings
 from subsight.sources.tables import read_subscribers, read_usage_events
+from subsight.sources.warehouse import Warehouse
+
+RAW_CUSTOMERS_TABLE = "raw_customers"
 
 
 def _inputs(spark: SparkSession, tables_dir: str):
@@ -47,3 +55,15 @@ def run_feature_drift_by_date(spark: SparkSession, tables_dir: str, settings: Jo
     usage = read_usage_events(spark, tables_dir)
     features = trailing_features_range(usage, settings.history_first, settings.history_last)
     return feature_drift_by_date(features)
+
+
+def kpis_from_snapshots(spark: SparkSession, warehouse: Warehouse, first: dt.date, last: dt.date) -> DataFrame:
+    """KPI rows of stored snapshot dates, read from the warehouse.
+
+    Reads only the ``as_of_date`` partitions in range from
+    customer_daily_features and joins raw_customers, as a scheduled report
+    does after the gated refresh; no usage row is scanned.
+    """
+    features = warehouse.read_features(spark).where(F.col("as_of_date").between(F.lit(first), F.lit(last)))
+    customers = warehouse.read(spark, RAW_CUSTOMERS_TABLE, schemas.RAW_CUSTOMERS)
+    return kpis.kpis_by_date(spark, features, customers, (first, last))

@@ -16,6 +16,8 @@ from subsight.plans.snapshots import backfill_feature_snapshots, refresh_feature
 from subsight.sources.tables import read_subscribers, read_usage_events
 from subsight.sources.warehouse import Warehouse, features_at
 
+from helpers import assert_same_rows
+
 T = dt.date(2026, 6, 15)
 
 
@@ -146,3 +148,25 @@ def test_quarantined_refresh_builds_features_from_clean_rows(spark, odd, scratch
     expected = trailing_features(clean, T)
     assert stored.count() == expected.count() > 0
     assert stored.join(expected.select("customer_id"), "customer_id", "left_anti").count() == 0
+
+
+def test_reports_and_training_from_stored_snapshots(spark, sf001, scratch):
+    from subsight.operators.conform import conform_customers
+    from subsight.operators.kpis import kpi_summary
+    from subsight.operators.labels import forward_late_labels
+    from subsight.operators.training import training_frame
+    from subsight.operators.features import trailing_features
+    from subsight.plans.modeling import training_frame_from_snapshots
+    from subsight.plans.reports import kpis_from_snapshots
+
+    subscribers, usage = clean_inputs(spark, sf001)
+    warehouse = fresh_warehouse(scratch)
+    gated_feature_refresh(spark, subscribers, usage, warehouse, T)
+    customers = conform_customers(subscribers)
+    direct = kpi_summary(spark, trailing_features(usage, T), customers, T).collect()
+    stored = kpis_from_snapshots(spark, warehouse, T, T).collect()
+    assert stored == direct
+    frame = training_frame_from_snapshots(spark, warehouse, T, 30)
+    expected = training_frame(trailing_features(usage, T), customers, forward_late_labels(usage, T, 30))
+    # Means are summed in a different order than in the direct build, so compare rounded values.
+    assert_same_rows(frame.toPandas(), expected.toPandas())
