@@ -35,11 +35,16 @@ def stream_source(
     schema: StructType,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A streaming DataFrame over a Parquet folder (or one Parquet file, via its folder)."""
+    """A streaming DataFrame over a Parquet folder.
+
+    Streaming file sources list folders; a single local Parquet file is read
+    through its folder with a file-name filter. Any other path (including
+    remote storage) is taken as a folder of Parquet files.
+    """
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.endswith(".parquet") and not os.path.isdir(path):
+    if os.path.isfile(path):
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
