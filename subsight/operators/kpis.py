@@ -143,7 +143,13 @@ def kpis_by_date(
 
 
 def kpi_summary(spark: SparkSession, features: DataFrame, customers: DataFrame, as_of: dt.date) -> DataFrame:
-    return kpis_by_date(spark, features, customers, [as_of])
+    """The KPI row of one snapshot date.
+
+    A global aggregate (no grouping) always yields exactly one row, which is
+    the empty-snapshot rule: ``n_customers`` 0 and the rest null.
+    """
+    population = kpi_population(features.where(F.col("as_of_date") == F.lit(as_of)), customers)
+    return population.agg(*_kpi_aggregates()).select(F.lit(as_of).alias("as_of_date"), *_kpi_values())
 
 
 def kpi_by_contract(features: DataFrame, customers: DataFrame, as_of: dt.date) -> DataFrame:
