@@ -194,8 +194,8 @@ _TRAINED: dict[tuple, RiskModels] = {}
 def trained_models(
     spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULTS, with_importance: bool = True
 ) -> RiskModels:
-    """The risk models of a source folder and settings, trained once per process."""
-    key = (os.path.abspath(tables_dir), settings)
+    """The risk models of a source folder and settings, trained once per Spark application."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), settings)
     cached = _TRAINED.get(key)
     if cached is not None and (cached.models_have_importance or not with_importance):
         return cached
