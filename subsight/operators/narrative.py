@@ -180,3 +180,30 @@ def narrative_enrich(
             yield out
 
     return with_payload.mapInPandas(enrich, out_schema)
+
+
+def latest_replies(replies: DataFrame) -> DataFrame:
+    """The most recently requested stored reply per report date (ties: the larger reply id).
+
+    One aggregate with partial aggregation; no window over a date's replies.
+    """
+    latest = F.max_by(
+        F.struct("stop_reason", "content", "reply_id"), F.struct("requested_at", "reply_id")
+    )
+    return replies.groupBy("report_date").agg(latest.alias("r")).select(
+        "report_date", "r.reply_id", "r.stop_reason", "r.content"
+    )
+
+
+def narrative_from_stored_replies(rows: DataFrame, replies: DataFrame, date_col: str = "as_of_date") -> DataFrame:
+    """Attach to each row the validated latest stored reply of its date, or the fallback.
+
+    Replays the text service's recorded answers instead of calling it: rows
+    without a reply for their date, and unusable replies, get the fallback.
+    """
+    latest = latest_replies(replies)
+    joined = rows.join(latest, rows[date_col] == latest["report_date"], "left")
+    parsed = parsed_reply(F.col("content"), F.col("stop_reason"))
+    return joined.select(*[rows[c] for c in rows.columns], "reply_id", parsed.alias("_narrative")).select(
+        *rows.columns, "reply_id", "_narrative.summary", "_narrative.watch_items", "_narrative.used_fallback"
+    )

@@ -34,9 +34,17 @@ def run_narrative_enrich(
     settings: JobSettings = DEFAULTS,
     client_factory: Callable[[], narrative.NarrativeClient] | None = None,
 ) -> DataFrame:
-    """Every KPI row of the history range with a generated narrative (or the fallback)."""
+    """Every KPI row of the history range with a narrative, or the fallback.
+
+    With a client factory each row is sent to the text service; without one,
+    the service's stored replies are replayed (the latest usable reply of
+    each date), so the job runs offline on recorded answers.
+    """
     kpis = run_kpi_trend(spark, tables_dir, settings)
-    return narrative.narrative_enrich(kpis, client_factory, ["as_of_date", *KPI_METRICS])
+    if client_factory is not None:
+        return narrative.narrative_enrich(kpis, client_factory, ["as_of_date", *KPI_METRICS])
+    replies = read_narrative_replies(spark, tables_dir)
+    return narrative.narrative_from_stored_replies(kpis, replies).drop("reply_id")
 
 
 def kpi_report(
@@ -46,13 +54,18 @@ def kpi_report(
     client_factory: Callable[[], narrative.NarrativeClient] | None = None,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """KPIs of the snapshot date, an optional narrative, and the rendered page.
+    """KPIs of the snapshot date, a narrative, and the rendered page.
 
-    The page is written as text under ``reports/as_of_date=T`` when a
-    warehouse is given.
+    The narrative comes from the client when one is given, else from the
+    stored replies of the date (fallback when none is usable). The page is
+    written as text under ``reports/as_of_date=T`` when a warehouse is given.
     """
     kpis = run_kpi_summary(spark, tables_dir, settings)
-    enriched = narrative.narrative_enrich(kpis, client_factory, ["as_of_date", *KPI_METRICS])
+    if client_factory is not None:
+        enriched = narrative.narrative_enrich(kpis, client_factory, ["as_of_date", *KPI_METRICS])
+    else:
+        replies = read_narrative_replies(spark, tables_dir)
+        enriched = narrative.narrative_from_stored_replies(kpis, replies).drop("reply_id")
     pages = render_report(enriched)
     if warehouse is not None:
         path = warehouse.partition_path("reports", "as_of_date", settings.as_of)
@@ -61,7 +74,7 @@ def kpi_report(
 
 
 def run_kpi_report(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULTS) -> DataFrame:
-    """The report page of the snapshot date; without a configured generator the narrative falls back."""
+    """The report page of the snapshot date, with the stored narrative of that date when usable."""
     return kpi_report(spark, tables_dir, settings, None, Warehouse.for_source(spark, tables_dir)).where(
         F.col("as_of_date") == F.lit(settings.as_of)
     )

@@ -129,3 +129,19 @@ def test_enrich_falls_back_softly(spark):
     for r in narrative.narrative_enrich(kpis, failing_factory).collect():
         assert (r["summary"], list(r["watch_items"]), r["used_fallback"]) == FALLBACK
     assert all(r["used_fallback"] for r in narrative.narrative_enrich(kpis, None).collect())
+
+
+def test_stored_replies_are_replayed_per_date(spark):
+    # Made-up stored replies: two for one date (the later one wins), one unusable.
+    replies = spark.createDataFrame(
+        [
+            (1, dt.date(2026, 6, 1), dt.datetime(2026, 6, 1, 8), "end_turn", '{"summary": "old"}'),
+            (2, dt.date(2026, 6, 1), dt.datetime(2026, 6, 1, 9), "end_turn", '{"summary": "new", "watch_items": ["x"]}'),
+            (3, dt.date(2026, 6, 2), dt.datetime(2026, 6, 2, 9), "refusal", None),
+        ],
+        "reply_id long, report_date date, requested_at timestamp_ntz, stop_reason string, content string",
+    )
+    rows = spark.createDataFrame([(dt.date(2026, 6, d), d) for d in (1, 2, 3)], "as_of_date date, n long")
+    got = {r["as_of_date"]: (r["summary"], list(r["watch_items"]), r["used_fallback"]) for r in narrative.narrative_from_stored_replies(rows, replies).collect()}
+    assert got[dt.date(2026, 6, 1)] == ("new", ["x"], False)
+    assert got[dt.date(2026, 6, 2)] == FALLBACK and got[dt.date(2026, 6, 3)] == FALLBACK
