@@ -24,14 +24,31 @@ def join_per_key(
     on: str | Sequence[str],
     how: str = "left",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    hot_keys: Sequence | None = None,
 ) -> DataFrame:
     """Join ``big`` to ``per_key``, broadcasting ``per_key`` only when it is measured small.
 
     ``per_key`` is checkpointed to the shared checkpoint folder first, so
     measuring it and joining it do not compute it twice and no executor
     memory stays pinned after the job.
+
+    When ``per_key`` is too large to broadcast and ``hot_keys`` (values of a
+    single join column holding a large share of ``big``) are given, the hot
+    rows of ``big`` are joined to a broadcast of only their per-key rows and
+    the remaining rows take the shuffle join, so no reduce task receives a
+    hot key's rows.
     """
     per_key = cut_lineage(per_key, warehouse_root(per_key.sparkSession))
     rows = per_key.count()
-    side = F.broadcast(per_key) if rows <= max_broadcast_rows else per_key
-    return big.join(side, on, how)
+    if rows <= max_broadcast_rows:
+        return big.join(F.broadcast(per_key), on, how)
+    if not hot_keys:
+        return big.join(per_key, on, how)
+    key = on if isinstance(on, str) else on[0]
+    if not isinstance(on, str) and len(on) != 1:
+        return big.join(per_key, on, how)
+    is_hot = F.col(key).isin(list(hot_keys))
+    # The hot side holds one per-key row per hot key: bounded by the hot-key list.
+    hot = big.where(is_hot).join(F.broadcast(per_key.where(is_hot)), on, how)
+    rest = big.where(~is_hot | F.col(key).isNull()).join(per_key.where(~is_hot), on, how)
+    return hot.unionByName(rest)

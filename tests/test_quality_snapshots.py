@@ -170,3 +170,16 @@ def test_reports_and_training_from_stored_snapshots(spark, sf001, scratch):
     expected = training_frame(trailing_features(usage, T), customers, forward_late_labels(usage, T, 30))
     # Means are summed in a different order than in the direct build, so compare rounded values.
     assert_same_rows(frame.toPandas(), expected.toPandas())
+
+
+def test_hot_key_split_join_equals_plain_join(spark):
+    from subsight.operators.joins import join_per_key
+
+    # Made-up rows: one key holds most of the big side.
+    big = spark.createDataFrame(
+        [("hot", i) for i in range(300)] + [(f"k{i}", i) for i in range(40)] + [(None, 1)], "customer_id string, v int"
+    )
+    per_key = spark.createDataFrame([("hot", "a")] + [(f"k{i}", "b") for i in range(0, 40, 2)], "customer_id string, s string")
+    plain = big.join(per_key, "customer_id", "left")
+    split = join_per_key(big, per_key, "customer_id", "left", max_broadcast_rows=0, hot_keys=["hot"])
+    assert sorted(split.collect(), key=str) == sorted(plain.collect(), key=str)
