@@ -231,7 +231,9 @@ def late_touched_dates(
     """
     day = day_of("event_date")
     reach = LONG_WINDOW_DAYS - 1
-    late = usage.where((F.col("loaded_at") > F.lit(cutoff)) & F.col("customer_id").isNotNull()).select(
+    # A zone-less literal, so the comparison does not depend on the session time zone.
+    cutoff_ntz = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
+    late = usage.where((F.col("loaded_at") > cutoff_ntz) & F.col("customer_id").isNotNull()).select(
         "customer_id", day.alias("day")
     ).where(F.col("day").between(F.lit(first - dt.timedelta(days=reach)), F.lit(last)))
 
