@@ -160,6 +160,43 @@ def kpi_by_contract(features: DataFrame, customers: DataFrame, as_of: dt.date) -
     )
 
 
+# Tenure bands in months (lower bound, upper bound, label); null tenure is its own band.
+TENURE_BANDS = [(0, 12, "0-12"), (13, 24, "13-24"), (25, 48, "25-48"), (49, None, "49+")]
+
+
+def tenure_band(tenure: str = "tenure"):
+    band = F.lit("unknown")
+    for low, high, label in reversed(TENURE_BANDS):
+        cond = F.col(tenure) >= low if high is None else F.col(tenure).between(low, high)
+        band = F.when(cond, F.lit(label)).otherwise(band)
+    return band
+
+
+def kpi_by_tenure_band(features: DataFrame, customers: DataFrame, as_of: dt.date) -> DataFrame:
+    """The snapshot KPIs per tenure band, same population and rounding as :func:`kpi_summary`."""
+    population = features.where(F.col("as_of_date") == F.lit(as_of)).select(
+        "as_of_date", "customer_id", "avg_data_usage_mb_30d", "avg_voice_minutes_30d", "late_payment_count_90d"
+    ).join(customers.select("customer_id", "tenure", "churn"), "customer_id", "inner")
+    return population.groupBy("as_of_date", tenure_band().alias("tenure_band")).agg(*_kpi_aggregates()).select(
+        "as_of_date", "tenure_band", *_kpi_values()
+    )
+
+
+KPI_BY_TENURE_BAND_SQL = """
+WITH f AS ({features_sql}), c AS ({customers_sql}),
+pop AS (
+    SELECT f.*, c.churn,
+           CASE WHEN c.tenure BETWEEN 0 AND 12 THEN '0-12' WHEN c.tenure BETWEEN 13 AND 24 THEN '13-24'
+                WHEN c.tenure BETWEEN 25 AND 48 THEN '25-48' WHEN c.tenure >= 49 THEN '49+'
+                ELSE 'unknown' END AS tenure_band
+    FROM f JOIN c ON f.customer_id = c.customer_id
+)
+SELECT as_of_date, tenure_band, {kpi_select}
+FROM pop
+GROUP BY as_of_date, tenure_band
+"""
+
+
 def kpi_long(kpis: DataFrame) -> DataFrame:
     """Each KPI row as six (position, metric, value) rows; nulls stay null."""
     entries = F.explode(

@@ -102,6 +102,13 @@ def oracle_queries(settings: JobSettings = DEFAULTS) -> dict[str, str]:
                 kpi_select=kpis.KPI_SELECT_SQL.format(n="COUNT(pop.customer_id)"),
             )
         ),
+        "kpi_by_tenure_band": _strip(
+            kpis.KPI_BY_TENURE_BAND_SQL.format(
+                features_sql=features_sql,
+                customers_sql=customers_sql,
+                kpi_select=kpis.KPI_SELECT_SQL.format(n="COUNT(*)"),
+            )
+        ),
         "kpi_by_contract": _strip(
             kpis.KPI_BY_CONTRACT_SQL.format(
                 features_sql=features_sql,

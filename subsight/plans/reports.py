@@ -50,6 +50,12 @@ def run_kpi_by_contract(spark: SparkSession, tables_dir: str, settings: JobSetti
     return kpis.kpi_by_contract(features, customers, settings.as_of)
 
 
+def run_kpi_by_tenure_band(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULTS) -> DataFrame:
+    """The snapshot KPIs per tenure band (months as a customer)."""
+    usage, customers = _inputs(spark, tables_dir)
+    return kpis.kpi_by_tenure_band(trailing_features(usage, settings.as_of), customers, settings.as_of)
+
+
 def run_feature_drift_by_date(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULTS) -> DataFrame:
     """Per snapshot date of the history range, each feature's distribution and its weekly change."""
     usage = read_usage_events(spark, tables_dir)
