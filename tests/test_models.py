@@ -76,7 +76,7 @@ def test_split_rejects_tiny_class(spark):
 
 
 def planted_frame(spark, n=800, seed=3):
-    """Made-up training rows: the label depends on tenure only."""
+    """Made-up training rows: the label depends on tenure only; senior_citizen is constant."""
     rng = random.Random(seed)
     rows = []
     for i in range(n):
@@ -85,7 +85,7 @@ def planted_frame(spark, n=800, seed=3):
         rows.append(
             (
                 f"id{i}", rng.uniform(100, 3000), rng.uniform(1, 90), rng.randint(0, 4), rng.uniform(0, 20),
-                rng.randint(0, 2), tenure, rng.uniform(20, 120), rng.uniform(20, 8000), rng.randint(0, 1),
+                rng.randint(0, 2), tenure, rng.uniform(20, 120), rng.uniform(20, 8000), 0,
                 rng.choice(["monthly", "12-month", "24-month"]), rng.choice(["Direct debit", "Card autopay"]), y,
             )
         )
@@ -116,6 +116,8 @@ def test_model_finds_planted_signal(spark):
     }
     assert set(importances) == set(MODEL_INPUTS)
     assert max(importances, key=importances.get) == "tenure"
+    # A constant column cannot change any prediction when permuted.
+    assert importances["senior_citizen"] == 0.0
     # An unseen category encodes as all zeros and still scores.
     unseen = holdout.limit(3).withColumn("contract", F.lit("never-seen")).withColumn("payment_method", F.lit(None).cast("string"))
     assert positive_probability(model, unseen).where(F.col("probability_1").isNull()).count() == 0
