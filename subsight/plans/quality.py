@@ -162,7 +162,10 @@ def run_dq_checks(spark: SparkSession, tables_dir: str, settings: JobSettings =
     return quality.run_stored_rules(
         spark,
         read_dq_checks(spark, tables_dir),
-        {"subscribers": read_subscribers(spark, tables_dir), "usage_events": read_usage_events(spark, tables_dir)},
+        lambda session: {
+            "subscribers": read_subscribers(session, tables_dir),
+            "usage_events": read_usage_events(session, tables_dir),
+        },
     )
 
 

@@ -183,3 +183,12 @@ def test_hot_key_split_join_equals_plain_join(spark):
     plain = big.join(per_key, "customer_id", "left")
     split = join_per_key(big, per_key, "customer_id", "left", max_broadcast_rows=0, hot_keys=["hot"])
     assert sorted(split.collect(), key=str) == sorted(plain.collect(), key=str)
+
+
+def test_stored_rules_leave_the_callers_views_alone(spark, sf001):
+    from subsight.plans.quality import run_dq_checks
+
+    spark.createDataFrame([(1,)], "x int").createOrReplaceTempView("subscribers")
+    results = {r["check_name"]: r for r in run_dq_checks(spark, sf001).collect()}
+    assert results["customers_nonempty"]["value"] > 1
+    assert spark.table("subscribers").columns == ["x"]
