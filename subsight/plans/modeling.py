@@ -5,6 +5,7 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -119,6 +120,63 @@ class RiskModels:
         return all(m.importances for m in self.models.values())
 
 
+def train_label_model(
+    spark: SparkSession,
+    frame: DataFrame,
+    label: str,
+    as_of: dt.date,
+    seed: int,
+    holdout_share: float,
+    repeats: int,
+    params: BoostingParams,
+    root: str,
+    warehouse: Warehouse | None,
+    with_importance: bool,
+) -> LabelModel:
+    """Split, fit, score and explain the model of one label."""
+    split, n_train, n_holdout = stratified_split_with_sizes(spark, frame, label, seed, holdout_share)
+    split = cut_lineage(split, root)
+    train = sized_partitions(split.where(~F.col("is_holdout")), n_train)
+    holdout = sized_partitions(split.where(F.col("is_holdout")), n_holdout)
+    model = fit_model(train, label, seed, params)
+    scored = positive_probability(model, holdout.select("customer_id", *MODEL_INPUTS, label))
+    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+    metrics = evaluate(scored, label)
+    importances: list[tuple[str, float, float]] = []
+    if with_importance and metrics["auc"] is not None:
+        variants: list[DataFrame] = []
+
+        def keep(df: DataFrame) -> DataFrame:
+            variants.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+            return variants[-1]
+
+        ranked = permutation_importance(
+            model, holdout, label, metrics["auc"], seed, repeats, materialize=keep
+        ).orderBy("position")
+        importances = [
+            (r["feature_name"], float(r["importance"]), float(r["importance_std"])) for r in ranked.collect()
+        ]
+        for df in variants:
+            df.unpersist()
+    if warehouse is not None:
+        model.write().overwrite().save(warehouse.path(f"models/{label}/as_of_date={as_of.isoformat()}"))
+    return LabelModel(
+        label=label,
+        model=model,
+        n_train=n_train,
+        n_holdout=n_holdout,
+        holdout_scores=scored.select(
+            F.lit(label).alias("label_name"),
+            "customer_id",
+            F.col(label).cast("int").alias("label_value"),
+            F.col("probability_1").alias("probability"),
+        ),
+        auc=metrics["auc"],
+        brier_score=metrics["brier_score"],
+        importances=importances,
+    )
+
+
 def train_risk_models(
     spark: SparkSession,
     frame: DataFrame,
@@ -129,63 +187,33 @@ def train_risk_models(
     params: BoostingParams = BoostingParams(),
     warehouse: Warehouse | None = None,
     with_importance: bool = True,
+    concurrent: bool = True,
 ) -> RiskModels:
     """Fit and evaluate one independent model per label, each with its own split.
 
     The training frame and each split are checkpointed once (the split
     decides both the fitted rows and the holdout, so every later action must
     see the same rows) and narrowed to partitions sized by their row counts.
+    The labels share nothing after the frame, so their jobs are submitted
+    from one driver thread per label and run side by side on the cluster.
     Fitted models are saved under the warehouse when one is given.
     Permutation importance (55 scored copies of the holdout) is skipped when
     ``with_importance`` is false.
     """
     root = warehouse.root if warehouse else spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
     frame = cut_lineage(frame, root)
-    models: dict[str, LabelModel] = {}
-    for label in LABELS:
-        split, n_train, n_holdout = stratified_split_with_sizes(spark, frame, label, seed, holdout_share)
-        split = cut_lineage(split, root)
-        train = sized_partitions(split.where(~F.col("is_holdout")), n_train)
-        holdout = sized_partitions(split.where(F.col("is_holdout")), n_holdout)
-        model = fit_model(train, label, seed, params)
-        scored = positive_probability(model, holdout.select("customer_id", *MODEL_INPUTS, label))
-        scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
-        metrics = evaluate(scored, label)
-        if with_importance and metrics["auc"] is not None:
-            variants: list[DataFrame] = []
-
-            def keep(df: DataFrame) -> DataFrame:
-                variants.append(df.persist(StorageLevel.MEMORY_AND_DISK))
-                return variants[-1]
-
-            ranked = permutation_importance(
-                model, holdout, label, metrics["auc"], seed, repeats, materialize=keep
-            ).orderBy("position")
-            importances = [
-                (r["feature_name"], float(r["importance"]), float(r["importance_std"])) for r in ranked.collect()
-            ]
-            for df in variants:
-                df.unpersist()
-        else:
-            importances = []
-        if warehouse is not None:
-            model.write().overwrite().save(warehouse.path(f"models/{label}/as_of_date={as_of.isoformat()}"))
-        models[label] = LabelModel(
-            label=label,
-            model=model,
-            n_train=n_train,
-            n_holdout=n_holdout,
-            holdout_scores=scored.select(
-                F.lit(label).alias("label_name"),
-                "customer_id",
-                F.col(label).cast("int").alias("label_value"),
-                F.col("probability_1").alias("probability"),
-            ),
-            auc=metrics["auc"],
-            brier_score=metrics["brier_score"],
-            importances=importances,
+
+    def one(label: str) -> LabelModel:
+        return train_label_model(
+            spark, frame, label, as_of, seed, holdout_share, repeats, params, root, warehouse, with_importance
         )
-    return RiskModels(as_of=as_of, models=models)
+
+    if concurrent:
+        with ThreadPoolExecutor(max_workers=len(LABELS)) as pool:
+            fitted = list(pool.map(one, LABELS))
+    else:
+        fitted = [one(label) for label in LABELS]
+    return RiskModels(as_of=as_of, models={m.label: m for m in fitted})
 
 
 _TRAINED: dict[tuple, RiskModels] = {}

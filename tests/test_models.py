@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import random
 
@@ -123,3 +124,18 @@ def test_model_finds_planted_signal(spark):
     assert positive_probability(model, unseen).where(F.col("probability_1").isNull()).count() == 0
     repeat = evaluate(positive_probability(fit_model(train, "y", 42, params), holdout), "y")
     assert repeat["auc"] == pytest.approx(metrics["auc"])
+
+
+def test_training_is_repeatable_and_order_free(spark, sf001):
+    from subsight.plans.modeling import train_risk_models
+
+    frame = run_training_frame(spark, sf001)
+    T = dt.date(2026, 6, 15)
+    together = train_risk_models(spark, frame, T, 42, repeats=2, concurrent=True)
+    one_by_one = train_risk_models(spark, frame, T, 42, repeats=2, concurrent=False)
+    for label, model in together.models.items():
+        other = one_by_one.models[label]
+        assert (model.auc, model.brier_score, model.n_train, model.n_holdout) == (
+            other.auc, other.brier_score, other.n_train, other.n_holdout
+        )
+        assert model.importances == other.importances
