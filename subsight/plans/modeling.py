@@ -355,12 +355,22 @@ def run_score_customers(spark: SparkSession, tables_dir: str, settings: JobSetti
 def run_model_backtest_by_date(
     spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULTS
 ) -> DataFrame:
-    """Retrain and evaluate both models at each backtest date."""
-    rows = []
-    for as_of in settings.backtest_dates:
-        trained = trained_models(spark, tables_dir, dataclasses.replace(settings, as_of=as_of), with_importance=False)
-        for m in trained.models.values():
-            rows.append((as_of, m.label, m.n_train, m.n_holdout, m.auc, m.brier_score))
+    """Retrain and evaluate both models at each backtest date.
+
+    Dates are independent, so each is trained from its own driver thread.
+    """
+    dates = list(settings.backtest_dates)
+
+    def train(as_of: dt.date) -> RiskModels:
+        return trained_models(spark, tables_dir, dataclasses.replace(settings, as_of=as_of), with_importance=False)
+
+    with ThreadPoolExecutor(max_workers=max(1, len(dates))) as pool:
+        trained = list(pool.map(train, dates))
+    rows = [
+        (as_of, m.label, m.n_train, m.n_holdout, m.auc, m.brier_score)
+        for as_of, models in zip(dates, trained, strict=True)
+        for m in models.models.values()
+    ]
     return spark.createDataFrame(
         rows, "as_of_date date, label string, n_train bigint, n_holdout bigint, auc double, brier_score double"
     )
