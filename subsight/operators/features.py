@@ -168,19 +168,22 @@ def trailing_features_range(
         *[(F.col(name) * F.col("c.l")).alias(name) for name in _LONG_SUMS],
     ).where(F.col("change_day") <= F.lit(last))
 
-    running = Window.partitionBy("customer_id").orderBy("change_day").rangeBetween(
-        Window.unboundedPreceding, Window.currentRow
+    # One shuffle by customer; the changes of one (customer, day) are merged
+    # inside it, then a single ordered pass yields the running window totals
+    # and the next change day.
+    merged = (
+        deltas.repartition("customer_id")
+        .groupBy("customer_id", "change_day")
+        .agg(*[F.sum(name).alias(name) for name in _SHORT_SUMS + _LONG_SUMS])
     )
-    totals = deltas.select(
+    ordered = Window.partitionBy("customer_id").orderBy("change_day")
+    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spans = merged.select(
         "customer_id",
         "change_day",
         *[F.sum(name).over(running).alias(name) for name in _SHORT_SUMS + _LONG_SUMS],
-    ).groupBy("customer_id", "change_day").agg(
-        *[F.first(name).alias(name) for name in _SHORT_SUMS + _LONG_SUMS]
-    )
-
-    following = Window.partitionBy("customer_id").orderBy("change_day")
-    spans = totals.withColumn("next_change", F.lead("change_day").over(following)).where(F.col("rows") > 0)
+        F.lead("change_day").over(ordered).alias("next_change"),
+    ).where(F.col("rows") > 0)
     span_end = F.coalesce(F.date_sub("next_change", 1), F.lit(last))
     lo = F.greatest(F.col("change_day"), F.lit(first))
     hi = F.least(span_end, F.lit(last))
