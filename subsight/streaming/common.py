@@ -23,6 +23,7 @@ import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -98,3 +99,58 @@ def foreach_batch_writer(
     stream: DataFrame, function: Callable[[DataFrame, int], None], checkpoint: str, name: str
 ) -> DataStreamWriter:
     return stream.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(function)
+
+
+def merged_partials(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    keys: Sequence[str],
+    merges: Sequence[Column],
+    compact_after: int | None = None,
+) -> DataFrame:
+    """The merged totals of all committed partials, reading at most one compacted version.
+
+    ``merges`` aggregate partial columns into totals (sums of sums, maxima of
+    maxima) and must keep the column names, so a merged table is itself a
+    valid partial. Totals up to batch N are kept under
+    ``<path>_compacted/upto_batch=N``; a reader takes the newest one plus the
+    partials of later batches. When more than ``compact_after`` batches are
+    not yet compacted, a new compacted version is written first. Nothing is
+    deleted: superseded folders are left for the operator's retention.
+    """
+    compacted_root = f"{path}_compacted"
+    partials = read_partials(spark, path, schema)
+    latest = _latest_compacted(spark, compacted_root)
+    base_batch = -1 if latest is None else latest
+    tail = partials.where(F.col("batch_id") > F.lit(base_batch)).drop("batch_id")
+    if latest is not None:
+        base = spark.read.parquet(f"{compacted_root}/upto_batch={latest}")
+        combined = base.unionByName(tail)
+    else:
+        combined = tail
+    merged = combined.groupBy(*keys).agg(*merges)
+    if compact_after is not None:
+        pending = [r["batch_id"] for r in partials.where(F.col("batch_id") > F.lit(base_batch)).select("batch_id").distinct().collect()]
+        if len(pending) > compact_after:
+            upto = max(pending)
+            if latest is not None:
+                bounded = base.unionByName(
+                    partials.where(F.col("batch_id").between(F.lit(base_batch + 1), F.lit(upto))).drop("batch_id")
+                )
+            else:
+                bounded = partials.where(F.col("batch_id") <= F.lit(upto)).drop("batch_id")
+            bounded.groupBy(*keys).agg(*merges).write.mode("overwrite").parquet(f"{compacted_root}/upto_batch={upto}")
+            return merged_partials(spark, path, schema, keys, merges, None)
+    return merged
+
+
+def _latest_compacted(spark: SparkSession, compacted_root: str) -> int | None:
+    try:
+        versions = spark.read.parquet(compacted_root).select("upto_batch").distinct().collect()
+    except Exception as exc:
+        text = str(exc)
+        if "PATH_NOT_FOUND" in text or "Path does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text:
+            return None
+        raise
+    return max((r["upto_batch"] for r in versions), default=None)

@@ -25,11 +25,15 @@ from subsight.streaming.common import (
     BatchPartials,
     checkpoint_location,
     foreach_batch_writer,
+    merged_partials,
     read_partials,
     run_available,
     stream_source,
 )
 
+# Partial aggregates not yet folded into a compacted version before a reader folds them.
+COMPACT_AFTER_BATCHES = 100
+
 
 def streaming_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
     base = Warehouse.for_source(spark, tables_dir)
@@ -72,7 +76,11 @@ DAILY_USAGE_PARTIALS = (
 
 
 def daily_customer_usage(
-    spark: SparkSession, source: str, warehouse: Warehouse, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    warehouse: Warehouse,
+    max_files_per_trigger: int | None = None,
+    compact_after: int | None = COMPACT_AFTER_BATCHES,
 ) -> DataFrame:
     stream = stream_source(spark, source, schemas.USAGE_EVENTS, max_files_per_trigger).where(
         F.col("customer_id").isNotNull()
@@ -92,14 +100,21 @@ def daily_customer_usage(
     run_available(
         foreach_batch_writer(stream, partials, checkpoint_location(spark, warehouse, "daily_usage"), "daily_usage")
     )
-    merged = read_partials(spark, path, _schema(spark, DAILY_USAGE_PARTIALS))
-    return merged.groupBy("customer_id", "event_day").agg(
-        F.sum("rows").cast("bigint").alias("rows"),
-        F.sum("data_usage_mb_total").alias("data_usage_mb_total"),
-        F.sum("voice_minutes_total").alias("voice_minutes_total"),
-        F.sum("sms_total").cast("bigint").alias("sms_total"),
-        F.sum("billing_rows").cast("bigint").alias("billing_rows"),
+    merged = merged_partials(
+        spark,
+        path,
+        _schema(spark, DAILY_USAGE_PARTIALS),
+        ["customer_id", "event_day"],
+        [
+            F.sum("rows").cast("bigint").alias("rows"),
+            F.sum("data_usage_mb_total").alias("data_usage_mb_total"),
+            F.sum("voice_minutes_total").alias("voice_minutes_total"),
+            F.sum("sms_total").cast("bigint").alias("sms_total"),
+            F.sum("billing_rows").cast("bigint").alias("billing_rows"),
+        ],
+        compact_after,
     )
+    return merged.select("customer_id", "event_day", "rows", "data_usage_mb_total", "voice_minutes_total", "sms_total", "billing_rows")
 
 
 # ---------------------------------------------------------------------------------
@@ -118,6 +133,7 @@ def trailing_features_stream(
     warehouse: Warehouse,
     as_of: dt.date,
     max_files_per_trigger: int | None = None,
+    compact_after: int | None = COMPACT_AFTER_BATCHES,
 ) -> DataFrame:
     """Features at ``as_of`` from every row that has arrived, late rows included."""
     day = day_of("event_date")
@@ -149,8 +165,9 @@ def trailing_features_stream(
         ],
     )
     run_available(foreach_batch_writer(stream, partials, checkpoint_location(spark, warehouse, name), name))
-    merged = read_partials(spark, path, _schema(spark, TRAILING_PARTIALS)).groupBy("customer_id").agg(
-        *[F.sum(c).alias(c) for c in ("rows", "data_sum", "data_n", "voice_sum", "voice_n", "bills", "dtp_sum", "dtp_n", "late")]
+    sums = ("rows", "data_sum", "data_n", "voice_sum", "voice_n", "bills", "dtp_sum", "dtp_n", "late")
+    merged = merged_partials(
+        spark, path, _schema(spark, TRAILING_PARTIALS), ["customer_id"], [F.sum(c).alias(c) for c in sums], compact_after
     )
 
     def mean(total: str, count: str):
@@ -176,7 +193,11 @@ ALERTS = "customer_id string, event_day date, days_to_pay double, loaded_at time
 
 
 def late_payment_alerts(
-    spark: SparkSession, source: str, warehouse: Warehouse, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    warehouse: Warehouse,
+    max_files_per_trigger: int | None = None,
+    compact_after: int | None = COMPACT_AFTER_BATCHES,
 ) -> DataFrame:
     """One alert per customer and day with a late-paid bill, with its largest delay and first load time.
 
@@ -222,8 +243,13 @@ def late_payment_alerts(
         )
     )
     delivered = read_partials(spark, alerts_path, _schema(spark, ALERTS)).select("customer_id", "event_day")
-    values = read_partials(spark, facts_path, _schema(spark, ALERT_FACTS)).groupBy("customer_id", "event_day").agg(
-        F.max("max_days_to_pay").alias("max_days_to_pay"), F.min("first_loaded_at").alias("first_loaded_at")
+    values = merged_partials(
+        spark,
+        facts_path,
+        _schema(spark, ALERT_FACTS),
+        ["customer_id", "event_day"],
+        [F.max("max_days_to_pay").alias("max_days_to_pay"), F.min("first_loaded_at").alias("first_loaded_at")],
+        compact_after,
     )
     return delivered.join(values, ["customer_id", "event_day"], "inner")
 

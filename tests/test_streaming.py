@@ -67,13 +67,15 @@ def test_daily_usage_and_features_survive_restarts(spark, data_dir, stage):
     writers = land_chunks(tables, "usage_events", "loaded_at", source, 3)
     as_of = dt.date(2026, 7, 25)
 
+    # Compact after every batch, so reads combine a compacted version with newer partials.
     def run():
         return (
-            jobs.daily_customer_usage(spark, source, warehouse, max_files_per_trigger=1),
-            jobs.trailing_features_stream(spark, source, warehouse, as_of, max_files_per_trigger=1),
+            jobs.daily_customer_usage(spark, source, warehouse, max_files_per_trigger=1, compact_after=0),
+            jobs.trailing_features_stream(spark, source, warehouse, as_of, max_files_per_trigger=1, compact_after=0),
         )
 
     daily, features = run_in_pieces(run, writers)
+    assert os.path.isdir(warehouse.path("daily_customer_usage_partials_compacted"))
     usage = spark.read.parquet(f"{tables}/usage_events.parquet")
     expected_rows = usage.where(F.col("customer_id").isNotNull()).groupBy(
         "customer_id", F.to_date("event_date").alias("event_day")
