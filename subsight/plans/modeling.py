@@ -10,13 +10,13 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from subsight import schemas
 from subsight.operators import labels, training
 from subsight.operators.conform import conform_customers
-from subsight.operators.features import trailing_features
+from subsight.operators.features import trailing_features, trailing_features_range
 from subsight.operators.models import (
     BoostingParams,
     calibration_bins,
@@ -374,3 +374,58 @@ def run_model_backtest_by_date(
     return spark.createDataFrame(
         rows, "as_of_date date, label string, n_train bigint, n_holdout bigint, auc double, brier_score double"
     )
+
+
+def score_history(
+    spark: SparkSession,
+    usage: DataFrame,
+    customers: DataFrame,
+    trained: RiskModels,
+    first: dt.date,
+    last: dt.date,
+    every_days: int = 7,
+) -> DataFrame:
+    """Both risk scores per customer on every ``every_days``-th day from ``first`` to ``last``.
+
+    Features for all scoring dates come from one multi-date pass; scoring is
+    a map; the change since the previous scoring date comes from a window
+    over one customer's (few) scoring dates. An id on several export rows is
+    followed once per distinct version of its attributes (exact repeats give
+    one history).
+    """
+    dates = [first + dt.timedelta(days=i) for i in range(0, (last - first).days + 1, every_days)]
+    features = trailing_features_range(usage, dates[0], dates[-1]).where(F.col("as_of_date").isin(*dates))
+    rows = features.join(
+        customers.select("customer_id", "tenure", "monthly_charges", "total_charges", "senior_citizen",
+                         *CATEGORICAL_FEATURES),
+        "customer_id",
+        "inner",
+    ).na.drop(how="any", subset=NUMERIC_FEATURES)
+    churn = positive_probability(trained.models["churn_label"].model, rows, "churn_probability")
+    both = positive_probability(trained.models["late_payment_label"].model, churn, "late_payment_probability")
+    version = ["customer_id", "tenure", "monthly_charges", "total_charges", "senior_citizen", *CATEGORICAL_FEATURES]
+    both = both.dropDuplicates(["as_of_date", *version])
+    earlier = Window.partitionBy(*version).orderBy("as_of_date")
+    return both.select(
+        F.col("as_of_date").alias("score_date"),
+        "customer_id",
+        "churn_probability",
+        "late_payment_probability",
+        (F.col("churn_probability") - F.lag("churn_probability").over(earlier)).alias("churn_change"),
+        (F.col("late_payment_probability") - F.lag("late_payment_probability").over(earlier)).alias(
+            "late_payment_change"
+        ),
+    )
+
+
+def run_score_history(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULTS) -> DataFrame:
+    """Weekly risk scores per customer after the training date, with the change since last week."""
+    trained = trained_models(spark, tables_dir, settings)
+    return score_history(
+        spark,
+        read_usage_events(spark, tables_dir),
+        conform_customers(read_subscribers(spark, tables_dir)),
+        trained,
+        settings.as_of + dt.timedelta(days=7),
+        settings.scoring_date,
+    )

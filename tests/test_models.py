@@ -139,3 +139,23 @@ def test_training_is_repeatable_and_order_free(spark, sf001):
             other.auc, other.brier_score, other.n_train, other.n_holdout
         )
         assert model.importances == other.importances
+
+
+def test_score_history_matches_single_date_scoring(spark, sf001):
+    from subsight.operators.conform import conform_customers
+    from subsight.plans.modeling import score_customers, score_history, trained_models
+    from subsight.sources.tables import read_subscribers, read_usage_events
+
+    trained = trained_models(spark, sf001)
+    usage = read_usage_events(spark, sf001)
+    customers = conform_customers(read_subscribers(spark, sf001))
+    first, last = dt.date(2026, 6, 22), dt.date(2026, 7, 6)
+    history = score_history(spark, usage, customers, trained, first, last).toPandas()
+    assert sorted(history["score_date"].unique()) == [first, dt.date(2026, 6, 29), last]
+    single = score_customers(spark, usage, customers, trained, last).toPandas()
+    at_last = history[history["score_date"] == last]
+    # Exact repeats of an export row give one history row, so compare distinct (id, score) pairs.
+    got = set(zip(at_last["customer_id"], at_last["churn_probability"].round(9)))
+    want = set(zip(single["customer_id"], single["churn_probability"].round(9)))
+    assert got == want
+    assert history[history["score_date"] == first]["churn_change"].isna().all()
