@@ -192,3 +192,32 @@ def test_stored_rules_leave_the_callers_views_alone(spark, sf001):
     results = {r["check_name"]: r for r in run_dq_checks(spark, sf001).collect()}
     assert results["customers_nonempty"]["value"] > 1
     assert spark.table("subscribers").columns == ["x"]
+
+
+def test_late_rows_rerun_only_touched_dates(spark, odd, scratch):
+    from subsight.operators.features import trailing_features
+    from subsight.operators.feed import late_touched_dates
+    from subsight.plans.snapshots import replace_feature_dates
+
+    usage = read_usage_events(spark, odd)
+    cutoff = dt.datetime(2026, 6, 20)
+    first, last = dt.date(2026, 5, 27), dt.date(2026, 7, 25)
+    early = usage.where(F.col("loaded_at") <= F.lit("2026-06-20 00:00:00").cast("timestamp_ntz"))
+    warehouse = fresh_warehouse(scratch)
+    backfill_feature_snapshots(spark, early, warehouse, first, last, chunk_days=60)
+    before = warehouse.read_features(spark).toPandas()
+    touched = sorted(r["as_of_date"] for r in late_touched_dates(spark, usage, cutoff, first, last).collect())
+    assert touched
+    replace_feature_dates(spark, usage, warehouse, touched)
+    after = warehouse.read_features(spark)
+    for day in (touched[0], touched[-1]):
+        assert_same_rows(
+            after.where(F.col("as_of_date") == F.lit(day)).toPandas(),
+            trailing_features(usage, day).toPandas(),
+        )
+    untouched = [first + dt.timedelta(days=i) for i in range(60) if first + dt.timedelta(days=i) not in touched]
+    for day in untouched[:3]:
+        assert_same_rows(
+            after.where(F.col("as_of_date") == F.lit(day)).toPandas(),
+            before[before["as_of_date"] == day].reset_index(drop=True),
+        )
