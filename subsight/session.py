@@ -20,6 +20,9 @@ SCALE_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Upper size of a coalesced shuffle partition; a large initial partition count then costs
+    # little where a stage turns out small.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
@@ -36,8 +39,13 @@ def build_session(
 ) -> SparkSession:
     """Create (or reuse) a session with the library's settings.
 
-    On a cluster leave ``master`` unset and let the launcher decide; size
-    ``shuffle_partitions`` so that one shuffle partition holds a few hundred MB.
+    On a cluster leave ``master`` unset and let the launcher decide. Set
+    ``shuffle_partitions`` to about the largest shuffle's bytes / 200 MB (for
+    a full scan of a 100 TB feed after partial aggregation, tens of thousands);
+    adaptive execution merges small partitions back. On a shared, busy
+    cluster also pass ``spark.sql.adaptive.coalescePartitions.parallelismFirst
+    = false`` so merged partitions grow to the 256 MB advisory size; on a
+    single machine keeping parallelism first is faster.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
