@@ -6,7 +6,6 @@ import datetime as dt
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from subsight import schemas
 from subsight.operators.features import trailing_features, trailing_features_range
