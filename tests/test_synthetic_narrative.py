@@ -145,3 +145,16 @@ def test_stored_replies_are_replayed_per_date(spark):
     got = {r["as_of_date"]: (r["summary"], list(r["watch_items"]), r["used_fallback"]) for r in narrative.narrative_from_stored_replies(rows, replies).collect()}
     assert got[dt.date(2026, 6, 1)] == ("new", ["x"], False)
     assert got[dt.date(2026, 6, 2)] == FALLBACK and got[dt.date(2026, 6, 3)] == FALLBACK
+
+
+def test_report_job_writes_the_page(spark, sf001, scratch):
+    import os
+
+    from subsight.plans.narrative import kpi_report
+    from subsight.sources.warehouse import Warehouse
+
+    warehouse = Warehouse(os.path.join(scratch, "report-warehouse"))
+    rows = kpi_report(spark, sf001, warehouse=warehouse).collect()
+    assert len(rows) == 1 and rows[0]["html"].startswith("<!DOCTYPE html>")
+    written = spark.read.text(warehouse.partition_path("reports", "as_of_date", rows[0]["as_of_date"])).collect()
+    assert "".join(r["value"] for r in written).startswith("<!DOCTYPE html>")
