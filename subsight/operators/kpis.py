@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subsight.functions.columns import percent_of, round_half_away
+from subsight.functions.columns import day_of, is_late, nan_to_null, percent_of, round_half_away
 from subsight.schemas import KPI_METRICS
 
 KPI_COLUMNS = ["as_of_date", *KPI_METRICS]
@@ -214,3 +214,72 @@ def kpi_long(kpis: DataFrame) -> DataFrame:
     return kpis.select("as_of_date", entries).select(
         "as_of_date", F.col("e.position").cast("int").alias("position"), "e.metric", "e.value"
     )
+
+
+def payment_delay_by_method(usage: DataFrame, customers: DataFrame, as_of: dt.date) -> DataFrame:
+    """Billing behaviour per payment method and contract over the 91 days up to ``as_of``.
+
+    Billing rows are first summed per customer (partial aggregation, so a
+    pooled account crosses the shuffle as one row per task), then joined to
+    the export on exact id (an id on k export rows counts k times) and summed
+    per (payment_method, contract) as stored; null is a group of its own.
+    """
+    day = day_of("event_date")
+    start = as_of - dt.timedelta(days=90)
+    dtp = nan_to_null("days_to_pay")
+    per_customer = (
+        usage.where(
+            F.col("customer_id").isNotNull() & F.col("is_billing_event") & day.between(F.lit(start), F.lit(as_of))
+        )
+        .groupBy("customer_id")
+        .agg(
+            F.count(F.lit(1)).alias("_bills"),
+            F.sum(dtp).alias("_dtp_sum"),
+            F.count(dtp).alias("_dtp_n"),
+            F.count_if(is_late("days_to_pay")).alias("_late"),
+        )
+    )
+    joined = per_customer.join(customers.select("customer_id", "payment_method", "contract"), "customer_id", "inner")
+    return joined.groupBy("payment_method", "contract").agg(
+        F.countDistinct("customer_id").alias("customers"),
+        F.sum("_bills").alias("billing_rows"),
+        F.sum("_dtp_sum").alias("_sum"),
+        F.sum("_dtp_n").alias("_n"),
+        F.sum("_late").alias("late_bills"),
+    ).select(
+        F.lit(as_of).alias("as_of_date"),
+        "payment_method",
+        "contract",
+        F.col("customers").cast("bigint").alias("customers"),
+        F.col("billing_rows").cast("bigint").alias("billing_rows"),
+        F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n")).alias("avg_days_to_pay"),
+        F.col("late_bills").cast("bigint").alias("late_bills"),
+        percent_of("late_bills", "billing_rows").alias("late_bill_pct"),
+    )
+
+
+PAYMENT_DELAY_BY_METHOD_SQL = """
+WITH b AS (
+    SELECT customer_id, COUNT(*) AS bills,
+           SUM(CASE WHEN isfinite(days_to_pay) OR isinf(days_to_pay) THEN days_to_pay END) AS dtp_sum,
+           COUNT(CASE WHEN isfinite(days_to_pay) OR isinf(days_to_pay) THEN days_to_pay END) AS dtp_n,
+           COUNT(*) FILTER (WHERE (CASE WHEN isfinite(days_to_pay) OR isinf(days_to_pay) THEN days_to_pay END) > 14)
+               AS late
+    FROM usage_events
+    WHERE customer_id IS NOT NULL AND is_billing_event
+      AND CAST(event_date AS DATE) BETWEEN DATE '{as_of}' - INTERVAL 90 DAY AND DATE '{as_of}'
+    GROUP BY customer_id
+),
+j AS (SELECT b.*, c.payment_method, c.contract FROM b JOIN ({customers_sql}) c ON b.customer_id = c.customer_id),
+g AS (
+    SELECT payment_method, contract, COUNT(DISTINCT customer_id) AS customers, SUM(bills) AS billing_rows,
+           SUM(dtp_sum) AS s, SUM(dtp_n) AS n, SUM(late) AS late_bills
+    FROM j GROUP BY payment_method, contract
+)
+SELECT DATE '{as_of}' AS as_of_date, payment_method, contract, CAST(customers AS BIGINT) AS customers,
+       CAST(billing_rows AS BIGINT) AS billing_rows, CASE WHEN n > 0 THEN s / n END AS avg_days_to_pay,
+       CAST(late_bills AS BIGINT) AS late_bills,
+       CASE WHEN billing_rows > 0 THEN CAST((late_bills * 20000 + billing_rows) // (2 * billing_rows) AS DOUBLE) / 100
+       END AS late_bill_pct
+FROM g
+"""

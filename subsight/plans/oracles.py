@@ -102,6 +102,9 @@ def oracle_queries(settings: JobSettings = DEFAULTS) -> dict[str, str]:
                 kpi_select=kpis.KPI_SELECT_SQL.format(n="COUNT(pop.customer_id)"),
             )
         ),
+        "payment_delay_by_method": _strip(
+            kpis.PAYMENT_DELAY_BY_METHOD_SQL.format(as_of=as_of, customers_sql=customers_sql)
+        ),
         "kpi_by_tenure_band": _strip(
             kpis.KPI_BY_TENURE_BAND_SQL.format(
                 features_sql=features_sql,

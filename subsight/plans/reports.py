@@ -56,6 +56,14 @@ def run_kpi_by_tenure_band(spark: SparkSession, tables_dir: str, settings: JobSe
     return kpis.kpi_by_tenure_band(trailing_features(usage, settings.as_of), customers, settings.as_of)
 
 
+def run_payment_delay_by_method(
+    spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULTS
+) -> DataFrame:
+    """Billing rows, mean days to pay and late share per payment method and contract."""
+    usage, customers = _inputs(spark, tables_dir)
+    return kpis.payment_delay_by_method(usage, customers, settings.as_of)
+
+
 def run_feature_drift_by_date(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULTS) -> DataFrame:
     """Per snapshot date of the history range, each feature's distribution and its weekly change."""
     usage = read_usage_events(spark, tables_dir)
