@@ -28,23 +28,47 @@ def run_narrative_fallback_rate(
     return narrative.narrative_fallback_rate(run_narrative_validate(spark, tables_dir, settings))
 
 
+NARRATIVES_TABLE = "narratives"
+
+
+def store_narratives(spark: SparkSession, enriched: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Write enriched KPI rows to the ``narratives`` table and return the stored rows.
+
+    Generated text is stored once: a retried task may call the service
+    again, but readers only ever see the committed rows. The table is
+    partitioned by ``as_of_date`` and each run replaces just its dates.
+    """
+    (
+        enriched.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("as_of_date")
+        .parquet(warehouse.path(NARRATIVES_TABLE))
+    )
+    dates = enriched.select("as_of_date")
+    stored = spark.read.parquet(warehouse.path(NARRATIVES_TABLE))
+    return stored.join(dates.distinct(), "as_of_date", "left_semi").select(*enriched.columns)
+
+
 def run_narrative_enrich(
     spark: SparkSession,
     tables_dir: str,
     settings: JobSettings = DEFAULTS,
     client_factory: Callable[[], narrative.NarrativeClient] | None = None,
 ) -> DataFrame:
-    """Every KPI row of the history range with a narrative, or the fallback.
+    """Every KPI row of the history range with a narrative, or the fallback, stored once.
 
     With a client factory each row is sent to the text service; without one,
     the service's stored replies are replayed (the latest usable reply of
-    each date), so the job runs offline on recorded answers.
+    each date), so the job runs offline on recorded answers. The enriched
+    rows are written to the ``narratives`` table.
     """
     kpis = run_kpi_trend(spark, tables_dir, settings)
     if client_factory is not None:
-        return narrative.narrative_enrich(kpis, client_factory, ["as_of_date", *KPI_METRICS])
-    replies = read_narrative_replies(spark, tables_dir)
-    return narrative.narrative_from_stored_replies(kpis, replies).drop("reply_id")
+        enriched = narrative.narrative_enrich(kpis, client_factory, ["as_of_date", *KPI_METRICS])
+    else:
+        replies = read_narrative_replies(spark, tables_dir)
+        enriched = narrative.narrative_from_stored_replies(kpis, replies).drop("reply_id")
+    return store_narratives(spark, enriched, Warehouse.for_source(spark, tables_dir))
 
 
 def kpi_report(
