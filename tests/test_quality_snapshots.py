@@ -221,3 +221,23 @@ def test_late_rows_rerun_only_touched_dates(spark, odd, scratch):
             after.where(F.col("as_of_date") == F.lit(day)).toPandas(),
             before[before["as_of_date"] == day].reset_index(drop=True),
         )
+
+
+def test_trend_from_backfilled_snapshots_equals_one_pass_trend(spark, sf001, scratch):
+    from subsight.operators.conform import conform_customers
+    from subsight.operators.features import trailing_features_range
+    from subsight.operators.kpis import kpis_by_date
+    from subsight.plans.quality import load_raw_tables
+    from subsight.plans.reports import kpis_from_snapshots
+
+    first, last = dt.date(2026, 6, 1), dt.date(2026, 6, 20)
+    subscribers, usage = read_subscribers(spark, sf001), read_usage_events(spark, sf001)
+    warehouse = fresh_warehouse(scratch)
+    load_raw_tables(spark, subscribers, usage, warehouse)
+    backfill_feature_snapshots(spark, usage, warehouse, first, last, chunk_days=7)
+    stored = kpis_from_snapshots(spark, warehouse, first, last).toPandas()
+    direct = kpis_by_date(
+        spark, trailing_features_range(usage, first, last), conform_customers(subscribers), (first, last)
+    ).toPandas()
+    assert len(stored) == 20
+    assert_same_rows(stored, direct)
