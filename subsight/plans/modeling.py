@@ -328,7 +328,7 @@ def score_customers(
                          *CATEGORICAL_FEATURES),
         "customer_id",
         "inner",
-    ).na.drop(how="any", subset=NUMERIC_FEATURES)
+    ).where(training.all_present(NUMERIC_FEATURES))
     churn = positive_probability(trained.models["churn_label"].model, rows, "churn_probability")
     both = positive_probability(trained.models["late_payment_label"].model, churn, "late_payment_probability")
     scores = both.select("customer_id", "churn_probability", "late_payment_probability")
@@ -400,7 +400,7 @@ def score_history(
                          *CATEGORICAL_FEATURES),
         "customer_id",
         "inner",
-    ).na.drop(how="any", subset=NUMERIC_FEATURES)
+    ).where(training.all_present(NUMERIC_FEATURES))
     churn = positive_probability(trained.models["churn_label"].model, rows, "churn_probability")
     both = positive_probability(trained.models["late_payment_label"].model, churn, "late_payment_probability")
     version = ["customer_id", "tenure", "monthly_charges", "total_charges", "senior_citizen", *CATEGORICAL_FEATURES]

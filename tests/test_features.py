@@ -167,3 +167,18 @@ def test_horizon_curve_never_decreases(spark, sf001):
     values = [r["late_customers"] for r in curve]
     assert [r["horizon"] for r in curve] == list(range(1, 61))
     assert values == sorted(values)
+
+
+def test_complete_cases_keep_nan_and_drop_null(spark):
+    from subsight.operators.training import complete_cases
+
+    # Made-up rows: a NaN charge is a value, a null charge is missing.
+    base = ("c", 1.0, 1.0, 1, 1.0, 0, 5, 20.0, 100.0, 0, "monthly", "Direct debit", 0, 0)
+    rows = [base, base[:7] + (float("nan"),) + base[8:], base[:8] + (None,) + base[9:]]
+    schema = (
+        "customer_id string, avg_data_usage_mb_30d double, avg_voice_minutes_30d double, billing_events_90d int, "
+        "avg_days_to_pay_90d double, late_payment_count_90d int, tenure int, monthly_charges double, "
+        "total_charges double, senior_citizen int, contract string, payment_method string, churn_label int, "
+        "late_payment_label int"
+    )
+    assert complete_cases(spark.createDataFrame(rows, schema)).count() == 2
