@@ -3,8 +3,8 @@
 One independent binary model per label (churn, late payment). Each model is
 an MLlib pipeline: the two categoricals are indexed and one-hot encoded with
 the categories seen in its training part (unseen values and nulls encode as
-all zeros), assembled with the nine numeric features, and fed to a
-gradient-boosted tree classifier. All metrics use the holdout only:
+all zeros), assembled with the nine numeric features (a NaN is filled with
+the training part's median), and fed to a gradient-boosted tree classifier. All metrics use the holdout only:
 
 - AUC: exact rank statistic, ties count one half (:func:`grouped_auc`);
 - Brier score: mean squared difference of probability and label;
@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -68,7 +68,11 @@ def build_pipeline(label_col: str, seed: int, params: BoostingParams = BoostingP
         stringOrderType="alphabetAsc",
     )
     encoder = OneHotEncoder(inputCols=indexed, outputCols=encoded, dropLast=True, handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=NUMERIC_FEATURES + encoded, outputCol="features")
+    # NaN is a value of the training frame (only nulls are dropped) but tree models reject it:
+    # it is read as missing and filled with the training part's median.
+    filled = [f"{c}__filled" for c in NUMERIC_FEATURES]
+    imputer = Imputer(inputCols=NUMERIC_FEATURES, outputCols=filled, strategy="median")
+    assembler = VectorAssembler(inputCols=filled + encoded, outputCol="features")
     classifier = GBTClassifier(
         labelCol=label_col,
         featuresCol="features",
@@ -79,7 +83,7 @@ def build_pipeline(label_col: str, seed: int, params: BoostingParams = BoostingP
         maxBins=params.max_bins,
         seed=seed,
     )
-    return Pipeline(stages=[indexer, encoder, assembler, classifier])
+    return Pipeline(stages=[indexer, encoder, imputer, assembler, classifier])
 
 
 def fit_model(train: DataFrame, label_col: str, seed: int, params: BoostingParams = BoostingParams()) -> PipelineModel:

@@ -159,3 +159,12 @@ def test_score_history_matches_single_date_scoring(spark, sf001):
     want = set(zip(single["customer_id"], single["churn_probability"].round(9)))
     assert got == want
     assert history[history["score_date"] == first]["churn_change"].isna().all()
+
+
+def test_nan_inputs_fit_and_score(spark):
+    frame = planted_frame(spark, n=300).withColumn(
+        "monthly_charges", F.when(F.col("tenure") % 7 == 0, F.lit(float("nan"))).otherwise(F.col("monthly_charges"))
+    )
+    model = fit_model(frame, "y", 42, BoostingParams(max_iter=5, max_depth=3, min_instances_per_node=5))
+    scored = positive_probability(model, frame).collect()
+    assert all(0.0 <= r["probability_1"] <= 1.0 for r in scored)
