@@ -22,6 +22,9 @@ CENTROIDS = 4
 # Labelled texts to learn from, over all languages: bounds what the driver holds.
 TRAINING_TEXTS = 4000
 UNDETERMINED = "und"
+# A text is rejected below this share of the least cosine that the centroid's training texts have:
+# far enough to keep clean texts of a few words.
+REJECTION = 0.25
 
 # Bytes and rows turned into vectors at once.
 _BLOCK_BYTES = 1 << 20
@@ -129,8 +132,7 @@ def fit_language_model(
         found = _cluster(own, centroids)
         languages += [name] * len(found)
         centres.append(found)
-        # Half the cosine of the farthest training text: short clean texts lie within it.
-        least += [float((own @ found.T).max(axis=1).min()) / 2] * len(found)
+        least += [float((own @ found.T).max(axis=1).min()) * REJECTION] * len(found)
     return LanguageModel(tuple(languages), np.concatenate(centres).astype(np.float32), np.array(least), weights)
 
 
