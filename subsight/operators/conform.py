@@ -12,21 +12,6 @@ from pyspark.sql import functions as F
 
 from subsight.functions.columns import day_of, nan_to_null, parse_decimal_text
 
-# Export header -> warehouse column, in warehouse order.
-CUSTOMER_COLUMN_NAMES = [
-    ("customerID", "customer_id"),
-    ("gender", "gender"),
-    ("SeniorCitizen", "senior_citizen"),
-    ("Partner", "partner"),
-    ("Dependents", "dependents"),
-    ("tenure", "tenure"),
-    ("Contract", "contract"),
-    ("PaymentMethod", "payment_method"),
-    ("MonthlyCharges", "monthly_charges"),
-    ("TotalCharges", "total_charges"),
-    ("Churn", "churn"),
-]
-
 
 def conform_customers(subscribers: DataFrame) -> DataFrame:
     """Rename the export to snake case and type it.

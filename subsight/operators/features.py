@@ -142,46 +142,41 @@ def trailing_features_range(
     """Feature rows of every snapshot date from ``first`` to ``last``, in one pass.
 
     Equal to the union of :func:`trailing_features` over the dates, without
-    scanning the feed once per date. Each (customer, day) partial enters the
-    windows on its day and leaves the short window 30 days later and the long
-    window 91 days later; running sums of these changes per customer give the
-    window totals between change days, which are then spread over the snapshot
-    dates they cover. Shuffles: one for the daily partials, one to group a
-    customer's (at most a few hundred) change rows. Output rows are produced
-    only for dates where the customer has usage in the long window.
+    scanning the feed once per date. The windows of a customer change only on
+    a day with usage and 30 and 91 days after it; on each such day, two range
+    windows add up the daily partials they cover (nothing is ever subtracted),
+    and the totals are spread over the snapshot dates up to the next change.
+    Shuffles: one for the daily partials, one to group a customer's (at most a
+    few hundred) days. Output rows are produced only for dates where the
+    customer has usage in the long window.
     """
     if last < first:
         raise ValueError("last must not precede first")
     partials = daily_partials(usage, first - dt.timedelta(days=LONG_WINDOW_DAYS - 1), last, threshold)
 
-    change = F.explode(
-        F.array(
-            F.struct(F.lit(0).alias("offset"), F.lit(1).alias("s"), F.lit(1).alias("l")),
-            F.struct(F.lit(SHORT_WINDOW_DAYS).alias("offset"), F.lit(-1).alias("s"), F.lit(0).alias("l")),
-            F.struct(F.lit(LONG_WINDOW_DAYS).alias("offset"), F.lit(0).alias("s"), F.lit(-1).alias("l")),
-        )
-    ).alias("c")
-    deltas = partials.select("customer_id", "day", *_SHORT_SUMS, *_LONG_SUMS, change).select(
+    offset = F.explode(F.array(*[F.lit(n) for n in (0, SHORT_WINDOW_DAYS, LONG_WINDOW_DAYS)])).alias("offset")
+    sums = _SHORT_SUMS + _LONG_SUMS
+    changes = partials.select("*", offset).select(
         "customer_id",
-        F.date_add("day", F.col("c.offset")).alias("change_day"),
-        *[(F.col(name) * F.col("c.s")).alias(name) for name in _SHORT_SUMS],
-        *[(F.col(name) * F.col("c.l")).alias(name) for name in _LONG_SUMS],
+        F.date_add("day", F.col("offset")).alias("change_day"),
+        *[F.when(F.col("offset") == 0, F.col(name)).alias(name) for name in sums],
     ).where(F.col("change_day") <= F.lit(last))
 
-    # One shuffle by customer; the changes of one (customer, day) are merged
-    # inside it, then a single ordered pass yields the running window totals
-    # and the next change day.
+    # One shuffle by customer; the rows of one (customer, day) are merged inside it.
     merged = (
-        deltas.repartition("customer_id")
+        changes.repartition("customer_id")
         .groupBy("customer_id", "change_day")
-        .agg(*[F.sum(name).alias(name) for name in _SHORT_SUMS + _LONG_SUMS])
+        .agg(*[F.sum(name).alias(name) for name in sums])
+        .withColumn("_day", F.datediff("change_day", F.lit(first)))
     )
-    ordered = Window.partitionBy("customer_id").orderBy("change_day")
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ordered = Window.partitionBy("customer_id").orderBy("_day")
+    short = ordered.rangeBetween(1 - SHORT_WINDOW_DAYS, 0)
+    long = ordered.rangeBetween(1 - LONG_WINDOW_DAYS, 0)
     spans = merged.select(
         "customer_id",
         "change_day",
-        *[F.sum(name).over(running).alias(name) for name in _SHORT_SUMS + _LONG_SUMS],
+        *[F.sum(name).over(short).alias(name) for name in _SHORT_SUMS],
+        *[F.sum(name).over(long).alias(name) for name in _LONG_SUMS],
         F.lead("change_day").over(ordered).alias("next_change"),
     ).where(F.col("rows") > 0)
     span_end = F.coalesce(F.date_sub("next_change", 1), F.lit(last))

@@ -1,10 +1,4 @@
-"""Joins of a large table to a per-key table.
-
-A per-key table (one row per customer id, say) is broadcast only after its
-row count has been measured and found under a limit; otherwise the join is
-left to a shuffle, where adaptive execution splits a skewed key's partition
-(a pooled account holding a large share of the feed) across tasks.
-"""
+"""Joins of a large table to a per-key table."""
 
 from __future__ import annotations
 
@@ -15,40 +9,17 @@ from pyspark.sql import functions as F
 
 from subsight.session import cut_lineage, warehouse_root
 
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def join_per_key(
-    big: DataFrame,
-    per_key: DataFrame,
-    on: str | Sequence[str],
-    how: str = "left",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    hot_keys: Sequence | None = None,
-) -> DataFrame:
-    """Join ``big`` to ``per_key``, broadcasting ``per_key`` only when it is measured small.
 
-    ``per_key`` is checkpointed to the shared checkpoint folder first, so
-    measuring it and joining it do not compute it twice and no executor
-    memory stays pinned after the job.
+def join_per_key(big: DataFrame, per_key: DataFrame, key: str, hot_keys: Sequence) -> DataFrame:
+    """Left join of ``big`` to ``per_key`` (one row per key), whatever share of ``big`` a key holds.
 
-    When ``per_key`` is too large to broadcast and ``hot_keys`` (values of a
-    single join column holding a large share of ``big``) are given, the hot
-    rows of ``big`` are joined to a broadcast of only their per-key rows and
-    the remaining rows take the shuffle join, so no reduce task receives a
-    hot key's rows.
+    Rows of the few ``hot_keys`` are joined to a broadcast of only those keys' rows; all others take
+    an ordinary join. No task thus receives all rows of a hot key. ``per_key`` is stored first, as
+    both joins read it.
     """
-    per_key = cut_lineage(per_key, warehouse_root(per_key.sparkSession))
-    rows = per_key.count()
-    if rows <= max_broadcast_rows:
-        return big.join(F.broadcast(per_key), on, how)
     if not hot_keys:
-        return big.join(per_key, on, how)
-    key = on if isinstance(on, str) else on[0]
-    if not isinstance(on, str) and len(on) != 1:
-        return big.join(per_key, on, how)
-    is_hot = F.col(key).isin(list(hot_keys))
-    # The hot side holds one per-key row per hot key: bounded by the hot-key list.
-    hot = big.where(is_hot).join(F.broadcast(per_key.where(is_hot)), on, how)
-    rest = big.where(~is_hot | F.col(key).isNull()).join(per_key.where(~is_hot), on, how)
-    return hot.unionByName(rest)
+        return big.join(per_key, key, "left")
+    per_key = cut_lineage(per_key, warehouse_root(per_key.sparkSession))
+    is_hot = F.coalesce(F.col(key).isin(list(hot_keys)), F.lit(False))
+    hot = big.where(is_hot).join(F.broadcast(per_key.where(is_hot)), key, "left")
+    return hot.unionByName(big.where(~is_hot).join(per_key.where(~is_hot), key, "left"))

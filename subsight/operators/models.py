@@ -19,43 +19,38 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subsight.functions.ranking import bucketed_rank, grouped_auc, keyed_hash
-from subsight.schemas import CATEGORICAL_FEATURES, MODEL_INPUTS, NUMERIC_FEATURES
+from subsight.schemas import CATEGORICAL_FEATURES, EXACT_ROW_KEYS, MODEL_INPUTS, NUMERIC_FEATURES
 
 
 @dataclass(frozen=True)
 class BoostingParams:
-    """Tree-boosting settings: 20 depth-3 trees, learning rate 0.2, at least 20 rows per leaf.
+    """Tree-boosting settings.
 
-    Each boosting round is several Spark jobs, so rounds are the main cost on
-    small frames; on the project's tables this matches 40 depth-4 trees at
-    rate 0.1 in holdout AUC and Brier score at a third of the time.
+    ``partitions`` is fixed, not derived from the data: MLlib samples its split points partition by
+    partition, so the same input gives the same trees only for the same number. Raise it on a cluster.
     """
 
-    max_iter: int = 20
-    max_depth: int = 3
-    step_size: float = 0.2
+    max_iter: int = 100
+    max_depth: int = 5
+    step_size: float = 0.1
     min_instances_per_node: int = 20
-    max_bins: int = 64
+    max_bins: int = 255
+    partitions: int = 4
 
 
-ROWS_PER_PARTITION = 250_000
+# Means of usage are rounded for the models, so that the order in which Spark adds never shows.
+ROUNDED_FEATURES = ["avg_data_usage_mb_30d", "avg_voice_minutes_30d", "avg_days_to_pay_90d"]
 
 
-def sized_partitions(df: DataFrame, rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Narrow ``df`` to about ``rows / rows_per_partition`` partitions (never widening it).
-
-    Tree boosting runs several Spark jobs per round over its input, so many
-    near-empty partitions cost more in task start-up than the work itself;
-    the coalesce keeps the same rows without a shuffle.
-    """
-    wanted = max(1, -(-rows // rows_per_partition))
-    return df.coalesce(wanted) if wanted < df.rdd.getNumPartitions() else df
+def row_keys(df: DataFrame) -> list[str]:
+    """Columns that identify a row exactly; all columns if the frame has no customer id."""
+    return [c for c in EXACT_ROW_KEYS if c in df.columns] if "customer_id" in df.columns else df.columns
 
 
 def build_pipeline(label_col: str, seed: int, params: BoostingParams = BoostingParams()) -> Pipeline:
@@ -67,11 +62,15 @@ def build_pipeline(label_col: str, seed: int, params: BoostingParams = BoostingP
         handleInvalid="keep",
         stringOrderType="alphabetAsc",
     )
-    encoder = OneHotEncoder(inputCols=indexed, outputCols=encoded, dropLast=True, handleInvalid="keep")
+    # The indexer gives nulls and unseen values one last index, which the encoder drops: all zeros.
+    encoder = OneHotEncoder(inputCols=indexed, outputCols=encoded, dropLast=True)
     # NaN is a value of the training frame (only nulls are dropped) but tree models reject it:
     # it is read as missing and filled with the training part's median.
+    rounded = ", ".join(f"round({c}, 6) AS {c}__rounded" for c in ROUNDED_FEATURES)
+    rounder = SQLTransformer(statement=f"SELECT *, {rounded} FROM __THIS__")
     filled = [f"{c}__filled" for c in NUMERIC_FEATURES]
-    imputer = Imputer(inputCols=NUMERIC_FEATURES, outputCols=filled, strategy="median")
+    numeric = [f"{c}__rounded" if c in ROUNDED_FEATURES else c for c in NUMERIC_FEATURES]
+    imputer = Imputer(inputCols=numeric, outputCols=filled, strategy="median")
     assembler = VectorAssembler(inputCols=filled + encoded, outputCol="features")
     classifier = GBTClassifier(
         labelCol=label_col,
@@ -83,12 +82,18 @@ def build_pipeline(label_col: str, seed: int, params: BoostingParams = BoostingP
         maxBins=params.max_bins,
         seed=seed,
     )
-    return Pipeline(stages=[indexer, encoder, imputer, assembler, classifier])
+    return Pipeline(stages=[indexer, encoder, rounder, imputer, assembler, classifier])
 
 
 def fit_model(train: DataFrame, label_col: str, seed: int, params: BoostingParams = BoostingParams()) -> PipelineModel:
-    """Fit the pipeline on the training part (the encoder sees only these rows)."""
-    prepared = train.select(*MODEL_INPUTS, F.col(label_col).cast("double").alias(label_col))
+    """Fit the pipeline on the training part (the encoder sees only these rows).
+
+    Rows are put into a fixed number of partitions and a fixed order first, so the fitted trees
+    don't depend on how the input was stored.
+    """
+    keys = row_keys(train)
+    ordered = train.repartition(params.partitions, *keys).sortWithinPartitions(*keys)
+    prepared = ordered.select(*MODEL_INPUTS, F.col(label_col).cast("double").alias(label_col))
     return build_pipeline(label_col, seed, params).fit(prepared)
 
 
@@ -128,9 +133,9 @@ def permutation_importance(
     than once.
     """
     cols = list(inputs)
-    keys = [*cols, label_col]
+    keys = row_keys(holdout)
     base = bucketed_rank(
-        holdout.select(*keys).withColumn("_h", keyed_hash(seed, "permutation-base", *keys)),
+        holdout.select(*dict.fromkeys([*cols, label_col, *keys])).withColumn("_h", keyed_hash(seed, "permutation-base", *keys)),
         [],
         "_h",
         tiebreak_cols=keys,

@@ -1,8 +1,7 @@
-"""The KPI report page, rendered per snapshot date inside Spark.
+"""The weekly report page, rendered per snapshot date inside Spark.
 
-Each KPI row becomes one HTML page: a table of the six metrics and the
-narrative (summary and watch items, or "None" when there are none). Text is
-HTML-escaped; a null metric shows as "n/a".
+The page is for someone who decides what to do this week: first what to look at, then a short
+reading of the week, then the figures with their units and periods.
 """
 
 from __future__ import annotations
@@ -21,32 +20,46 @@ def html_escape(c: Column) -> Column:
     return out
 
 
+def _element(tag: str, *content: Column) -> Column:
+    return F.concat(F.lit(f"<{tag}>"), *content, F.lit(f"</{tag.split()[0]}>"))
+
+
+def _label(metric: str) -> str:
+    """A metric's name in words, with its unit and period."""
+    words = metric.removeprefix("n_").replace("_pct", " (%)").replace("pct_", "% of ").replace("_mb", " (MB)").replace("_30d", ", last 30 days")
+    return words.replace("_90d", ", last 90 days").replace("_", " ").capitalize()
+
+
 def render_report(rows: DataFrame) -> DataFrame:
-    """``rows`` (as_of_date, the six KPIs, summary, watch_items) with an ``html`` page each."""
-    cells = [
+    """``rows`` (as_of_date, the six KPIs, summary, watch_items) with an ``html`` page each.
+
+    Text is escaped; a null figure reads "not available", and without watch items the list is left out.
+    """
+    day = F.date_format("as_of_date", "d MMMM yyyy")
+    items = F.transform("watch_items", lambda item: _element("li", html_escape(item)))
+    watch = F.when(
+        F.size("watch_items") > 0,
+        _element('section class="watch"', _element("h2", F.lit("To look at this week")), _element("ol", F.array_join(items, ""))),
+    ).otherwise(F.lit(""))
+    figures = [
         F.concat(
-            F.lit("<tr><td>"),
-            F.lit(metric),
-            F.lit("</td><td>"),
-            html_escape(F.coalesce(F.col(metric).cast("string"), F.lit("n/a"))),
-            F.lit("</td></tr>"),
+            _element("dt", F.lit(_label(metric))),
+            _element("dd", html_escape(F.coalesce(F.col(metric).cast("string"), F.lit("not available")))),
         )
         for metric in KPI_METRICS
     ]
-    items = F.transform(F.col("watch_items"), lambda i: F.concat(F.lit("<li>"), html_escape(i), F.lit("</li>")))
-    item_list = F.when(F.size("watch_items") > 0, F.array_join(items, "\n")).otherwise(F.lit("<li>None</li>"))
-    day = F.date_format("as_of_date", "yyyy-MM-dd")
     page = F.concat(
-        F.lit('<!DOCTYPE html>\n<html>\n<head><meta charset="utf-8"><title>Weekly subscriber report - '),
-        day,
-        F.lit("</title></head>\n<body>\n<h1>Weekly subscriber report - "),
-        day,
-        F.lit("</h1>\n<h2>Key metrics</h2>\n<table>\n"),
-        F.concat_ws("\n", *cells),
-        F.lit("\n</table>\n<h2>Narrative</h2>\n<p>"),
-        html_escape(F.col("summary")),
-        F.lit("</p>\n<ul>\n"),
-        item_list,
-        F.lit("\n</ul>\n</body>\n</html>\n"),
+        F.lit("<!DOCTYPE html>"),
+        _element(
+            'html lang="en"',
+            _element("head", F.lit('<meta charset="utf-8">'), _element("title", F.lit("Subscribers on "), day)),
+            _element(
+                "body",
+                _element("h1", F.lit("Subscribers on "), day),
+                watch,
+                _element('p class="reading"', html_escape(F.col("summary"))),
+                _element('dl class="figures"', *figures),
+            ),
+        ),
     )
     return rows.withColumn("html", page)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subsight.functions.ranking import bucketed_rank, keyed_hash
+from subsight.operators.models import row_keys
 
 
 class SplitError(ValueError):
@@ -52,7 +53,7 @@ def stratified_split(
     """``frame`` with a boolean ``is_holdout`` column, stratified by ``label_col``.
 
     ``key_cols`` (default: every column) identify a row for hashing; rows
-    equal in all of them are interchangeable. Raises :class:`SplitError` when
+    equal in all of them are interchangeable. Leave out inexact ones, such as means. Raises :class:`SplitError` when
     the smaller class has fewer than two rows.
     """
     return stratified_split_with_sizes(spark, frame, label_col, seed, holdout_share, key_cols)[0]
@@ -90,9 +91,6 @@ def stratified_split_with_sizes(
     return split, sum(sizes.values()) - n_holdout, n_holdout
 
 
-STRATIFIED_SPLIT_COLUMNS = ["label_name", "customer_id", "label_value", "is_holdout"]
-
-
 def split_by_label(
     spark: SparkSession,
     frame: DataFrame,
@@ -103,7 +101,7 @@ def split_by_label(
     """Every training row once per label, with its label value and holdout flag."""
     parts = []
     for label in labels:
-        split = stratified_split(spark, frame, label, seed, holdout_share)
+        split = stratified_split(spark, frame, label, seed, holdout_share, row_keys(frame))
         parts.append(
             split.select(
                 F.lit(label).alias("label_name"),

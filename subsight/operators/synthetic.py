@@ -33,11 +33,17 @@ SMS_MEAN = 5.0
 
 
 def distinct_customer_ids(subscribers: DataFrame) -> DataFrame:
-    """Distinct non-null export ids, exact text."""
+    """Distinct non-null export ids, exact text.
+
+    They are dealt to the session's full number of shuffle partitions: the ids themselves are
+    small, but every one becomes a row per day.
+    """
+    partitions = int(subscribers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         subscribers.where(F.col("customerID").isNotNull())
         .select(F.col("customerID").alias("customer_id"))
         .distinct()
+        .repartition(partitions, "customer_id")
     )
 
 

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
-import os
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,19 +18,20 @@ from subsight.operators import labels, training
 from subsight.operators.conform import conform_customers
 from subsight.operators.features import trailing_features, trailing_features_range
 from subsight.operators.models import (
+    ROUNDED_FEATURES,
     BoostingParams,
     calibration_bins,
     evaluate,
     fit_model,
     permutation_importance,
     positive_probability,
-    sized_partitions,
+    row_keys,
     top_features,
 )
 from subsight.operators.splits import split_by_label, stratified_split_with_sizes
 from subsight.plans.settings import DEFAULTS, JobSettings
 from subsight.schemas import CATEGORICAL_FEATURES, FEATURE_VALUE_COLUMNS, LABELS, MODEL_INPUTS, NUMERIC_FEATURES
-from subsight.session import cut_lineage
+from subsight.session import cut_lineage, warehouse_root
 from subsight.sources.tables import read_subscribers, read_usage_events
 from subsight.sources.warehouse import Warehouse
 
@@ -115,51 +116,71 @@ class RiskModels:
     as_of: dt.date
     models: dict[str, LabelModel]
 
-    @property
-    def models_have_importance(self) -> bool:
-        return all(m.importances for m in self.models.values())
+
+STORED_METRICS = (
+    "n_train long, n_holdout long, auc double, brier_score double, "
+    "importances array<struct<feature_name: string, importance: double, importance_std: double>>"
+)
+
+
+def save_model(spark: SparkSession, fitted: LabelModel, path: str) -> None:
+    """Store a model with its holdout scores; the metrics come last and mark it as complete."""
+    fitted.model.write().overwrite().save(f"{path}/pipeline")
+    fitted.holdout_scores.write.mode("overwrite").parquet(f"{path}/holdout_scores")
+    row = (fitted.n_train, fitted.n_holdout, fitted.auc, fitted.brier_score, fitted.importances)
+    spark.createDataFrame([row], STORED_METRICS).write.mode("overwrite").parquet(f"{path}/metrics")
+
+
+def load_model(spark: SparkSession, label: str, path: str) -> LabelModel | None:
+    """The model stored under ``path``, or None when there is none."""
+    try:
+        metrics = spark.read.schema(STORED_METRICS).parquet(f"{path}/metrics").first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        metrics = None
+    if metrics is None:
+        return None
+    return LabelModel(
+        label=label,
+        model=PipelineModel.load(f"{path}/pipeline"),
+        n_train=metrics["n_train"],
+        n_holdout=metrics["n_holdout"],
+        holdout_scores=spark.read.parquet(f"{path}/holdout_scores"),
+        auc=metrics["auc"],
+        brier_score=metrics["brier_score"],
+        importances=[tuple(x) for x in metrics["importances"]],
+    )
 
 
 def train_label_model(
     spark: SparkSession,
     frame: DataFrame,
     label: str,
-    as_of: dt.date,
     seed: int,
     holdout_share: float,
     repeats: int,
     params: BoostingParams,
     root: str,
-    warehouse: Warehouse | None,
     with_importance: bool,
 ) -> LabelModel:
     """Split, fit, score and explain the model of one label."""
-    split, n_train, n_holdout = stratified_split_with_sizes(spark, frame, label, seed, holdout_share)
+    split, n_train, n_holdout = stratified_split_with_sizes(
+        spark, frame, label, seed, holdout_share, row_keys(frame)
+    )
     split = cut_lineage(split, root)
-    train = sized_partitions(split.where(~F.col("is_holdout")), n_train)
-    holdout = sized_partitions(split.where(F.col("is_holdout")), n_holdout)
-    model = fit_model(train, label, seed, params)
-    scored = positive_probability(model, holdout.select("customer_id", *MODEL_INPUTS, label))
-    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+    holdout = split.where(F.col("is_holdout"))
+    model = fit_model(split.where(~F.col("is_holdout")), label, seed, params)
+    scored = cut_lineage(positive_probability(model, holdout.select("customer_id", *MODEL_INPUTS, label)), root)
     metrics = evaluate(scored, label)
     importances: list[tuple[str, float, float]] = []
     if with_importance and metrics["auc"] is not None:
-        variants: list[DataFrame] = []
-
-        def keep(df: DataFrame) -> DataFrame:
-            variants.append(df.persist(StorageLevel.MEMORY_AND_DISK))
-            return variants[-1]
-
         ranked = permutation_importance(
-            model, holdout, label, metrics["auc"], seed, repeats, materialize=keep
+            model, holdout, label, metrics["auc"], seed, repeats, materialize=lambda df: cut_lineage(df, root)
         ).orderBy("position")
         importances = [
             (r["feature_name"], float(r["importance"]), float(r["importance_std"])) for r in ranked.collect()
         ]
-        for df in variants:
-            df.unpersist()
-    if warehouse is not None:
-        model.write().overwrite().save(warehouse.path(f"models/{label}/as_of_date={as_of.isoformat()}"))
     return LabelModel(
         label=label,
         model=model,
@@ -189,25 +210,33 @@ def train_risk_models(
     with_importance: bool = True,
     concurrent: bool = True,
 ) -> RiskModels:
-    """Fit and evaluate one independent model per label, each with its own split.
-
-    The training frame and each split are checkpointed once (the split
-    decides both the fitted rows and the holdout, so every later action must
-    see the same rows) and narrowed to partitions sized by their row counts.
-    The labels share nothing after the frame, so their jobs are submitted
-    from one driver thread per label and run side by side on the cluster.
-    Fitted models are saved under the warehouse when one is given.
-    Permutation importance (55 scored copies of the holdout) is skipped when
-    ``with_importance`` is false.
+    """One independent model per label, each with its own split: fitted, or loaded if saved before.
+
+    With a warehouse, models are saved under their training date and a version that covers the
+    training rows and every setting, so a later application scores without training, and changed
+    data never returns old models. The training frame, each split and the scores are checkpointed
+    once, because every later action must see the same rows. The labels share nothing after the
+    frame, so their jobs are submitted from one driver thread per label. Permutation importance
+    (55 scored copies of the holdout) is skipped when ``with_importance`` is false.
     """
-    root = warehouse.root if warehouse else spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
+    root = warehouse.root if warehouse else warehouse_root(spark)
     frame = cut_lineage(frame, root)
+    settings = (seed, holdout_share, repeats, params)
 
     def one(label: str) -> LabelModel:
-        return train_label_model(
-            spark, frame, label, as_of, seed, holdout_share, repeats, params, root, warehouse, with_importance
-        )
-
+        if warehouse is None:
+            return train_label_model(spark, frame, label, seed, holdout_share, repeats, params, root, with_importance)
+        path = warehouse.path(f"models/{label}/as_of_date={as_of.isoformat()}/version={version}")
+        explained = f"{path}-explained"
+        found = load_model(spark, label, explained)
+        if found is None and not with_importance:
+            found = load_model(spark, label, path)
+        if found is None:
+            found = train_label_model(spark, frame, label, seed, holdout_share, repeats, params, root, with_importance)
+            save_model(spark, found, explained if with_importance else path)
+        return found
+
+    version = frame_version(frame, settings)
     if concurrent:
         with ThreadPoolExecutor(max_workers=len(LABELS)) as pool:
             fitted = list(pool.map(one, LABELS))
@@ -216,21 +245,20 @@ def train_risk_models(
     return RiskModels(as_of=as_of, models={m.label: m for m in fitted})
 
 
-_TRAINED: dict[tuple, RiskModels] = {}
+def frame_version(frame: DataFrame, settings: tuple) -> str:
+    """A name for the rows of a training frame, in any order, and the settings of a training run."""
+    values = [F.round(c, 3) if c in ROUNDED_FEATURES else F.col(c) for c in frame.columns]
+    rows = frame.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*values).cast("decimal(38,0)"))).first()
+    return hashlib.sha256(repr((tuple(rows), frame.columns, settings)).encode()).hexdigest()[:16]
 
 
 def trained_models(
     spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULTS, with_importance: bool = True
 ) -> RiskModels:
-    """The risk models of a source folder and settings, trained once per Spark application."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), settings)
-    cached = _TRAINED.get(key)
-    if cached is not None and (cached.models_have_importance or not with_importance):
-        return cached
-    frame = run_training_frame(spark, tables_dir, settings)
-    _TRAINED[key] = train_risk_models(
+    """The risk models of a source folder and settings: saved ones if its training rows are unchanged."""
+    return train_risk_models(
         spark,
-        frame,
+        run_training_frame(spark, tables_dir, settings),
         settings.as_of,
         settings.seed,
         settings.holdout_share,
@@ -238,7 +266,6 @@ def trained_models(
         warehouse=Warehouse.for_source(spark, tables_dir),
         with_importance=with_importance,
     )
-    return _TRAINED[key]
 
 
 METRICS_SCHEMA = (
@@ -266,7 +293,7 @@ def run_stratified_holdout_split(
     spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULTS
 ) -> DataFrame:
     """Every training row once per label, with its seeded, stratified holdout flag."""
-    frame = run_training_frame(spark, tables_dir, settings)
+    frame = cut_lineage(run_training_frame(spark, tables_dir, settings), warehouse_root(spark, tables_dir))
     return split_by_label(spark, frame, LABELS, settings.seed, settings.holdout_share)
 
 
@@ -388,8 +415,8 @@ def score_history(
     """Both risk scores per customer on every ``every_days``-th day from ``first`` to ``last``.
 
     Features for all scoring dates come from one multi-date pass; scoring is
-    a map; the change since the previous scoring date comes from a window
-    over one customer's (few) scoring dates. An id on several export rows is
+    a map; the change since exactly ``every_days`` earlier comes from a window
+    over one customer's (few) scoring dates, and is null where that date has no score. An id on several export rows is
     followed once per distinct version of its attributes (exact repeats give
     one history).
     """
@@ -405,14 +432,15 @@ def score_history(
     both = positive_probability(trained.models["late_payment_label"].model, churn, "late_payment_probability")
     version = ["customer_id", "tenure", "monthly_charges", "total_charges", "senior_citizen", *CATEGORICAL_FEATURES]
     both = both.dropDuplicates(["as_of_date", *version])
-    earlier = Window.partitionBy(*version).orderBy("as_of_date")
+    day = F.datediff("as_of_date", F.lit(first))
+    earlier = Window.partitionBy(*version).orderBy(day).rangeBetween(-every_days, -every_days)
     return both.select(
         F.col("as_of_date").alias("score_date"),
         "customer_id",
         "churn_probability",
         "late_payment_probability",
-        (F.col("churn_probability") - F.lag("churn_probability").over(earlier)).alias("churn_change"),
-        (F.col("late_payment_probability") - F.lag("late_payment_probability").over(earlier)).alias(
+        (F.col("churn_probability") - F.max("churn_probability").over(earlier)).alias("churn_change"),
+        (F.col("late_payment_probability") - F.max("late_payment_probability").over(earlier)).alias(
             "late_payment_change"
         ),
     )

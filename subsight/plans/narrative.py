@@ -12,6 +12,7 @@ from subsight.operators.report import render_report
 from subsight.plans.reports import run_kpi_summary, run_kpi_trend
 from subsight.plans.settings import DEFAULTS, JobSettings
 from subsight.schemas import KPI_METRICS
+from subsight.session import cut_lineage, warehouse_root
 from subsight.sources.tables import read_narrative_replies
 from subsight.sources.warehouse import Warehouse
 
@@ -34,10 +35,11 @@ NARRATIVES_TABLE = "narratives"
 def store_narratives(spark: SparkSession, enriched: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Write enriched KPI rows to the ``narratives`` table and return the stored rows.
 
-    Generated text is stored once: a retried task may call the service
-    again, but readers only ever see the committed rows. The table is
+    Generated text is stored before anything else reads it, so the service is
+    called once per row (again only if a task is retried). The table is
     partitioned by ``as_of_date`` and each run replaces just its dates.
     """
+    enriched = cut_lineage(enriched, warehouse.root)
     (
         enriched.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -90,7 +92,8 @@ def kpi_report(
     else:
         replies = read_narrative_replies(spark, tables_dir)
         enriched = narrative.narrative_from_stored_replies(kpis, replies).drop("reply_id")
-    pages = render_report(enriched)
+    # Stored once: the written page is the returned one, and no row calls the service again.
+    pages = cut_lineage(render_report(enriched), warehouse_root(spark, tables_dir))
     if warehouse is not None:
         path = warehouse.partition_path("reports", "as_of_date", settings.as_of)
         pages.select("html").coalesce(1).write.mode("overwrite").text(path)

@@ -40,11 +40,6 @@ def oracle_queries(settings: JobSettings = DEFAULTS) -> dict[str, str]:
         "subscribers": [(f.name, f.dataType.typeName() == "double") for f in schemas.SUBSCRIBERS.fields],
         "usage_events": [(f.name, f.dataType.typeName() == "double") for f in schemas.USAGE_EVENTS.fields],
     }
-    training_sql = _strip(
-        training.TRAINING_FRAME_SQL.format(
-            features_sql=features_sql, customers_sql=customers_sql, labels_sql=labels_sql
-        )
-    )
     return {
         "trailing_features": features_sql,
         "stream_ingest_usage_events": _strip(conform.CONFORM_USAGE_EVENTS_SQL),
@@ -67,12 +62,6 @@ def oracle_queries(settings: JobSettings = DEFAULTS) -> dict[str, str]:
                 unpivot=training.complete_case_unpivot_sql(),
             )
         ),
-        "label_balance": _strip(training.LABEL_BALANCE_SQL.format(training_sql=training_sql)),
-        "feature_auc_screen": _strip(
-            training.FEATURE_AUC_SCREEN_SQL.format(
-                training_sql=training_sql, long_sql=training.feature_auc_long_sql()
-            )
-        ),
         "orphan_events": _strip(quality.ORPHAN_EVENTS_SQL),
         "duplicate_customer_ids": _strip(quality.DUPLICATE_CUSTOMER_IDS_SQL),
         "event_grain_violations": _strip(quality.EVENT_GRAIN_VIOLATIONS_SQL),
@@ -90,7 +79,6 @@ def oracle_queries(settings: JobSettings = DEFAULTS) -> dict[str, str]:
         "late_label_horizon_curve": _strip(
             labels.LATE_LABEL_HORIZON_CURVE_SQL.format(as_of=as_of, max_horizon=settings.max_horizon_days)
         ),
-        "training_frame": training_sql,
         "kpi_summary": summary_sql,
         "kpi_long": _strip(kpis.KPI_LONG_SQL.format(summary_sql=summary_sql)),
         "kpi_trend": _strip(

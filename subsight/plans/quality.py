@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,48 +102,37 @@ def quarantine_bad_rows(
 
     Writes clean_customers, clean_usage_events and quarantine (table_name,
     reason, customer_id, the raw row as JSON). Returns rows per (table,
-    reason); 'clean' is always reported. The tagged inputs are persisted so
-    the classification runs once for the three writes and the counts.
+    reason); 'clean' is always reported. The tagged inputs are stored once in
+    the warehouse; the three tables and the counts are read from there.
     """
-    customers = quality.tag_customers(subscribers).persist(StorageLevel.MEMORY_AND_DISK)
-    events = quality.tag_usage(usage, subscribers).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        clean = F.col("reason") == F.lit("clean")
-        warehouse.replace(
-            conform_to(conform_customers(customers.where(clean)), schemas.RAW_CUSTOMERS), "clean_customers"
-        )
-        warehouse.replace(
-            conform_to(conform_usage_events(events.where(clean)), schemas.RAW_USAGE_EVENTS), "clean_usage_events"
-        )
-        raw_customer_cols = [f.name for f in schemas.SUBSCRIBERS.fields]
-        raw_usage_cols = [f.name for f in schemas.USAGE_EVENTS.fields]
-        quarantined = customers.where(~clean).select(
-            F.lit("subscribers").alias("table_name"),
-            "reason",
-            F.col("customerID").alias("customer_id"),
-            F.to_json(F.struct(*raw_customer_cols)).alias("record"),
-        ).unionByName(
-            events.where(~clean).select(
-                F.lit("usage_events").alias("table_name"),
-                "reason",
-                "customer_id",
-                F.to_json(F.struct(*raw_usage_cols)).alias("record"),
-            )
-        )
-        warehouse.replace(quarantined, "quarantine")
-        counts = (
-            customers.groupBy(F.lit("subscribers").alias("table_name"), "reason")
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .unionByName(
-                events.groupBy(F.lit("usage_events").alias("table_name"), "reason").agg(
-                    F.count(F.lit(1)).alias("rows")
-                )
-            )
-            .collect()
+    warehouse.replace(quality.tag_customers(subscribers), "tagged_subscribers")
+    warehouse.replace(quality.tag_usage(usage, subscribers), "tagged_usage_events")
+    customers = spark.read.parquet(warehouse.path("tagged_subscribers"))
+    events = spark.read.parquet(warehouse.path("tagged_usage_events"))
+    clean = F.col("reason") == F.lit("clean")
+    warehouse.replace(
+        conform_to(conform_customers(customers.where(clean)), schemas.RAW_CUSTOMERS), "clean_customers"
+    )
+    warehouse.replace(
+        conform_to(conform_usage_events(events.where(clean)), schemas.RAW_USAGE_EVENTS), "clean_usage_events"
+    )
+
+    def quarantined(df: DataFrame, table: str, key: str, columns: list[str]) -> DataFrame:
+        # Timestamps keep their microseconds.
+        record = F.to_json(F.struct(*columns), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+        return df.where(~clean).select(
+            F.lit(table).alias("table_name"), "reason", F.col(key).alias("customer_id"), record.alias("record")
         )
-    finally:
-        customers.unpersist()
-        events.unpersist()
+
+    warehouse.replace(
+        quarantined(customers, "subscribers", "customerID", schemas.SUBSCRIBERS.names).unionByName(
+            quarantined(events, "usage_events", "customer_id", schemas.USAGE_EVENTS.names)
+        ),
+        "quarantine",
+    )
+    counts = []
+    for table, df in (("subscribers", customers), ("usage_events", events)):
+        counts += df.groupBy(F.lit(table).alias("table_name"), "reason").agg(F.count(F.lit(1)).alias("rows")).collect()
     found = {(r["table_name"], r["reason"]): int(r["rows"]) for r in counts}
     for table in ("subscribers", "usage_events"):
         found.setdefault((table, "clean"), 0)

@@ -20,7 +20,7 @@ class JobSettings:
     holdout_share: float = 0.2
     history_first: dt.date = dt.date(2026, 5, 27)
     history_last: dt.date = dt.date(2026, 7, 25)
-    backfill_chunk_days: int = 60
+    backfill_chunk_days: int = 20
     scoring_date: dt.date = dt.date(2026, 7, 25)
     late_cutoff: dt.datetime = dt.datetime(2026, 6, 20)
     max_horizon_days: int = 60

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from subsight.operators.features import trailing_features, trailing_features_range
 from subsight.operators.feed import late_touched_dates
@@ -16,6 +16,9 @@ from subsight.sources.tables import read_usage_events
 from subsight.sources.warehouse import FEATURES_TABLE, Warehouse, features_at
 
 
+BACKFILL_LOG = StructType([StructField("run", IntegerType()), StructField("as_of_date", DateType())])
+
+
 class SnapshotKeyError(ValueError):
     """Raised when feature rows would break the (as_of_date, customer_id) key."""
 
@@ -85,32 +88,30 @@ def backfill_feature_snapshots(
     first: dt.date,
     last: dt.date,
     chunk_days: int = 30,
-    run_id: str | None = None,
 ) -> list[dt.date]:
     """Write one partition per date from ``first`` to ``last``; return the dates written.
 
     Dates are computed in chunks with the one-pass range operator and each
     chunk is written with a dynamic partition overwrite, so a re-run replaces
     its dates and leaves all others. Dates of a chunk without any row are
-    cleared explicitly. Finished chunks are logged under ``run_id``; calling
-    again with the same ``run_id`` after a stop resumes at the first chunk
-    not logged, never writing a date twice.
+    cleared explicitly. Finished chunks are logged per range: after a stop,
+    the next call for the same range resumes at the first chunk not logged;
+    after a complete run, it starts anew.
     """
-    run = run_id or uuid.uuid4().hex
-    log_path = warehouse.path(f"_backfill_log/run={run}")
-    done: set[dt.date] = set()
-    try:
-        done = {r["as_of_date"] for r in spark.read.parquet(log_path).select("as_of_date").collect()}
-    except Exception:
-        done = set()
+    log = f"_backfill_log/range={first.isoformat()}_{last.isoformat()}"
+    logged = warehouse.read(spark, log, BACKFILL_LOG).collect()
     all_days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    run = max((r["run"] for r in logged), default=0)
+    done = {r["as_of_date"] for r in logged if r["run"] == run}
+    if done.issuperset(all_days):
+        run, done = run + 1, set()
     written: list[dt.date] = []
     for start in range(0, len(all_days), chunk_days):
         chunk = [d for d in all_days[start : start + chunk_days] if d not in done]
         if not chunk:
             continue
         replace_feature_dates(spark, usage, warehouse, chunk)
-        spark.createDataFrame([(d,) for d in chunk], "as_of_date date").write.mode("append").parquet(log_path)
+        spark.createDataFrame([(run, d) for d in chunk], BACKFILL_LOG).coalesce(1).write.mode("append").parquet(warehouse.path(log))
         written.extend(chunk)
     return written
 

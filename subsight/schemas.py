@@ -120,7 +120,11 @@ CATEGORICAL_FEATURES = ["contract", "payment_method"]
 MODEL_INPUTS = NUMERIC_FEATURES + CATEGORICAL_FEATURES
 LABELS = ["churn_label", "late_payment_label"]
 
-TRAINING_FRAME_COLUMNS = ["customer_id"] + MODEL_INPUTS + LABELS
+# Training columns stored exactly as delivered. They identify a row for seeded draws; the usage means
+# beside them depend in their last digits on the order in which Spark adds.
+EXACT_ROW_KEYS = [
+    "customer_id", "tenure", "monthly_charges", "total_charges", "senior_citizen", *CATEGORICAL_FEATURES, *LABELS,
+]
 
 KPI_METRICS = [
     "n_customers",

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,14 +68,21 @@ def warehouse_root(spark: SparkSession, source_dir: str | None = None) -> str:
     own namespace, so two raw sources never write into each other's tables or
     stream checkpoints.
     """
-    base = spark.conf.get("spark.sql.warehouse.dir", None) or "spark-warehouse"
-    base = base.rstrip("/")
+    base = (spark.conf.get("spark.sql.warehouse.dir", None) or "spark-warehouse").rstrip("/")
+    own_disk = base.removeprefix("file:") in ("spark-warehouse", os.path.abspath("spark-warehouse"))
+    if own_disk and not (spark.sparkContext.master or "local").startswith("local"):
+        raise ValueError("set spark.sql.warehouse.dir to a folder that all executors share")
     if source_dir is None:
         return f"{base}/subsight"
-    digest = hashlib.sha1(os.path.abspath(source_dir).encode("utf-8")).hexdigest()[:12]
+    digest = hashlib.sha1(_absolute(source_dir).encode("utf-8")).hexdigest()[:12]
     return f"{base}/subsight_{digest}"
 
 
+def _absolute(path: str) -> str:
+    """A local path without its working folder; an address with a scheme stays as it is."""
+    return path.rstrip("/") if re.match(r"[A-Za-z][\w+.-]*:", path) else os.path.abspath(path)
+
+
 def checkpoint_root(spark: SparkSession, fallback: str) -> str:
     """The shared checkpoint folder, setting it on the context only if unset."""
     sc = spark.sparkContext

@@ -53,7 +53,13 @@ class Warehouse:
             raise
 
     def replace(self, df: DataFrame, table: str, partition_by: str | None = None) -> None:
-        """Replace a whole table with ``df``, optionally laid out in folders by one column."""
+        """Replace a whole table with ``df``, optionally laid out in folders by one column.
+
+        Rows are then gathered by that column, so a folder gets a few files of good size (large
+        ones are split at run time) instead of one from every task.
+        """
+        if partition_by:
+            df = df.hint("rebalance", F.col(partition_by))
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(partition_by)

@@ -52,11 +52,14 @@ def stream_source(
 
 
 def checkpoint_location(spark: SparkSession, warehouse: Warehouse, name: str) -> str:
-    """Checkpoint folder of a named query: under the session's streaming checkpoint root if set."""
+    """Checkpoint folder of a named query: under the session's streaming checkpoint root if set.
+
+    There each source has its own folder, named like its part of the warehouse.
+    """
     configured = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
     if configured:
-        digest = os.path.basename(warehouse.root.rstrip("/"))
-        return f"{configured.rstrip('/')}/{digest}/{name}"
+        namespace = "/".join(warehouse.root.rstrip("/").split("/")[-2:])
+        return f"{configured.rstrip('/')}/{namespace}/{name}"
     return warehouse.path(f"_streams/{name}/checkpoint")
 
 
@@ -107,7 +110,7 @@ def merged_partials(
     schema: StructType,
     keys: Sequence[str],
     merges: Sequence[Column],
-    compact_after: int | None = None,
+    compact: bool = False,
 ) -> DataFrame:
     """The merged totals of all committed partials, reading at most one compacted version.
 
@@ -115,9 +118,10 @@ def merged_partials(
     maxima) and must keep the column names, so a merged table is itself a
     valid partial. Totals up to batch N are kept under
     ``<path>_compacted/upto_batch=N``; a reader takes the newest one plus the
-    partials of later batches. When more than ``compact_after`` batches are
-    not yet compacted, a new compacted version is written first. Nothing is
-    deleted: superseded folders are left for the operator's retention.
+    partials of later batches. Reading writes nothing unless ``compact`` asks
+    for a new compacted version, which a scheduled job does from time to time.
+    A version counts once it is listed as complete, after its rows are written.
+    Nothing is deleted: superseded folders are left for the operator's retention.
     """
     compacted_root = f"{path}_compacted"
     partials = read_partials(spark, path, schema)
@@ -130,9 +134,9 @@ def merged_partials(
     else:
         combined = tail
     merged = combined.groupBy(*keys).agg(*merges)
-    if compact_after is not None:
+    if compact:
         pending = [r["batch_id"] for r in partials.where(F.col("batch_id") > F.lit(base_batch)).select("batch_id").distinct().collect()]
-        if len(pending) > compact_after:
+        if pending:
             upto = max(pending)
             if latest is not None:
                 bounded = base.unionByName(
@@ -141,13 +145,16 @@ def merged_partials(
             else:
                 bounded = partials.where(F.col("batch_id") <= F.lit(upto)).drop("batch_id")
             bounded.groupBy(*keys).agg(*merges).write.mode("overwrite").parquet(f"{compacted_root}/upto_batch={upto}")
-            return merged_partials(spark, path, schema, keys, merges, None)
+            spark.createDataFrame([(upto,)], "upto_batch int").coalesce(1).write.mode("append").parquet(
+                f"{compacted_root}_versions"
+            )
+            return merged_partials(spark, path, schema, keys, merges)
     return merged
 
 
 def _latest_compacted(spark: SparkSession, compacted_root: str) -> int | None:
     try:
-        versions = spark.read.parquet(compacted_root).select("upto_batch").distinct().collect()
+        versions = spark.read.schema("upto_batch int").parquet(f"{compacted_root}_versions").collect()
     except Exception as exc:
         text = str(exc)
         if "PATH_NOT_FOUND" in text or "Path does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text:

@@ -31,10 +31,6 @@ from subsight.streaming.common import (
     stream_source,
 )
 
-# Partial aggregates not yet folded into a compacted version before a reader folds them.
-COMPACT_AFTER_BATCHES = 100
-
-
 def streaming_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
     base = Warehouse.for_source(spark, tables_dir)
     return Warehouse(f"{base.root}/streaming")
@@ -53,6 +49,7 @@ def ingest_usage_events(
     stream = stream_source(spark, source, schemas.USAGE_EVENTS, max_files_per_trigger)
     writer = (
         conform_usage_events(stream)
+        .repartition("event_date")
         .writeStream.queryName(f"ingest_{table}")
         .format("parquet")
         .partitionBy("event_date")
@@ -80,7 +77,7 @@ def daily_customer_usage(
     source: str,
     warehouse: Warehouse,
     max_files_per_trigger: int | None = None,
-    compact_after: int | None = COMPACT_AFTER_BATCHES,
+    compact: bool = False,
 ) -> DataFrame:
     stream = stream_source(spark, source, schemas.USAGE_EVENTS, max_files_per_trigger).where(
         F.col("customer_id").isNotNull()
@@ -112,7 +109,7 @@ def daily_customer_usage(
             F.sum("sms_total").cast("bigint").alias("sms_total"),
             F.sum("billing_rows").cast("bigint").alias("billing_rows"),
         ],
-        compact_after,
+        compact,
     )
     return merged.select("customer_id", "event_day", "rows", "data_usage_mb_total", "voice_minutes_total", "sms_total", "billing_rows")
 
@@ -133,7 +130,7 @@ def trailing_features_stream(
     warehouse: Warehouse,
     as_of: dt.date,
     max_files_per_trigger: int | None = None,
-    compact_after: int | None = COMPACT_AFTER_BATCHES,
+    compact: bool = False,
 ) -> DataFrame:
     """Features at ``as_of`` from every row that has arrived, late rows included."""
     day = day_of("event_date")
@@ -167,7 +164,7 @@ def trailing_features_stream(
     run_available(foreach_batch_writer(stream, partials, checkpoint_location(spark, warehouse, name), name))
     sums = ("rows", "data_sum", "data_n", "voice_sum", "voice_n", "bills", "dtp_sum", "dtp_n", "late")
     merged = merged_partials(
-        spark, path, _schema(spark, TRAILING_PARTIALS), ["customer_id"], [F.sum(c).alias(c) for c in sums], compact_after
+        spark, path, _schema(spark, TRAILING_PARTIALS), ["customer_id"], [F.sum(c).alias(c) for c in sums], compact
     )
 
     def mean(total: str, count: str):
@@ -197,7 +194,7 @@ def late_payment_alerts(
     source: str,
     warehouse: Warehouse,
     max_files_per_trigger: int | None = None,
-    compact_after: int | None = COMPACT_AFTER_BATCHES,
+    compact: bool = False,
 ) -> DataFrame:
     """One alert per customer and day with a late-paid bill, with its largest delay and first load time.
 
@@ -249,7 +246,7 @@ def late_payment_alerts(
         _schema(spark, ALERT_FACTS),
         ["customer_id", "event_day"],
         [F.max("max_days_to_pay").alias("max_days_to_pay"), F.min("first_loaded_at").alias("first_loaded_at")],
-        compact_after,
+        compact,
     )
     return delivered.join(values, ["customer_id", "event_day"], "inner")
 

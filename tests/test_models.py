@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 from subsight.functions.ranking import bucketed_rank, grouped_auc, keyed_hash
 from subsight.operators.models import BoostingParams, evaluate, fit_model, permutation_importance, positive_probability
 from subsight.operators.splits import SplitError, holdout_quotas, stratified_split
-from subsight.plans.modeling import run_training_frame
+from subsight.operators.training import training_frame
+from subsight.plans.modeling import run_stratified_holdout_split, run_training_frame, train_risk_models
 from subsight.schemas import MODEL_INPUTS
+from subsight.sources.tables import read_subscribers, read_usage_events
+from subsight.sources.warehouse import Warehouse
+
+T = dt.date(2026, 6, 15)
 
 
 def brute_auc(pairs):
@@ -58,12 +63,72 @@ def test_holdout_quotas():
             assert abs(quotas[c] - 0.2 * n) < 1
 
 
-def test_split_is_exact_and_partition_independent(spark, sf001):
-    frame = run_training_frame(spark, sf001)
-    a = stratified_split(spark, frame, "churn_label", 42).toPandas()
-    b = stratified_split(spark, frame.repartition(7), "churn_label", 42).toPandas()
-    key = lambda df: sorted(map(tuple, df[["customer_id", "tenure", "churn_label", "is_holdout"]].astype(str).values))
-    assert key(a) == key(b)
+def restored(spark, tables_dir, folder, files):
+    """The same tables with the usage rows stored in another number of files and another order."""
+    read_subscribers(spark, tables_dir).write.parquet(f"{folder}/subscribers.parquet")
+    usage = read_usage_events(spark, tables_dir)
+    usage.repartition(files, F.xxhash64("event_date", "customer_id")).write.parquet(f"{folder}/usage_events.parquet")
+    return folder
+
+
+def test_split_and_metrics_do_not_depend_on_file_layout(spark, sf001, tmp_path):
+    quick = BoostingParams(max_iter=5, max_depth=3)
+    results = []
+    for tables in (sf001, restored(spark, sf001, str(tmp_path), 7)):
+        split = run_stratified_holdout_split(spark, tables)
+        trained = train_risk_models(spark, run_training_frame(spark, tables), T, 42, repeats=1, params=quick)
+        figures = {k: (m.auc, m.brier_score, m.importances) for k, m in trained.models.items()}
+        results.append((sorted(map(tuple, split.collect())), figures))
+    assert results[0] == results[1]
+
+
+def test_unseen_and_null_categories_encode_as_zeros(spark):
+    frame = planted_frame(spark, n=200)
+    frame = frame.withColumn("contract", F.when(F.col("tenure") % 5 > 0, F.col("contract")))
+    model = fit_model(frame, "y", 42, BoostingParams(max_iter=1, max_depth=1))
+    unseen = frame.limit(2).withColumns({"contract": F.lit("never-seen"), "payment_method": F.lit(None).cast("string")})
+    for row in model.transform(unseen).select("contract__onehot", "payment_method__onehot").collect():
+        assert row[0].numNonzeros() == row[1].numNonzeros() == 0
+
+
+def test_saved_models_are_found_until_the_rows_change(spark, tmp_path):
+    frame = planted_frame(spark, n=300).withColumns({"churn_label": F.col("y"), "late_payment_label": 1 - F.col("y")}).drop("y")
+    quick = BoostingParams(max_iter=2, max_depth=2)
+    warehouse = Warehouse(str(tmp_path))
+
+    def train(rows):
+        before = {str(p) for p in tmp_path.glob("models/*/*/*")}
+        models = train_risk_models(spark, rows, T, 42, repeats=1, params=quick, warehouse=warehouse).models
+        return models["churn_label"], len({str(p) for p in tmp_path.glob("models/*/*/*")} - before)
+
+    first, written = train(frame)
+    again, rewritten = train(frame.repartition(3))
+    changed, more = train(frame.filter("tenure <> 5"))
+    assert (written, rewritten, more) == (2, 0, 2)
+    assert (first.auc, first.brier_score, first.importances) == (again.auc, again.brier_score, again.importances)
+    assert sorted(first.holdout_scores.collect()) == sorted(again.holdout_scores.collect())
+    assert changed.n_train < first.n_train
+
+
+def test_training_frame_of_hand_built_rows(spark):
+    """Made-up rows: one late payer, one without label, one with a missing charge, one not exported."""
+    features = spark.createDataFrame(
+        [(i, 1.0, 2.0, 3, 4.0, 0) for i in ("late", "none", "gap", "gone")],
+        "customer_id string, avg_data_usage_mb_30d double, avg_voice_minutes_30d double, billing_events_90d int, "
+        "avg_days_to_pay_90d double, late_payment_count_90d int",
+    )
+    customers = spark.createDataFrame(
+        [("late", 1, 5.0, 6.0, 0, None, "x", "Yes"), ("none", 2, 5.0, 6.0, 1, "m", "x", "yes"), ("gap", 3, 5.0, None, 0, "m", "x", "No")],
+        "customer_id string, tenure int, monthly_charges double, total_charges double, senior_citizen int, "
+        "contract string, payment_method string, churn string",
+    )
+    late = spark.createDataFrame([("late", 1)], "customer_id string, late_payment_label int")
+    rows = training_frame(features, customers, late).select("customer_id", "tenure", "churn_label", "late_payment_label")
+    assert sorted(map(tuple, rows.collect())) == [("late", 1, 1, 1), ("none", 2, 0, 0)]
+
+
+def test_split_is_exact(spark, sf001):
+    a = stratified_split(spark, run_training_frame(spark, sf001), "churn_label", 42).toPandas()
     n = len(a)
     assert a["is_holdout"].sum() == math.ceil(0.2 * n - 1e-9)
     for _, part in a.groupby("churn_label"):
@@ -127,12 +192,10 @@ def test_model_finds_planted_signal(spark):
 
 
 def test_training_is_repeatable_and_order_free(spark, sf001):
-    from subsight.plans.modeling import train_risk_models
-
     frame = run_training_frame(spark, sf001)
-    T = dt.date(2026, 6, 15)
-    together = train_risk_models(spark, frame, T, 42, repeats=2, concurrent=True)
-    one_by_one = train_risk_models(spark, frame, T, 42, repeats=2, concurrent=False)
+    quick = BoostingParams(max_iter=5, max_depth=3)
+    together = train_risk_models(spark, frame, T, 42, repeats=2, params=quick, concurrent=True)
+    one_by_one = train_risk_models(spark, frame, T, 42, repeats=2, params=quick, concurrent=False)
     for label, model in together.models.items():
         other = one_by_one.models[label]
         assert (model.auc, model.brier_score, model.n_train, model.n_holdout) == (

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from subsight import schemas
 from subsight.operators import quality
 from subsight.plans.quality import QualityGateFailed, gated_feature_refresh, quarantine_bad_rows
-from subsight.plans.snapshots import backfill_feature_snapshots, refresh_feature_snapshot
+from subsight.plans import snapshots
+from subsight.plans.snapshots import backfill_feature_snapshots, refresh_feature_snapshot, replace_feature_dates
 from subsight.sources.tables import read_subscribers, read_usage_events
 from subsight.sources.warehouse import Warehouse, features_at
 
@@ -107,15 +108,29 @@ def test_refresh_is_idempotent_and_touches_one_date(spark, sf001, scratch):
     assert sorted(features_at(warehouse, spark, other).collect()) == other_rows
 
 
-def test_backfill_resumes_and_replaces(spark, sf001, scratch):
+def test_backfill_resumes_and_replaces(spark, sf001, scratch, monkeypatch):
     usage = read_usage_events(spark, sf001)
     warehouse = fresh_warehouse(scratch)
     first, last = dt.date(2026, 7, 1), dt.date(2026, 7, 10)
-    run = "resume-test"
-    written = backfill_feature_snapshots(spark, usage, warehouse, first, dt.date(2026, 7, 4), chunk_days=4, run_id=run)
-    assert written == [first + dt.timedelta(days=i) for i in range(4)]
-    resumed = backfill_feature_snapshots(spark, usage, warehouse, first, last, chunk_days=4, run_id=run)
-    assert resumed == [first + dt.timedelta(days=i) for i in range(4, 10)]
+    days = [first + dt.timedelta(days=i) for i in range(10)]
+
+    class Stopped(Exception):
+        pass
+
+    done = []
+
+    def stop_after_one_chunk(*args):
+        if done:
+            raise Stopped
+        done.append(replace_feature_dates(*args))
+
+    monkeypatch.setattr(snapshots, "replace_feature_dates", stop_after_one_chunk)
+    with pytest.raises(Stopped):
+        backfill_feature_snapshots(spark, usage, warehouse, first, last, chunk_days=4)
+    monkeypatch.undo()
+    assert backfill_feature_snapshots(spark, usage, warehouse, first, last, chunk_days=4) == days[4:]
+    # The range is complete, so the next run writes it anew.
+    assert backfill_feature_snapshots(spark, usage, warehouse, first, last, chunk_days=10) == days
     table = warehouse.read_features(spark)
     keys = table.groupBy("as_of_date", "customer_id").count()
     assert keys.where(F.col("count") > 1).count() == 0
@@ -181,7 +196,7 @@ def test_hot_key_split_join_equals_plain_join(spark):
     )
     per_key = spark.createDataFrame([("hot", "a")] + [(f"k{i}", "b") for i in range(0, 40, 2)], "customer_id string, s string")
     plain = big.join(per_key, "customer_id", "left")
-    split = join_per_key(big, per_key, "customer_id", "left", max_broadcast_rows=0, hot_keys=["hot"])
+    split = join_per_key(big, per_key, "customer_id", ["hot"])
     assert sorted(split.collect(), key=str) == sorted(plain.collect(), key=str)
 
 

@@ -29,9 +29,9 @@ def test_report_page_escapes_text_and_shows_placeholders(spark):
     pages = {r["as_of_date"]: r["html"] for r in render_report(df).collect()}
     first = pages[dt.date(2026, 6, 15)]
     assert "Churn &lt;up&gt; &amp; &quot;late&quot; &#x27;payers&#x27;" in first
-    assert "<li>None</li>" in first
-    assert "<tr><td>avg_voice_minutes_30d</td><td>n/a</td></tr>" in first
-    assert "<tr><td>n_customers</td><td>3</td></tr>" in first
+    assert "<li>" not in first
+    assert "<dt>Avg voice minutes, last 30 days</dt><dd>not available</dd>" in first
+    assert "<dt>Customers</dt><dd>3</dd>" in first
     second = pages[dt.date(2026, 6, 16)]
     assert "<li>a &lt; b</li>" in second and "<li>c &amp; d</li>" in second
 
@@ -67,3 +67,18 @@ def test_range_features_equal_per_date_features(spark, seed):
         ranged.orderBy("as_of_date", "customer_id").toPandas(),
         singles.orderBy("as_of_date", "customer_id").toPandas(),
     )
+
+
+def test_range_features_never_subtract(spark):
+    """Made-up usage: a large value, then an infinite one, must not show outside their own windows."""
+    start = dt.datetime(2026, 1, 1)
+    usage = [(0, 1e17), (1, 0.3), (40, 0.0), (100, float("inf")), (140, 5.0)]
+    df = spark.createDataFrame(
+        [("c", start + dt.timedelta(days=d), v, None, 0, False, None, start) for d, v in usage],
+        "customer_id string, event_date timestamp_ntz, data_usage_mb double, voice_minutes double, sms_count long, "
+        "is_billing_event boolean, days_to_pay double, loaded_at timestamp_ntz",
+    )
+    rows = trailing_features_range(df, dt.date(2026, 1, 1), dt.date(2026, 6, 1)).collect()
+    means = {(r["as_of_date"] - start.date()).days: r["avg_data_usage_mb_30d"] for r in rows}
+    assert means[30] == 0.3 and means[45] == 0.0 and means[100] == float("inf")
+    assert means[131] is None and means[140] == 5.0

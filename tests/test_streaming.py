@@ -15,6 +15,7 @@ from subsight.operators.features import trailing_features
 from subsight.operators.narrative import narrative_validate
 from subsight.sources.warehouse import Warehouse
 from subsight.streaming import jobs
+from subsight.streaming.common import checkpoint_location
 
 from helpers import assert_same_rows
 
@@ -70,8 +71,8 @@ def test_daily_usage_and_features_survive_restarts(spark, data_dir, stage):
     # Compact after every batch, so reads combine a compacted version with newer partials.
     def run():
         return (
-            jobs.daily_customer_usage(spark, source, warehouse, max_files_per_trigger=1, compact_after=0),
-            jobs.trailing_features_stream(spark, source, warehouse, as_of, max_files_per_trigger=1, compact_after=0),
+            jobs.daily_customer_usage(spark, source, warehouse, max_files_per_trigger=1, compact=True),
+            jobs.trailing_features_stream(spark, source, warehouse, as_of, max_files_per_trigger=1, compact=True),
         )
 
     daily, features = run_in_pieces(run, writers)
@@ -121,3 +122,17 @@ def test_load_monitor_and_replies(spark, data_dir, stage):
     )
     expected = narrative_validate(spark.read.parquet(f"{tables}/narrative_replies.parquet"))
     assert_same_rows(validated.toPandas(), expected.toPandas())
+
+
+def test_each_source_has_its_own_checkpoint_and_name(spark, tmp_path, monkeypatch):
+    spark.conf.set("spark.sql.streaming.checkpointLocation", str(tmp_path))
+    try:
+        places = {
+            checkpoint_location(spark, jobs.streaming_warehouse(spark, source), "monitor")
+            for source in ("s3a://bucket/one", "s3a://bucket/two")
+        }
+        monkeypatch.chdir(tmp_path)
+        places.add(checkpoint_location(spark, jobs.streaming_warehouse(spark, "s3a://bucket/one"), "monitor"))
+    finally:
+        spark.conf.unset("spark.sql.streaming.checkpointLocation")
+    assert len(places) == 2

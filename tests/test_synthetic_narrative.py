@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 import sys
+import uuid
 
 import pytest
 from pyspark import cloudpickle
@@ -158,3 +160,34 @@ def test_report_job_writes_the_page(spark, sf001, scratch):
     assert len(rows) == 1 and rows[0]["html"].startswith("<!DOCTYPE html>")
     written = spark.read.text(warehouse.partition_path("reports", "as_of_date", rows[0]["as_of_date"])).collect()
     assert "".join(r["value"] for r in written).startswith("<!DOCTYPE html>")
+
+
+class CountingClient:
+    """A made-up generator that leaves one file per call."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def complete(self, payload):
+        name = uuid.uuid4().hex
+        with open(os.path.join(self.folder, name), "w") as call:
+            call.write(payload)
+        return "end_turn", json.dumps({"summary": name, "watch_items": []})
+
+
+def test_text_service_is_called_once_per_row(spark, sf001, tmp_path):
+    from subsight.plans.narrative import kpi_report, store_narratives
+    from subsight.sources.warehouse import Warehouse
+
+    calls = tmp_path / "calls"
+    calls.mkdir()
+    factory = lambda: CountingClient(str(calls))
+    kpis = spark.sql("select date'2026-06-01' + cast(id as int) as as_of_date, id as n_customers from range(5)")
+    warehouse = Warehouse(str(tmp_path / "warehouse"))
+    stored = store_narratives(spark, narrative.narrative_enrich(kpis, factory), warehouse)
+    assert stored.count() == 5 and sorted(stored.collect()) == sorted(stored.collect())
+    assert len(list(calls.iterdir())) == 5
+    page = kpi_report(spark, sf001, client_factory=factory, warehouse=warehouse).first()
+    written = spark.read.text(warehouse.partition_path("reports", "as_of_date", page["as_of_date"])).first()[0]
+    assert written == page["html"]
+    assert len(list(calls.iterdir())) == 6
