@@ -120,7 +120,7 @@ def _slices(words: int, percent: int, parts: int) -> Callable[[Iterable[pa.Recor
                     hashes.append(own)
                     needs.append(need)
                     nodes.append(np.full(len(own), node, dtype=np.int64))
-            if not hashes:
+            if not sum(map(len, hashes)):  # sets this small have equal partners only
                 continue
             rows = np.empty(sum(map(len, hashes)), dtype=_SLICE_ROW)
             rows["slice"], rows["need"], rows["node"] = map(np.concatenate, (hashes, needs, nodes))
