@@ -121,10 +121,16 @@ def fit_language_model(
     sample = usable.filter(chance < share).orderBy("lang", "text").toArrow()
     if not sample.num_rows:
         sample = usable.orderBy("lang", "text").limit(training_texts).toArrow()
-    counts = np.concatenate(list(trigram_counts(sample["text"].combine_chunks()))).astype(np.float32)
-    seen = (counts > 0).sum(axis=0)
-    weights = np.log((1 + len(counts)) / (1 + seen)).astype(np.float32) + 1
-    vectors = _unit(np.log1p(counts) * weights)
+    # One array for all vectors, changed in place: it is the largest thing the driver holds.
+    vectors = np.empty((sample.num_rows, 1 << FEATURE_BITS), dtype=np.float32)
+    row = 0
+    for counts in trigram_counts(sample["text"].combine_chunks()):
+        vectors[row : row + len(counts)] = counts
+        row += len(counts)
+    weights = np.log((1 + row) / (1 + np.count_nonzero(vectors, axis=0))).astype(np.float32) + 1
+    np.log1p(vectors, out=vectors)
+    vectors *= weights
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
     names = np.array(sample["lang"].to_pylist())
     languages, centres, least = [], [], []
     for name in sorted(set(names)):
