@@ -35,8 +35,9 @@ PERCENT = 80
 _SLICE_COUNTS = sorted({round(3 * 2 ** (k / 2)) for k in range(60)})
 # Slices per tolerated difference: the surplus tells candidates from sets with a common passage.
 _SURPLUS = 1.25
-# Slice hashes compared in one task, and documents and tokens of one block of a group.
+# Slice hashes compared in one task and packed at once, and documents and tokens of one block of a group.
 _TASK_SLICES = 2_000_000
+_PACKED_SLICES = 500_000
 _BLOCK_DOCUMENTS = 1024
 _BLOCK_TOKENS = 2_000_000
 # Documents of a sub-group, and tokens that a matrix holds at once.
@@ -108,30 +109,37 @@ def _describe(words: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.Re
 
 
 def _slices(words: int, percent: int, parts: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Slice hashes of each batch, packed by the part of the hash range they fall into."""
+    """Slice hashes of the documents, packed by the part of the hash range they fall into."""
+
+    def pack(held: list[np.ndarray]) -> pa.RecordBatch:
+        rows = np.concatenate(held)
+        part = ((rows["slice"] >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+        order = np.argsort(part, kind="stable")
+        rows, part = rows[order], part[order]
+        first = np.concatenate(([0], np.flatnonzero(part[1:] != part[:-1]) + 1, [len(part)]))
+        packed = [rows[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(part[first[:-1]].astype(np.int64)), pa.array(packed, pa.binary())], names=["part", "rows"]
+        )
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, needs, nodes, seen = [], [], [], set()
+            held, count, seen = [], 0, set()
             for tokens in shingle_sets(batch["text"], words):
-                if len(tokens) and (node := node_of(tokens)) not in seen:
-                    seen.add(node)
-                    own, need = slice_hashes(tokens, percent)
-                    hashes.append(own)
-                    needs.append(need)
-                    nodes.append(np.full(len(own), node, dtype=np.int64))
-            if not sum(map(len, hashes)):  # sets this small have equal partners only
-                continue
-            rows = np.empty(sum(map(len, hashes)), dtype=_SLICE_ROW)
-            rows["slice"], rows["need"], rows["node"] = map(np.concatenate, (hashes, needs, nodes))
-            part = ((rows["slice"] >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-            order = np.argsort(part, kind="stable")
-            rows, part = rows[order], part[order]
-            first = np.concatenate(([0], np.flatnonzero(part[1:] != part[:-1]) + 1, [len(part)]))
-            packed = [rows[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(part[first[:-1]].astype(np.int64)), pa.array(packed, pa.binary())], names=["part", "rows"]
-            )
+                if not len(tokens) or (node := node_of(tokens)) in seen:
+                    continue
+                seen.add(node)
+                hashes, needs = slice_hashes(tokens, percent)
+                if len(hashes):  # sets without slices are so small that only equal ones are linked
+                    rows = np.empty(len(hashes), dtype=_SLICE_ROW)
+                    rows["slice"], rows["need"], rows["node"] = hashes, needs, node
+                    held.append(rows)
+                    count += len(rows)
+                if count >= _PACKED_SLICES:
+                    yield pack(held)
+                    held, count = [], 0
+            if held:
+                yield pack(held)
 
     return run
 
