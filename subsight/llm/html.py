@@ -16,10 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from subsight.llm.common import cut
 from subsight.llm.urls import split_url
 
 # A container is the article's if it holds this share of the page's text outside boilerplate.
 ARTICLE_SHARE = 0.8
+# Hosts whose paths are broadcast (about 100 bytes each); more are joined by a shuffle.
+BROADCAST_HOSTS = 500_000
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)"""
@@ -154,6 +157,9 @@ def extract_articles(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url"
         .groupBy("_host")
         .agg(F.max_by("_path", F.struct("count", "_path")).alias("article_path"))
     )
+    # One short row per host: while they are few enough to send everywhere, no page is moved.
+    winners = cut(winners)
+    winners = F.broadcast(winners) if winners.count() <= BROADCAST_HOSTS else winners
     return rows.join(winners, "_host", "left").select(
         *keep, "article_path", F.arrow_udf(_extract, "string")("html", "article_path").alias("text")
     )
