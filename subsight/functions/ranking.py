@@ -9,7 +9,7 @@ rows of one bucket are ordered together. Results equal the global ones.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -119,3 +119,58 @@ def grouped_auc(
         F.col("n_pos").cast("bigint").alias("n_pos"),
         F.col("n_neg").cast("bigint").alias("n_neg"),
     )
+
+
+def ordered_rank(df: DataFrame, order: Sequence[Column], materialize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add ``rank``: the gapless place from 1 of every row in a total order of the whole table.
+
+    Rows are sorted into ranges; each range is numbered by itself and starts where the ranges before
+    it end. ``materialize`` (a checkpoint) stores the ranges, so both steps see the same ones.
+    """
+    ranges = materialize(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range: bounded by the number of shuffle partitions.
+    starts = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start")
+    )
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return ranges.join(F.broadcast(starts), "_range").withColumn("rank", F.col("_start") + place).drop("_range", "_start")
+
+
+def top_share_bounds(df: DataFrame, columns: Sequence[str], percent: int) -> dict[str, float]:
+    """Per column, the least absolute value above 0 that at most ``percent`` % of its non-null values reach.
+
+    Exact. Values are counted in narrow bins of their logarithm first; only the bin in which the
+    share is used up is ordered value by value. Columns without such a value are left out.
+    """
+    sizes = df.select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("name"), F.abs(F.col(c).cast("double")).alias("size")) for c in columns]))
+    ).where("size is not null")
+    sizes = sizes.withColumn("bin", F.floor(F.log("size") * 1000))  # null for 0, which comes last
+    within = F.lit(percent) * F.col("total")
+    by_bin = Window.partitionBy("name").orderBy(F.desc_nulls_last("bin")).rowsBetween(Window.unboundedPreceding, 0)
+    bins = (
+        sizes.groupBy("name", "bin")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("size").alias("least"))
+        .withColumn("reached", F.sum("n").over(by_bin))
+        .withColumn("total", F.sum("n").over(Window.partitionBy("name")))
+        .withColumn("above", F.col("reached") - F.col("n"))
+        .where(F.col("bin").isNotNull() & (100 * F.col("above") < within))
+    )
+    last = bins.groupBy("name").agg(
+        F.min("bin").alias("bin"),
+        F.max("above").alias("above"),
+        F.max("total").alias("total"),
+        F.min(F.when(100 * F.col("reached") <= within, F.col("least"))).alias("whole_bins"),
+    )
+    by_size = Window.partitionBy("name").orderBy(F.desc("size")).rowsBetween(Window.unboundedPreceding, 0)
+    # One row per column.
+    bounds = (
+        sizes.join(F.broadcast(last), ["name", "bin"])
+        .groupBy("name", "size", "above", "total", "whole_bins")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("reached", F.col("above") + F.sum("n").over(by_size))
+        .groupBy("name")
+        .agg(F.least(F.min(F.when(100 * F.col("reached") <= within, F.col("size"))), F.min("whole_bins")).alias("bound"))
+    )
+    return {r["name"]: r["bound"] for r in bounds.where("bound is not null").collect()}

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from subsight.functions.columns import day_of, is_late, nan_to_null
+from subsight.functions.columns import LATE_PAYMENT_THRESHOLD_DAYS, day_of, is_late, nan_to_null
 from subsight.operators.features import LONG_WINDOW_DAYS
 from subsight.operators.kpis import date_spine
 
@@ -283,3 +283,67 @@ def late_touched_dates(
             F.col("customers").cast("bigint").alias("customers"),
         )
     )
+
+
+def deduplicate_usage_events(events: DataFrame) -> DataFrame:
+    """One row per usage record of the conformed feed, however often it was sent.
+
+    Rows that agree in every column but ``loaded_at`` are copies of one record (null equals null);
+    the record keeps its first and last load time and the number of its copies. The record itself
+    is the grouping key, so the many records of a pooled account spread over all tasks.
+    """
+    record = [c for c in events.columns if c != "loaded_at"]
+    return events.groupBy(*record).agg(
+        F.min("loaded_at").alias("first_loaded_at"),
+        F.max("loaded_at").alias("last_loaded_at"),
+        F.count(F.lit(1)).alias("copies"),
+    )
+
+
+# ``events_sql`` is the conformed feed.
+DEDUPLICATE_USAGE_EVENTS_SQL = """
+SELECT event_date, data_usage_mb, voice_minutes, sms_count, is_billing_event, days_to_pay, customer_id,
+       MIN(loaded_at) AS first_loaded_at, MAX(loaded_at) AS last_loaded_at, COUNT(*) AS copies
+FROM ({events_sql}) e
+GROUP BY event_date, data_usage_mb, voice_minutes, sms_count, is_billing_event, days_to_pay, customer_id
+"""
+
+
+def open_bills_by_customer(
+    usage: DataFrame, as_of: dt.date, due_days: int = int(LATE_PAYMENT_THRESHOLD_DAYS)
+) -> DataFrame:
+    """Customers with unpaid bills on ``as_of``: how many, how many overdue, and since when.
+
+    A bill can arrive several times: first unpaid, later with its payment delay. Copies share the
+    customer, the day and the usage figures; one copy with a delay closes the bill.
+    """
+    day = day_of("event_date")
+    billed = usage.where(F.col("is_billing_event") & F.col("customer_id").isNotNull() & (day <= F.lit(as_of)))
+    bills = billed.groupBy(
+        "customer_id",
+        day.alias("day"),
+        nan_to_null("data_usage_mb").alias("data"),
+        nan_to_null("voice_minutes").alias("voice"),
+        "sms_count",
+    ).agg(F.count(nan_to_null("days_to_pay")).alias("payments"))
+    overdue = F.col("day") < F.lit(as_of - dt.timedelta(days=due_days))
+    return bills.where("payments = 0").groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("open_bills"),
+        F.count_if(overdue).alias("overdue_bills"),
+        F.min("day").alias("oldest_open_day"),
+    )
+
+
+OPEN_BILLS_BY_CUSTOMER_SQL = """
+SELECT customer_id, COUNT(*) AS open_bills,
+       COUNT(*) FILTER (WHERE event_date < DATE '{as_of}' - INTERVAL 14 DAY) AS overdue_bills,
+       MIN(event_date) AS oldest_open_day
+FROM (
+    SELECT customer_id, event_date
+    FROM ({events_sql}) e
+    WHERE is_billing_event AND customer_id IS NOT NULL AND event_date <= DATE '{as_of}'
+    GROUP BY customer_id, event_date, data_usage_mb, voice_minutes, sms_count
+    HAVING COUNT(days_to_pay) = 0
+) bills
+GROUP BY customer_id
+"""

@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from subsight.functions.columns import day_of, is_late, nan_to_null, percent_of, round_half_away
@@ -283,3 +283,40 @@ SELECT DATE '{as_of}' AS as_of_date, payment_method, contract, CAST(customers AS
        END AS late_bill_pct
 FROM g
 """
+
+
+def churn_survival_curve(customers: DataFrame) -> DataFrame:
+    """Share of customers still subscribed after each month of tenure, per contract as stored.
+
+    The Kaplan-Meier estimate: customers who have not churned count only up to their present tenure.
+    Rows are counted per contract and tenure first, so the windows order months, not customers.
+    """
+    months = (
+        customers.where("tenure is not null")
+        .groupBy("contract", "tenure")
+        .agg(F.count(F.lit(1)).alias("_rows"), F.count_if(F.col("churn") == "Yes").alias("churned"))
+    )
+    by_tenure = Window.partitionBy("contract").orderBy("tenure")
+    and_longer = by_tenure.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    so_far = by_tenure.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return months.withColumn("at_risk", F.sum("_rows").over(and_longer)).select(
+        "contract",
+        "tenure",
+        "at_risk",
+        "churned",
+        F.product(1 - F.col("churned") / F.col("at_risk")).over(so_far).alias("survival"),
+    )
+
+
+# ``customers_sql`` is the conformed export.
+CHURN_SURVIVAL_CURVE_SQL = """
+SELECT contract, tenure, at_risk, churned,
+       PRODUCT(1 - churned / CAST(at_risk AS DOUBLE)) OVER (PARTITION BY contract ORDER BY tenure) AS survival
+FROM (
+    SELECT contract, tenure, COUNT(*) FILTER (WHERE churn = 'Yes') AS churned,
+           CAST(SUM(COUNT(*)) OVER (PARTITION BY contract ORDER BY tenure DESC) AS BIGINT) AS at_risk
+    FROM ({customers_sql}) c
+    WHERE tenure IS NOT NULL
+    GROUP BY contract, tenure
+) months
+"""

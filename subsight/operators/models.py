@@ -21,6 +21,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import Imputer, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -203,3 +204,53 @@ def calibration_bins(scores: DataFrame, bins: int = 10) -> DataFrame:
         F.avg("probability").alias("mean_predicted"),
         F.avg(F.col("label_value").cast("double")).alias("observed_rate"),
     )
+
+
+def threshold_curve(scores: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Rows flagged and caught by each model at every decision threshold from 0 to 100 percent.
+
+    Scores are counted per label and highest threshold they reach; the running sums then go over
+    101 rows a label.
+    """
+    p, percent = F.col("probability"), F.floor(F.col("probability") * 100)
+    # The product may round across a threshold; the comparison with its neighbours decides.
+    highest = percent + (p >= (percent + 1) / 100).cast("int") - (p < percent / 100).cast("int")
+    reached = scores.groupBy("label_name", highest.cast("int").alias("threshold_pct")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_if(F.col("label_value") == 1).alias("_positive")
+    )
+    thresholds = scores.sparkSession.range(101).select(
+        F.explode(F.array(*map(F.lit, labels))).alias("label_name"), F.col("id").cast("int").alias("threshold_pct")
+    )
+    of_label = Window.partitionBy("label_name")
+    and_above = of_label.orderBy(F.desc("threshold_pct")).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        thresholds.join(reached, ["label_name", "threshold_pct"], "left")
+        .withColumn("flagged", F.coalesce(F.sum("_rows").over(and_above), F.lit(0)))
+        .withColumn("caught", F.coalesce(F.sum("_positive").over(and_above), F.lit(0)))
+        .select(
+            "label_name",
+            "threshold_pct",
+            "flagged",
+            "caught",
+            F.try_divide("caught", "flagged").alias("precision"),
+            F.try_divide("caught", F.sum("_positive").over(of_label)).alias("recall"),
+        )
+    )
+
+
+def with_calibration(model: PipelineModel, rows: DataFrame, label_col: str) -> PipelineModel:
+    """The model with one more stage: a non-decreasing map from its probability to a calibrated one.
+
+    The map (isotonic regression) is learned from ``rows``, which must not be those of the fit.
+    """
+    scored = model.transform(rows.select(*MODEL_INPUTS, F.col(label_col).cast("double").alias(label_col)))
+    isotonic = IsotonicRegression(
+        featuresCol="probability", featureIndex=1, labelCol=label_col, predictionCol="calibrated_probability"
+    )
+    return PipelineModel([*model.stages, isotonic.fit(scored)])
+
+
+def calibrated_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """``rows`` with the class-1 probability of a calibrated model before and after its calibration."""
+    calibrated = F.greatest(F.least("calibrated_probability", F.lit(1.0)), F.lit(0.0)).alias("calibrated_probability")
+    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("probability_1"), calibrated)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from subsight.operators import conform, feed, sketches
 from subsight.plans.settings import DEFAULTS, JobSettings
 from subsight.sources.tables import read_subscribers, read_usage_events
+from subsight.sources.warehouse import Warehouse
 
 
 def run_conform_customers(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULTS) -> DataFrame:
@@ -79,3 +80,21 @@ def run_approx_usage_quantiles(
 def run_approx_heavy_hitters(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULTS) -> DataFrame:
     """Customer ids holding at least 1% of the feed's rows."""
     return sketches.heavy_hitters(read_usage_events(spark, tables_dir), 0.01)
+
+
+def run_deduplicate_usage_events(
+    spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULTS
+) -> DataFrame:
+    """Merge repeated and re-sent usage records; store them as the ``merged_usage_events`` table."""
+    events = conform.conform_usage_events(read_usage_events(spark, tables_dir))
+    merged = feed.deduplicate_usage_events(events)
+    warehouse = Warehouse.for_source(spark, tables_dir)
+    warehouse.replace(merged, "merged_usage_events", partition_by="event_date")
+    return warehouse.read(spark, "merged_usage_events", merged.schema).select(*merged.columns)
+
+
+def run_open_bills_by_customer(
+    spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULTS
+) -> DataFrame:
+    """Customers with unpaid bills at the scoring date, and how many are overdue."""
+    return feed.open_bills_by_customer(read_usage_events(spark, tables_dir), settings.scoring_date)

@@ -26,6 +26,7 @@ from subsight.operators.models import (
     permutation_importance,
     positive_probability,
     row_keys,
+    threshold_curve,
     top_features,
 )
 from subsight.operators.splits import split_by_label, stratified_split_with_sizes
@@ -109,6 +110,8 @@ class LabelModel:
     auc: float | None
     brier_score: float | None
     importances: list[tuple[str, float, float]]
+    # Where the warehouse keeps the model; None if it is not saved.
+    table: str | None = None
 
 
 @dataclass
@@ -226,15 +229,15 @@ def train_risk_models(
     def one(label: str) -> LabelModel:
         if warehouse is None:
             return train_label_model(spark, frame, label, seed, holdout_share, repeats, params, root, with_importance)
-        path = warehouse.path(f"models/{label}/as_of_date={as_of.isoformat()}/version={version}")
-        explained = f"{path}-explained"
-        found = load_model(spark, label, explained)
-        if found is None and not with_importance:
-            found = load_model(spark, label, path)
-        if found is None:
-            found = train_label_model(spark, frame, label, seed, holdout_share, repeats, params, root, with_importance)
-            save_model(spark, found, explained if with_importance else path)
-        return found
+        plain = f"models/{label}/as_of_date={as_of.isoformat()}/version={version}"
+        explained = f"{plain}-explained"
+        for table in [explained] if with_importance else [explained, plain]:
+            found = load_model(spark, label, warehouse.path(table))
+            if found is not None:
+                return dataclasses.replace(found, table=table)
+        found = train_label_model(spark, frame, label, seed, holdout_share, repeats, params, root, with_importance)
+        save_model(spark, found, warehouse.path(table))
+        return dataclasses.replace(found, table=table)
 
     version = frame_version(frame, settings)
     if concurrent:
@@ -253,7 +256,11 @@ def frame_version(frame: DataFrame, settings: tuple) -> str:
 
 
 def trained_models(
-    spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULTS, with_importance: bool = True
+    spark: SparkSession,
+    tables_dir: str,
+    settings: JobSettings = DEFAULTS,
+    with_importance: bool = True,
+    params: BoostingParams = BoostingParams(),
 ) -> RiskModels:
     """The risk models of a source folder and settings: saved ones if its training rows are unchanged."""
     return train_risk_models(
@@ -263,6 +270,7 @@ def trained_models(
         settings.seed,
         settings.holdout_share,
         settings.importance_repeats,
+        params,
         warehouse=Warehouse.for_source(spark, tables_dir),
         with_importance=with_importance,
     )
@@ -335,6 +343,29 @@ def run_calibration_bins(spark: SparkSession, tables_dir: str, settings: JobSett
     return calibration_bins(run_holdout_scores(spark, tables_dir, settings))
 
 
+def run_risk_threshold_curve(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULTS) -> DataFrame:
+    """What each model catches on its holdout, and how often it errs, at every decision threshold."""
+    return threshold_curve(run_holdout_scores(spark, tables_dir, settings), LABELS)
+
+
+def scored_customer_rows(
+    usage: DataFrame, customers: DataFrame, trained: RiskModels, scoring_date: dt.date
+) -> DataFrame:
+    """Every complete-case customer row at ``scoring_date`` with its attributes and both probabilities.
+
+    Scoring is a map over the rows (two model transforms, no shuffle beyond building the features).
+    """
+    features = trailing_features(usage, scoring_date)
+    rows = features.select("customer_id", *FEATURE_VALUE_COLUMNS).join(
+        customers.select("customer_id", "tenure", "monthly_charges", "total_charges", "senior_citizen",
+                         *CATEGORICAL_FEATURES, "churn"),
+        "customer_id",
+        "inner",
+    ).where(training.all_present(NUMERIC_FEATURES))
+    churn = positive_probability(trained.models["churn_label"].model, rows, "churn_probability")
+    return positive_probability(trained.models["late_payment_label"].model, churn, "late_payment_probability")
+
+
 def score_customers(
     spark: SparkSession,
     usage: DataFrame,
@@ -345,20 +376,12 @@ def score_customers(
 ) -> DataFrame:
     """Score every complete-case customer row at ``scoring_date`` with both models.
 
-    Scoring is a map over the rows (two model transforms, no shuffle beyond
-    building the features). When a warehouse is given, the scores are written
-    to the ``customer_scores`` partition of the scoring date and read back.
+    When a warehouse is given, the scores are written to the ``customer_scores`` partition of the
+    scoring date and read back.
     """
-    features = trailing_features(usage, scoring_date)
-    rows = features.select("customer_id", *FEATURE_VALUE_COLUMNS).join(
-        customers.select("customer_id", "tenure", "monthly_charges", "total_charges", "senior_citizen",
-                         *CATEGORICAL_FEATURES),
-        "customer_id",
-        "inner",
-    ).where(training.all_present(NUMERIC_FEATURES))
-    churn = positive_probability(trained.models["churn_label"].model, rows, "churn_probability")
-    both = positive_probability(trained.models["late_payment_label"].model, churn, "late_payment_probability")
-    scores = both.select("customer_id", "churn_probability", "late_payment_probability")
+    scores = scored_customer_rows(usage, customers, trained, scoring_date).select(
+        "customer_id", "churn_probability", "late_payment_probability"
+    )
     if warehouse is None:
         return scores
     path = warehouse.partition_path("customer_scores", "score_date", scoring_date)

@@ -8,8 +8,10 @@ operator it checks.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from subsight import schemas
-from subsight.operators import conform, features, feed, kpis, labels, quality, sketches, synthetic, training
+from subsight.operators import changes, conform, features, feed, kpis, labels, quality, sketches, synthetic, training
 from subsight.plans.settings import DEFAULTS, JobSettings
 from subsight.streaming import jobs as streaming_jobs
 
@@ -25,6 +27,7 @@ def oracle_queries(settings: JobSettings = DEFAULTS) -> dict[str, str]:
     features_sql = _strip(features.TRAILING_FEATURES_SQL.format(as_of=as_of))
     range_sql = _strip(features.TRAILING_FEATURES_RANGE_SQL.format(first=first, last=last))
     customers_sql = _strip(conform.CONFORM_CUSTOMERS_SQL)
+    events_sql = _strip(conform.CONFORM_USAGE_EVENTS_SQL)
     labels_sql = _strip(
         labels.FORWARD_LATE_LABELS_SQL.format(as_of=as_of, horizon=settings.horizon_days)
     )
@@ -42,6 +45,22 @@ def oracle_queries(settings: JobSettings = DEFAULTS) -> dict[str, str]:
     }
     return {
         "trailing_features": features_sql,
+        "feature_snapshot_diff": changes.feature_snapshot_diff_sql(
+            features_sql,
+            _strip(features.TRAILING_FEATURES_SQL.format(as_of=(settings.as_of - dt.timedelta(days=7)).isoformat())),
+        ),
+        "feature_leakage_check": changes.feature_leakage_sql(
+            features_sql,
+            features_sql.replace(
+                "FROM usage_events\n    WHERE",
+                f"FROM usage_events\n    WHERE loaded_at < DATE '{as_of}' + INTERVAL 2 DAY AND",
+            ),
+        ),
+        "deduplicate_usage_events": _strip(feed.DEDUPLICATE_USAGE_EVENTS_SQL.format(events_sql=events_sql)),
+        "open_bills_by_customer": _strip(
+            feed.OPEN_BILLS_BY_CUSTOMER_SQL.format(events_sql=events_sql, as_of=settings.scoring_date.isoformat())
+        ),
+        "churn_survival_curve": _strip(kpis.CHURN_SURVIVAL_CURVE_SQL.format(customers_sql=customers_sql)),
         "stream_ingest_usage_events": _strip(conform.CONFORM_USAGE_EVENTS_SQL),
         "stream_daily_customer_usage": _strip(streaming_jobs.DAILY_CUSTOMER_USAGE_SQL),
         "stream_trailing_features": _strip(

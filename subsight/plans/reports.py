@@ -71,6 +71,11 @@ def run_feature_drift_by_date(spark: SparkSession, tables_dir: str, settings: Jo
     return feature_drift_by_date(features)
 
 
+def run_churn_survival_curve(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULTS) -> DataFrame:
+    """Share of customers still subscribed after each month of tenure, per contract."""
+    return kpis.churn_survival_curve(conform_customers(read_subscribers(spark, tables_dir)))
+
+
 def kpis_from_snapshots(spark: SparkSession, warehouse: Warehouse, first: dt.date, last: dt.date) -> DataFrame:
     """KPI rows of stored snapshot dates, read from the warehouse.
 

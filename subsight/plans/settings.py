@@ -34,6 +34,8 @@ class JobSettings:
             dt.date(2026, 6, 25),
         )
     )
+    saved_model_date: dt.date = dt.date(2026, 5, 27)
+    retraining_date: dt.date = dt.date(2026, 6, 25)
     generator_end: dt.date = dt.date(2026, 7, 25)
     generator_days: int = 150
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
+from subsight.functions.columns import day_of
+from subsight.operators.changes import feature_leakage, feature_snapshot_diff
 from subsight.operators.features import trailing_features, trailing_features_range
 from subsight.operators.feed import late_touched_dates
 from subsight.plans.settings import DEFAULTS, JobSettings
@@ -170,6 +172,27 @@ def run_late_data_rerun(spark: SparkSession, tables_dir: str, settings: JobSetti
     return touched
 
 
+def run_feature_snapshot_diff(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULTS) -> DataFrame:
+    """Features at the snapshot date against the stored snapshot of the week before, per customer."""
+    warehouse = Warehouse.for_source(spark, tables_dir)
+    usage = read_usage_events(spark, tables_dir)
+    week_before = settings.as_of - dt.timedelta(days=7)
+    if features_at(warehouse, spark, week_before).isEmpty():
+        refresh_feature_snapshot(spark, usage, warehouse, week_before)
+    return feature_snapshot_diff(
+        trailing_features(usage, settings.as_of), features_at(warehouse, spark, week_before), warehouse.root
+    )
+
+
+def run_feature_leakage_check(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULTS) -> DataFrame:
+    """How far late rows changed the snapshot date's features after the day on which it was scored."""
+    usage = read_usage_events(spark, tables_dir)
+    in_time = day_of("loaded_at") <= F.lit(settings.as_of + dt.timedelta(days=1))
+    return feature_leakage(
+        trailing_features(usage, settings.as_of), trailing_features(usage.where(in_time), settings.as_of)
+    )
+
+
 __all__ = [
     "FEATURES_TABLE",
     "SnapshotKeyError",
@@ -178,6 +201,8 @@ __all__ = [
     "refresh_feature_snapshot",
     "replace_feature_dates",
     "run_backfill_feature_snapshots",
+    "run_feature_leakage_check",
+    "run_feature_snapshot_diff",
     "run_late_data_rerun",
     "run_refresh_feature_snapshot",
     "run_trailing_features",
