@@ -47,7 +47,7 @@ def run_document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         text.isNull().alias("empty"),
     )
     docs = docs.withColumn("link", F.when(~F.col("empty"), F.col("link"))).drop("empty")
-    return shard_documents(docs).select(
+    return shard_documents(docs, keep=("doc_id", "size", "text_crc32")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
 

@@ -42,17 +42,19 @@ def _propagate(linked: DataFrame, shards: int, quota: float, seed: int) -> DataF
     )
 
 
-def shard_documents(docs: DataFrame, shards: int = 8, rounds: int = ROUNDS, seed: int = 0) -> DataFrame:
+def shard_documents(
+    docs: DataFrame, shards: int = 8, rounds: int = ROUNDS, seed: int = 0, keep: tuple[str, ...] = ("doc_id", "size")
+) -> DataFrame:
     """Put every row of ``docs`` into one of ``shards`` shards of nearly equal bytes.
 
     ``docs`` has ``doc_id``, ``size`` (a positive long), ``link`` (rows with equal values belong
-    together; null: no neighbours) and any further columns, which are kept. Adds ``shard`` (from 0)
-    and ``slot`` (gapless from 0 inside the shard). Links larger than a shard's quota are split.
+    together; null: no neighbours). Returns the ``keep`` columns, ``shard`` (from 0) and ``slot``
+    (gapless from 0 inside the shard). Links larger than a shard's quota are split.
     Shard sizes differ by at most about one document from the mean. Equal rows count each; an empty
     table gives an empty result.
     """
-    kept = docs.columns
-    rows = docs.withColumn("_key", F.xxhash64(F.lit(seed), *[c for c in kept if c in ("doc_id", "size", "link")]))
+    kept = [*dict.fromkeys((*keep, "size", "link"))]
+    rows = docs.select(*kept, F.xxhash64(F.lit(seed), "doc_id", "size", "link").alias("_key"))
     groups = rows.filter("link is not null").groupBy("link").agg(F.count("*").alias("_n")).filter("_n > 1")
     rows = cut(rows.join(groups, "link", "left").select(*kept, "_key", F.col("_n").isNotNull().alias("_linked")))
     total = rows.agg(F.sum("size")).first()[0] or 0
@@ -75,4 +77,4 @@ def shard_documents(docs: DataFrame, shards: int = 8, rounds: int = ROUNDS, seed
         shard = shard + (F.col("_before") + F.col("size") / 2 > F.lit(filled)).cast("int")
     placed = placed.withColumn("shard", shard.cast("int")).drop("_before")
     result = cut(settled.unionByName(placed))
-    return running_total(result, F.lit(1), "_key", "slot", within="shard", ties=("size",)).select(*kept, "shard", "slot")
+    return running_total(result, F.lit(1), "_key", "slot", within="shard", ties=("size",)).select(*keep, "shard", "slot")

@@ -100,8 +100,8 @@ def test_shards_are_even_and_keep_links(spark):
     rng = random.Random(4)
     rows = [(i, rng.randint(1, 50), rng.choice([None, rng.randint(0, 400)])) for i in range(3000)]
     rows += [(i, 10, -1) for i in range(3000, 5000)] + [(None, 7, None)] * 3  # one link above a shard's quota
-    df = spark.createDataFrame(rows, "doc_id long, size long, link long")
-    found = shard_documents(df, shards=4).toPandas()
+    df = spark.createDataFrame(rows, "doc_id long, size long, link long").withColumns({c: F.lit("clash") for c in ("shard", "slot", "_key", "_n")})
+    found = shard_documents(df, shards=4, keep=("doc_id", "size", "link")).toPandas()
     assert len(found) == len(rows)
     sizes = found.groupby("shard")["size"].sum()
     assert sizes.max() - sizes.min() <= 150
@@ -157,11 +157,12 @@ def test_packing_places_every_token_once(spark):
 
 
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, odd):
-    docs = spark.read.parquet(f"{odd}/documents.parquet")
+    clashing = ("id", "key", "row", "text_key", "copies", "component", "language", "size", "_key")
+    docs = spark.read.parquet(f"{odd}/documents.parquet").withColumns({c: F.lit("clash") for c in clashing})
     kept = docs
     for name, stage in corpus_pipeline.STAGES[:-1]:
         after = stage(spark, kept, odd)
-        assert after.columns == docs.columns
+        assert after.columns == docs.columns and after.filter(" or ".join(f"`{c}` <> 'clash'" for c in clashing)).isEmpty()
         after = after.cache()
         if name == "near_duplicates":
             groups = link_similar_documents(kept)
