@@ -15,17 +15,17 @@ items:
 Missing or null fields take their defaults (the fallback sentence, no watch
 items); extra keys are ignored; any number of watch items is kept.
 
-Strict whole-text JSON validation is done by Python's parser in an
-Arrow-batched pandas UDF: Spark's JSON functions accept trailing text after a
-complete value, which this check must reject.
+Spark's JSON functions accept trailing text after a complete value, which this
+check must reject. Each text is therefore read twice: as the value of a field
+and as the only item of an array. What may follow a value differs between the
+two, so text that is valid in both holds nothing after its own value.
 """
 
 from __future__ import annotations
 
-import json
 import sys
 from collections.abc import Callable, Iterator
-from typing import Any, Protocol
+from typing import Protocol
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -35,76 +35,63 @@ from pyspark.sql import types as T
 
 from subsight.functions.columns import percent_of
 
-# The Python helpers below run inside Spark's Python workers. Shipping them by
+# The client calls below run inside Spark's Python workers. Shipping them by
 # value means workers need only PySpark, not this package, on their path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FALLBACK_SUMMARY = "AI narrative unavailable this run."
 
-NARRATIVE_TYPE = T.StructType(
-    [
-        T.StructField("summary", T.StringType()),
-        T.StructField("watch_items", T.ArrayType(T.StringType())),
-        T.StructField("used_fallback", T.BooleanType()),
-    ]
-)
-
-
-def _reject_constant(name: str) -> Any:
-    raise ValueError(f"{name} is not valid JSON")
-
-
-def _clean_text(text: str) -> str:
-    try:
-        text.encode("utf-8")
-        return text
-    except UnicodeEncodeError:
-        return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
-
-
-def parse_reply(content: str | None, stop_reason: str | None) -> tuple[str, list[str], bool]:
-    """(summary, watch_items, used_fallback) of one stored reply."""
-    fallback = (FALLBACK_SUMMARY, [], True)
-    if stop_reason == "refusal" or content is None:
-        return fallback
-    try:
-        value = json.loads(content, parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
-        return fallback
-    if not isinstance(value, dict):
-        return fallback
-    summary = value.get("summary")
-    items = value.get("watch_items")
-    if summary is not None and not isinstance(summary, str):
-        return fallback
-    if items is not None and not (isinstance(items, list) and all(isinstance(i, str) for i in items)):
-        return fallback
-    return (
-        _clean_text(summary) if summary is not None else FALLBACK_SUMMARY,
-        [_clean_text(i) for i in items] if items is not None else [],
-        False,
+# Standard JSON only, with texts and numbers of any length.
+JSON_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNumLen": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
+}
+
+
+def with_narrative(rows: DataFrame) -> DataFrame:
+    """Replace ``content`` and ``stop_reason`` of a reply by summary, watch_items and used_fallback."""
+    as_field = F.concat(F.lit('{"v":'), "content", F.lit("}"))
+    as_item = F.concat(F.lit('{"v":['), "content", F.lit("]}"))
+    read = rows.withColumns(
+        {
+            "_field": F.from_json(
+                as_field, "v struct<summary variant, watch_items variant>, _corrupt_record string", JSON_OPTIONS
+            ),
+            "_item": F.from_json(as_item, "v array<struct<summary string>>, _corrupt_record string", JSON_OPTIONS),
+        }
+    )
+    summary, items = F.col("_field.v.summary"), F.col("_field.v.watch_items")
+    texts = F.try_variant_get(items, "$", "array<string>")
+    usable = (
+        ~F.col("stop_reason").eqNullSafe("refusal")
+        & F.col("_field.v").isNotNull()
+        & F.col("_field._corrupt_record").isNull()
+        & F.col("_item._corrupt_record").isNull()
+        & _has_type(summary, "STRING")
+        # An empty array, or one of nulls alone, has the item type VOID.
+        & _has_type(items, "ARRAY<STRING>", "ARRAY<VOID>")
+        & ~F.coalesce(F.exists(texts, F.isnull), F.lit(False))
+    )
+    found = F.when(usable, F.try_variant_get(summary, "$", "string"))
+    return read.select(
+        *[rows[c] for c in rows.columns if c not in ("content", "stop_reason")],
+        F.coalesce(found, F.lit(FALLBACK_SUMMARY)).alias("summary"),
+        F.coalesce(F.when(usable, texts), F.array().cast("array<string>")).alias("watch_items"),
+        (~usable).alias("used_fallback"),
     )
 
 
-@F.pandas_udf(NARRATIVE_TYPE)
-def _parse_replies(content: pd.Series, stop_reason: pd.Series) -> pd.DataFrame:
-    parsed = [
-        parse_reply(None if pd.isna(c) else c, None if pd.isna(s) else s)
-        for c, s in zip(content, stop_reason, strict=True)
-    ]
-    return pd.DataFrame(parsed, columns=["summary", "watch_items", "used_fallback"])
-
-
-def parsed_reply(content: Column, stop_reason: Column) -> Column:
-    """Struct (summary, watch_items, used_fallback) of a reply text and its stop reason."""
-    return _parse_replies(content, stop_reason)
+def _has_type(value: Column, *types: str) -> Column:
+    """Whether a variant is missing, null or of one of the types."""
+    return F.coalesce(F.schema_of_variant(value).isin("VOID", *types), F.lit(True))
 
 
 def narrative_validate(replies: DataFrame) -> DataFrame:
     """One usable narrative per stored reply (a map over the rows, no shuffle)."""
-    return replies.select(
-        "reply_id", "report_date", parsed_reply(F.col("content"), F.col("stop_reason")).alias("n")
-    ).select("reply_id", "report_date", "n.summary", "n.watch_items", "n.used_fallback")
+    return with_narrative(replies.select("reply_id", "report_date", "content", "stop_reason"))
 
 
 def narrative_fallback_rate(validated: DataFrame) -> DataFrame:
@@ -154,32 +141,30 @@ def narrative_enrich(
             }
         )
     with_payload = rows.withColumn("_payload", F.to_json(F.struct(*columns)))
-    out_schema = T.StructType(rows.schema.fields + list(NARRATIVE_TYPE.fields))
+    replied = T.StructType(
+        [*rows.schema.fields, T.StructField("stop_reason", T.StringType()), T.StructField("content", T.StringType())]
+    )
 
-    def enrich(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         try:
             client = client_factory()
         except Exception:
             client = None
+
+        def reply(payload: str) -> tuple[str | None, str | None]:
+            try:
+                return client.complete(payload) if client else (None, None)
+            except Exception:
+                return None, None
+
         for batch in batches:
-            results = []
-            for payload in batch["_payload"]:
-                if client is None:
-                    results.append((FALLBACK_SUMMARY, [], True))
-                    continue
-                try:
-                    stop_reason, text = client.complete(payload)
-                except Exception:
-                    results.append((FALLBACK_SUMMARY, [], True))
-                    continue
-                results.append(parse_reply(text, stop_reason))
+            replies = [reply(payload) for payload in batch["_payload"]]
             out = batch.drop(columns=["_payload"])
-            out["summary"] = [r[0] for r in results]
-            out["watch_items"] = [r[1] for r in results]
-            out["used_fallback"] = [r[2] for r in results]
+            out["stop_reason"] = pd.Series([r[0] for r in replies], index=out.index, dtype=object)
+            out["content"] = pd.Series([r[1] for r in replies], index=out.index, dtype=object)
             yield out
 
-    return with_payload.mapInPandas(enrich, out_schema)
+    return with_narrative(with_payload.mapInPandas(ask, replied))
 
 
 def latest_replies(replies: DataFrame) -> DataFrame:
@@ -203,7 +188,4 @@ def narrative_from_stored_replies(rows: DataFrame, replies: DataFrame, date_col:
     """
     latest = latest_replies(replies)
     joined = rows.join(latest, rows[date_col] == latest["report_date"], "left")
-    parsed = parsed_reply(F.col("content"), F.col("stop_reason"))
-    return joined.select(*[rows[c] for c in rows.columns], "reply_id", parsed.alias("_narrative")).select(
-        *rows.columns, "reply_id", "_narrative.summary", "_narrative.watch_items", "_narrative.used_fallback"
-    )
+    return with_narrative(joined.select(*[rows[c] for c in rows.columns], "reply_id", "stop_reason", "content"))

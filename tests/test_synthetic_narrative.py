@@ -83,15 +83,25 @@ REPLY_CASES = [
     ('{"summary": "x", "watch_items": ["a", 1]}', "end_turn", FALLBACK),
     ('{"summary": "x", "n": NaN}', "end_turn", FALLBACK),
     ('{"summary": "truncated', "max_tokens", FALLBACK),
+    # Text after the object that would fit one of the places where replies are read.
+    ('{"summary": "x"}} y', None, FALLBACK),
+    ('{"summary": "x"}],[1', None, FALLBACK),
+    ('{"summary": "x"}, {"summary": "y"}', None, FALLBACK),
+    ('{"summary": "x"}, "n": 1', None, FALLBACK),
+    ("", None, FALLBACK),
+    ("null", None, FALLBACK),
+    ('"text"', None, FALLBACK),
+    ("{'summary': 'x'}", None, FALLBACK),
+    ('{"summary": "a", "summary": "b"}', None, ("b", [], False)),
+    ('{"summary": "2026-01-01", "n": {"k": 1, "k": 2}}', None, ("2026-01-01", [], False)),
+    ('{"watch_items": []}', None, (narrative.FALLBACK_SUMMARY, [], False)),
+    ('{"watch_items": [null]}', None, FALLBACK),
+    ('{"watch_items": ["a", null]}', None, FALLBACK),
+    ('{"summary": "x", "n": ' + "9" * 2000 + "}", None, ("x", [], False)),
 ]
 
 
-@pytest.mark.parametrize("content,stop,expected", REPLY_CASES)
-def test_parse_reply(content, stop, expected):
-    assert narrative.parse_reply(content, stop) == expected
-
-
-def test_validate_in_spark_matches_parser(spark):
+def test_every_reply_gives_a_usable_narrative(spark):
     rows = [(i, dt.date(2026, 6, 15), dt.datetime(2026, 6, 15, 8), stop, content) for i, (content, stop, _) in enumerate(REPLY_CASES)]
     replies = spark.createDataFrame(rows, "reply_id long, report_date date, requested_at timestamp_ntz, stop_reason string, content string")
     got = {r["reply_id"]: (r["summary"], list(r["watch_items"]), r["used_fallback"]) for r in narrative.narrative_validate(replies).collect()}
