@@ -185,8 +185,8 @@ def trailing_features_stream(
 # Late-payment alerts: delivered once per (customer, day)
 # ---------------------------------------------------------------------------------
 
-ALERT_FACTS = "customer_id string, event_day date, max_days_to_pay double, first_loaded_at timestamp_ntz, batch_id int"
-ALERTS = "customer_id string, event_day date, days_to_pay double, loaded_at timestamp_ntz, batch_id int"
+LATE_BILLS = "customer_id string, event_day date, max_days_to_pay double, first_loaded_at timestamp_ntz, batch_id int"
+ALERTS = "customer_id string, event_day date, batch_id int"
 
 
 def late_payment_alerts(
@@ -198,57 +198,45 @@ def late_payment_alerts(
 ) -> DataFrame:
     """One alert per customer and day with a late-paid bill, with its largest delay and first load time.
 
-    Delivery: a ``dropDuplicates`` on (customer, day) keeps the keys already
-    alerted in the checkpointed state store, so each alert is written once,
-    also across restarts. Values: per-batch maxima and minima, merged on
-    read, so copies arriving later still count.
+    Each micro-batch stores its late bills and delivers the alerts that no
+    earlier batch delivered for the days it touches, so the stream itself keeps
+    no state. A batch that runs again after a failure replaces its own output:
+    each alert is delivered once. Values are merged on read, so copies that
+    arrive later still count.
     """
-
-    def late_bills() -> DataFrame:
-        rows = stream_source(spark, source, schemas.USAGE_EVENTS, max_files_per_trigger)
-        return rows.where(
-            F.col("customer_id").isNotNull() & F.col("is_billing_event") & is_late("days_to_pay")
-        ).select(
-            "customer_id",
-            day_of("event_date").alias("event_day"),
-            nan_to_null("days_to_pay").alias("days_to_pay"),
-            "loaded_at",
-        )
-
-    alerts_path = warehouse.path("late_payment_alerts")
+    keys = ["customer_id", "event_day"]
+    rows = stream_source(spark, source, schemas.USAGE_EVENTS, max_files_per_trigger)
+    late_bills = rows.where(
+        F.col("customer_id").isNotNull() & F.col("is_billing_event") & is_late("days_to_pay")
+    ).select("customer_id", day_of("event_date").alias("event_day"), "days_to_pay", "loaded_at")
+    bills_path, alerts_path = warehouse.path("late_bills"), warehouse.path("late_payment_alerts")
+    store = BatchPartials(
+        bills_path, keys, [F.max("days_to_pay").alias("max_days_to_pay"), F.min("loaded_at").alias("first_loaded_at")]
+    )
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{alerts_path}/batch_id={batch_id}")
-
-    run_available(
-        foreach_batch_writer(
-            late_bills().dropDuplicates(["customer_id", "event_day"]),
-            deliver,
-            checkpoint_location(spark, warehouse, "late_payment_alerts"),
-            "late_payment_alerts",
-        )
-    )
-    facts_path = warehouse.path("late_payment_alert_facts")
-    facts = BatchPartials(
-        facts_path,
-        ["customer_id", "event_day"],
-        [F.max("days_to_pay").alias("max_days_to_pay"), F.min("loaded_at").alias("first_loaded_at")],
-    )
-    run_available(
-        foreach_batch_writer(
-            late_bills(), facts, checkpoint_location(spark, warehouse, "late_payment_alert_facts"), "late_payment_alert_facts"
+        store(batch, batch_id)
+        found = read_partials(spark, bills_path, _schema(spark, LATE_BILLS)).where(F.col("batch_id") == batch_id)
+        found = found.select(*keys)
+        days = [r["event_day"] for r in found.select("event_day").distinct().collect()]
+        # Rows are sorted by day, so this filter skips the parts of other days.
+        delivered = read_partials(spark, alerts_path, _schema(spark, ALERTS)).where(
+            (F.col("batch_id") < batch_id) & (F.col("event_day").isin(days) | F.col("event_day").isNull())
         )
-    )
-    delivered = read_partials(spark, alerts_path, _schema(spark, ALERTS)).select("customer_id", "event_day")
-    values = merged_partials(
+        same = [found[c].eqNullSafe(delivered[c]) for c in keys]
+        fresh = found.join(delivered, same, "left_anti").sortWithinPartitions("event_day")
+        fresh.write.mode("overwrite").parquet(f"{alerts_path}/batch_id={batch_id}")
+
+    name = "late_payment_alerts"
+    run_available(foreach_batch_writer(late_bills, deliver, checkpoint_location(spark, warehouse, name), name))
+    return merged_partials(
         spark,
-        facts_path,
-        _schema(spark, ALERT_FACTS),
-        ["customer_id", "event_day"],
+        bills_path,
+        _schema(spark, LATE_BILLS),
+        keys,
         [F.max("max_days_to_pay").alias("max_days_to_pay"), F.min("first_loaded_at").alias("first_loaded_at")],
         compact,
     )
-    return delivered.join(values, ["customer_id", "event_day"], "inner")
 
 
 # ---------------------------------------------------------------------------------
