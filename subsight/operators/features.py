@@ -133,22 +133,20 @@ _SHORT_SUMS = ["data_sum", "data_n", "voice_sum", "voice_n"]
 _LONG_SUMS = ["rows", "bills", "dtp_sum", "dtp_n", "late"]
 
 
-def trailing_features_range(
+def feature_spans(
     usage: DataFrame,
     first: dt.date,
     last: dt.date,
     threshold: float = LATE_PAYMENT_THRESHOLD_DAYS,
 ) -> DataFrame:
-    """Feature rows of every snapshot date from ``first`` to ``last``, in one pass.
+    """Features of each customer over the spans of snapshot dates in which they stay the same.
 
-    Equal to the union of :func:`trailing_features` over the dates, without
-    scanning the feed once per date. The windows of a customer change only on
+    Each row holds from ``first_date`` to ``last_date``, both within ``first`` to ``last``. The windows of a customer change only on
     a day with usage and 30 and 91 days after it; on each such day, two range
-    windows add up the daily partials they cover (nothing is ever subtracted),
-    and the totals are spread over the snapshot dates up to the next change.
+    windows add up the daily partials they cover (nothing is ever subtracted).
     Shuffles: one for the daily partials, one to group a customer's (at most a
-    few hundred) days. Output rows are produced only for dates where the
-    customer has usage in the long window.
+    few hundred) days. Spans cover only dates where the customer has usage in
+    the long window.
     """
     if last < first:
         raise ValueError("last must not precede first")
@@ -182,14 +180,14 @@ def trailing_features_range(
     span_end = F.coalesce(F.date_sub("next_change", 1), F.lit(last))
     lo = F.greatest(F.col("change_day"), F.lit(first))
     hi = F.least(span_end, F.lit(last))
-    spans = spans.where(lo <= hi).withColumn("as_of_date", F.explode(F.sequence(lo, hi)))
 
     def mean(total: str, count: str):
         return F.when(F.col(count) > 0, F.col(total) / F.col(count))
 
-    return spans.select(
-        "as_of_date",
+    return spans.where(lo <= hi).select(
         "customer_id",
+        lo.alias("first_date"),
+        hi.alias("last_date"),
         mean("data_sum", "data_n").alias("avg_data_usage_mb_30d"),
         mean("voice_sum", "voice_n").alias("avg_voice_minutes_30d"),
         F.col("bills").cast("int").alias("billing_events_90d"),
@@ -198,6 +196,26 @@ def trailing_features_range(
     )
 
 
+def each_date(spans: DataFrame) -> DataFrame:
+    """One row per snapshot date of each span of :func:`feature_spans`, as ``as_of_date``."""
+    dates = F.explode(F.sequence("first_date", "last_date")).alias("as_of_date")
+    return spans.select(dates, "*").drop("first_date", "last_date")
+
+
+def trailing_features_range(
+    usage: DataFrame,
+    first: dt.date,
+    last: dt.date,
+    threshold: float = LATE_PAYMENT_THRESHOLD_DAYS,
+) -> DataFrame:
+    """Feature rows of every snapshot date from ``first`` to ``last``, in one pass.
+
+    Equal to the union of :func:`trailing_features` over the dates, without
+    scanning the feed once per date.
+    """
+    return each_date(feature_spans(usage, first, last, threshold))
+
+
 # Every snapshot date of a range in SQL, for cross-checking the one-pass operator.
 TRAILING_FEATURES_RANGE_SQL = """
 WITH dates AS (

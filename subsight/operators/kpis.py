@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from subsight.functions.columns import day_of, is_late, nan_to_null, percent_of, round_half_away
+from subsight.operators.features import each_date
 from subsight.schemas import KPI_METRICS
 
 KPI_COLUMNS = ["as_of_date", *KPI_METRICS]
@@ -137,7 +138,25 @@ def kpis_by_date(
         days = sorted(set(dates))
         spine = spark.createDataFrame([(d,) for d in days], "as_of_date date")
         wanted = F.col("as_of_date").isin(*days)
-    aggregates = kpi_population(features.where(wanted), customers).groupBy("as_of_date").agg(*_kpi_aggregates())
+    return _kpi_rows(spine, kpi_population(features.where(wanted), customers))
+
+
+def kpi_trend(spark: SparkSession, spans: DataFrame, customers: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """One KPI row per date from ``first`` to ``last``, empty dates included.
+
+    ``spans`` are rows of :func:`feature_spans`. They meet their customers
+    first and are spread over their dates afterwards, so the join handles a
+    few rows per customer instead of one per date.
+    """
+    population = spans.select(
+        "customer_id", "first_date", "last_date", "avg_data_usage_mb_30d", "avg_voice_minutes_30d",
+        "late_payment_count_90d",
+    ).join(customers.select("customer_id", "churn"), "customer_id", "inner")
+    return _kpi_rows(date_spine(spark, first, last), each_date(population))
+
+
+def _kpi_rows(spine: DataFrame, population: DataFrame) -> DataFrame:
+    aggregates = population.groupBy("as_of_date").agg(*_kpi_aggregates())
     # The aggregate holds one row per snapshot date: bounded by the date count.
     return spine.join(F.broadcast(aggregates), "as_of_date", "left").select("as_of_date", *_kpi_values())
 

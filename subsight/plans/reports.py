@@ -12,7 +12,7 @@ from subsight import schemas
 from subsight.operators import kpis
 from subsight.operators.drift import feature_drift_by_date
 from subsight.operators.conform import conform_customers
-from subsight.operators.features import trailing_features, trailing_features_range
+from subsight.operators.features import feature_spans, trailing_features, trailing_features_range
 from subsight.plans.settings import DEFAULTS, JobSettings
 from subsight.sources.tables import read_subscribers, read_usage_events
 from subsight.sources.warehouse import Warehouse
@@ -39,8 +39,8 @@ def run_kpi_long(spark: SparkSession, tables_dir: str, settings: JobSettings = D
 def run_kpi_trend(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULTS) -> DataFrame:
     """One KPI row per date of the history range, from a one-pass multi-date feature build."""
     usage, customers = _inputs(spark, tables_dir)
-    features = trailing_features_range(usage, settings.history_first, settings.history_last)
-    return kpis.kpis_by_date(spark, features, customers, (settings.history_first, settings.history_last))
+    spans = feature_spans(usage, settings.history_first, settings.history_last)
+    return kpis.kpi_trend(spark, spans, customers, settings.history_first, settings.history_last)
 
 
 def run_kpi_by_contract(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULTS) -> DataFrame:
