@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from subsight import schemas
 from subsight.operators.features import trailing_features, trailing_features_range
-from subsight.operators.labels import forward_late_labels, late_label_horizon_curve
-from subsight.operators.training import training_frame
 from subsight.operators.kpis import kpi_summary
+from subsight.operators.labels import forward_late_labels, late_label_horizon_curve
+from subsight.operators.training import feature_auc_screen, training_frame
+from subsight.schemas import LABELS, NUMERIC_FEATURES
 
 T = dt.date(2026, 6, 15)
 NAN = float("nan")
@@ -182,3 +183,10 @@ def test_complete_cases_keep_nan_and_drop_null(spark):
         "late_payment_label int"
     )
     assert complete_cases(spark.createDataFrame(rows, schema)).count() == 2
+
+
+def test_feature_screen_of_an_empty_frame_has_all_rows(spark):
+    columns = ", ".join([*(f"{c} double" for c in NUMERIC_FEATURES), *(f"{c} int" for c in LABELS)])
+    rows = feature_auc_screen(spark.createDataFrame([], columns)).collect()
+    assert len(rows) == len(LABELS) * len(NUMERIC_FEATURES)
+    assert all((r["auc"], r["n_pos"], r["n_neg"]) == (None, 0, 0) for r in rows)
