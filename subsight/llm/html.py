@@ -79,7 +79,8 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
             pieces.append(page[at : m.start()])
         at = m.end()
         tag = (m["tag"] or "").lower()
-        if not tag or tag in _INLINE and "=" not in m["attributes"] and not m["end"]:
+        # Inline elements matter only if marked, or inside a marked one, where end tags must find their own.
+        if not tag or tag in _INLINE and not hidden and "=" not in m["attributes"] and not m["end"]:
             continue
         if tag not in _INLINE:
             close_block()
@@ -93,7 +94,7 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
                         break
         elif tag not in _VOID and not m["attributes"].endswith("/"):
             name, marked = _describe(tag, m["attributes"])
-            if tag in _INLINE and not marked:
+            if tag in _INLINE and not marked and not hidden:
                 continue
             in_article = any(x.split(".")[0] in ("article", "main") for x in path)
             boilerplate = tag in _BOILERPLATE_TAGS or tag == "header" and not in_article or marked and tag not in ("html", "body")

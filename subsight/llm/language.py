@@ -104,29 +104,39 @@ def _cluster(vectors: np.ndarray, count: int, rounds: int = 10) -> np.ndarray:
     return centres
 
 
+def _packed_counts(texts: pa.Array) -> pa.Array:
+    """Of every text, the trigrams that occur and how often, as 32-bit numbers."""
+    rows = (row for counts in trigram_counts(texts) for row in counts)
+    return pa.array([np.stack((np.flatnonzero(row), row[row > 0])).astype(np.uint32).tobytes() for row in rows], pa.binary())
+
+
 def fit_language_model(
     labelled: DataFrame, centroids: int = CENTROIDS, training_texts: int = TRAINING_TEXTS, seed: int = 0
 ) -> LanguageModel:
     """Learn centroids from rows of (text, lang).
 
-    At most about ``training_texts`` rows are used, equally many of each language, chosen by a hash
-    of the text. Rows with a null text or lang are ignored; at least one usable row is needed.
+    At most about ``training_texts`` different texts are used, equally many of each language, chosen
+    by a hash of the text; copies count once. Only their trigram counts reach the driver, so neither
+    copies nor long texts add to what it holds. Rows with a null text or lang are ignored; at least
+    one usable row is needed.
     """
-    usable = labelled.filter("text is not null and lang is not null").select("text", "lang")
-    rows = {x["lang"]: x["count"] for x in usable.groupBy("lang").count().collect()}
+    usable = labelled.filter("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("key"))
+    rows = {x["lang"]: x["texts"] for x in usable.groupBy("lang").agg(F.approx_count_distinct("key").alias("texts")).collect()}
     if not rows:
         raise ValueError("no labelled text to learn languages from")
     chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 11) / F.lit(float(1 << 53))
     share = F.lit(training_texts / len(rows)) / F.element_at(F.create_map(*[F.lit(x) for pair in rows.items() for x in pair]), F.col("lang"))
-    sample = usable.filter(chance < share).orderBy("lang", "text").toArrow()
-    if not sample.num_rows:
-        sample = usable.orderBy("lang", "text").limit(training_texts).toArrow()
+    chosen = usable.filter(chance < share)
+    if chosen.isEmpty():
+        chosen = usable.orderBy("key").limit(training_texts)
+    sample = chosen.dropDuplicates(["lang", "key"]).select("lang", "key", F.arrow_udf(_packed_counts, "binary")("text").alias("counts"))
+    sample = sample.toArrow().sort_by([("lang", "ascending"), ("key", "ascending")])
     # One array for all vectors, changed in place: it is the largest thing the driver holds.
-    vectors = np.empty((sample.num_rows, 1 << FEATURE_BITS), dtype=np.float32)
-    row = 0
-    for counts in trigram_counts(sample["text"].combine_chunks()):
-        vectors[row : row + len(counts)] = counts
-        row += len(counts)
+    row = sample.num_rows
+    vectors = np.zeros((row, 1 << FEATURE_BITS), dtype=np.float32)
+    for i, packed in enumerate(sample["counts"]):
+        feature, count = np.frombuffer(packed.as_buffer(), dtype=np.uint32).reshape(2, -1)
+        vectors[i, feature] = count
     weights = np.log((1 + row) / (1 + np.count_nonzero(vectors, axis=0))).astype(np.float32) + 1
     np.log1p(vectors, out=vectors)
     vectors *= weights

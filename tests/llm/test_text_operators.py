@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from subsight.llm import chat
 from subsight.llm.fingerprints import compare, fingerprint, fingerprint_likeness, sketch
-from subsight.llm.html import extract_articles
+from subsight.llm.html import article_text, extract_articles
 from subsight.llm.language import fit_language_model, language_of
 from subsight.llm.urls import GlobAutomaton, UrlRule, judge_urls
 
@@ -87,6 +87,15 @@ def test_language_model_needs_labelled_rows(spark):
         fit_language_model(spark.createDataFrame([("a", None)], "text string, lang string"))
 
 
+def test_copies_and_long_texts_leave_other_training_texts_in(spark):
+    # Made-up words: one text fills nearly all rows, the others are few.
+    rows = [("zebra zoom " * 5, "zz")] * 3000 + [("alpha apple axe " * 200_000, "aa"), ("azure zone " * 3, "zz"), ("", "aa")]
+    model = fit_language_model(spark.createDataFrame(rows, "text string, lang string"), training_texts=8)
+    assert set(model.languages) == {"aa", "zz"}
+    found = spark.createDataFrame([("azure zone",), ("apple alpha",)], "text string").select(language_of(F.col("text"), model)["lang"])
+    assert [r[0] for r in found.collect()] == ["zz", "aa"]
+
+
 PAGE = """<html><head><title>t</title><style>p{{}}</style></head><body><header>Site</header><nav><a href=/>Home</a></nav>
 <div class="cookie-notice">We use cookies</div><div class="post post-{n}"><h1>Head &amp; line</h1><p>First <b>bo</b>ld
  text {n}, long enough to be an article.<p>Second<br>line<script>x("</p>")</script></div>
@@ -104,6 +113,11 @@ def test_articles_by_consensus_of_the_host(spark):
     assert (found[10], found[11], found[12]) == ("", "bare <text", "")
 
 
+def test_inline_elements_inside_an_advert_do_not_end_it():
+    page = '<p>Before <span class="ad">buy <span>this</span> now <b>or</b> never</span> after</p>'
+    assert article_text(page, None) == "Before after"
+
+
 def test_globs_match_like_their_definition():
     globs = ["a*c", "a**c", "?b", "**", "x" * 70 + "*", "\\*a", ""]
     texts = ["abc", "a/c", "éb", "x" * 75, "*a", "", "/b", "ac"]
