@@ -1,8 +1,8 @@
 """Extract the main text of web pages by consensus over each host.
 
-Every page names the container that holds its article. The pages of a host vote on generalised
+Every page names the container that holds its whole article. The pages of a host vote on generalised
 container paths (tags and classes without numbers), and the text is taken again from the winning
-path. Pages without such a container keep their own choice.
+path. Pages without such a container, or whose article reaches beyond it, keep their own choice.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,7 +40,8 @@ _INLINE = frozenset(
     " strong sub sup time tt u var wbr".split()
 )
 _CONTAINERS = frozenset("article body div main section td".split())
-_BOILERPLATE_TAGS = frozenset("aside button dialog footer form head menu nav select".split())
+_BOILERPLATE_TAGS = frozenset("aside button dialog footer head menu nav select".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Words in a class, id or role that mark a part as boilerplate.
 _BOILERPLATE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments contentinfo"
@@ -48,87 +50,139 @@ _BOILERPLATE_WORDS = frozenset(
 )
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, bool]:
-    """Generalised name of an element, and whether its names mark it as boilerplate."""
-    name, marked = tag, False
+class Block(NamedTuple):
+    """A run of text: the containers and marked names around it, and whether it is a heading or mostly links."""
+
+    path: tuple[str, ...]
+    text: str
+    names: tuple[str, ...]
+    heading: bool
+    links: bool
+
+
+def _describe(tag: str, attributes: str) -> tuple[str, tuple[str, ...]]:
+    """Generalised name of an element, and those of its names that may mark it as boilerplate."""
+    name, marked = tag, ["form"] if tag == "form" else []
     for kind, *values in _NAMES.findall(attributes):
-        value = next(filter(None, values), "").lower()
-        marked |= not _BOILERPLATE_WORDS.isdisjoint(re.split(r"[^a-z]+", value))
+        names = sorted({re.sub(r"\d+", "", x) for x in next(filter(None, values), "").lower().split()})
+        marked += [x for x in names if not _BOILERPLATE_WORDS.isdisjoint(re.split(r"[^a-z]+", x))]
         if kind.lower() == "class":
-            name += "".join(f".{x}" for x in sorted({re.sub(r"\d+", "", x) for x in value.split()}))
-    return name, marked
+            name += "".join(f".{x}" for x in names)
+    return name, () if tag in ("html", "body") else tuple(marked)
 
 
-def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
-    """Blocks of a page outside boilerplate: the path of containers around each, and its text."""
-    blocks: list[tuple[tuple[str, ...], str]] = []
-    open_tags: list[tuple[str, bool, bool]] = []  # tag, boilerplate, container
+def text_blocks(page: str) -> list[Block]:
+    """Blocks of a page outside boilerplate, in page order."""
+    blocks: list[Block] = []
+    open_tags: list[tuple[str, bool, bool, tuple[str, ...]]] = []  # tag, boilerplate, container, names around it
     path: tuple[str, ...] = ()
+    names: tuple[str, ...] = ()
     pieces: list[str] = []
-    hidden = at = 0
+    hidden = at = linked = 0
+    heading = in_link = False
 
     def close_block() -> None:
+        nonlocal linked
         if pieces:
             text = " ".join(html.unescape("".join(pieces)).split())
             if text:
-                blocks.append((path, text))
+                blocks.append(Block(path, text, names, heading, 2 * linked > len(text)))
             pieces.clear()
+            linked = 0
+
+    def close_elements(first: int) -> None:
+        nonlocal hidden, path, names
+        while len(open_tags) > first:
+            _, boilerplate, container, outer = open_tags.pop()
+            if outer != names:
+                close_block()
+            hidden -= boilerplate
+            path = path[:-1] if container else path
+            names = outer
 
     for m in _MARKUP.finditer(page):
         if not hidden and m.start() > at:
             pieces.append(page[at : m.start()])
+            linked += in_link * (m.start() - at)
         at = m.end()
         tag = (m["tag"] or "").lower()
+        in_link = not m["end"] if tag == "a" else in_link
+        inside = hidden or names
         # Inline elements matter only if marked, or inside a marked one, where end tags must find their own.
-        if not tag or tag in _INLINE and not hidden and "=" not in m["attributes"] and not m["end"]:
+        if not tag or tag in _INLINE and not inside and "=" not in m["attributes"] and not m["end"]:
             continue
         if tag not in _INLINE:
             close_block()
+            heading = tag in _HEADINGS and not m["end"]
         if m["end"]:
-            if any(x[0] == tag for x in open_tags):
-                while True:
-                    name, boilerplate, container = open_tags.pop()
-                    hidden -= boilerplate
-                    path = path[:-1] if container else path
-                    if name == tag:
-                        break
+            same = [i for i, x in enumerate(open_tags) if x[0] == tag]
+            if same:
+                close_elements(same[-1])
         elif tag not in _VOID and not m["attributes"].endswith("/"):
             name, marked = _describe(tag, m["attributes"])
-            if tag in _INLINE and not marked and not hidden:
+            if tag in _INLINE and not marked and not inside:
                 continue
             in_article = any(x.split(".")[0] in ("article", "main") for x in path)
-            boilerplate = tag in _BOILERPLATE_TAGS or tag == "header" and not in_article or marked and tag not in ("html", "body")
-            if boilerplate and not hidden:
+            boilerplate = tag in _BOILERPLATE_TAGS or tag == "header" and not in_article
+            if boilerplate and not hidden or marked:
                 close_block()
             container = tag in _CONTAINERS
+            open_tags.append((tag, boilerplate, container, names))
             hidden += boilerplate
             path = (*path, name) if container else path
-            open_tags.append((tag, boilerplate, container))
+            names += marked
     if not hidden:
         pieces.append(page[at:])
     close_block()
-    return blocks
+    return _without_marked(blocks)
+
 
+def _without_marked(blocks: list[Block]) -> list[Block]:
+    """Leave out blocks inside marked elements."""
+    return [b for b in blocks if not b.names]
 
-def article_path(blocks: list[tuple[tuple[str, ...], str]]) -> str | None:
-    """The innermost container path that holds most of the page's text."""
+
+def article_path(blocks: list[Block]) -> str | None:
+    """The outermost container path that holds the page's article and no other content.
+
+    It starts from the innermost container with most of the page's text outside lists of links. The ``article`` or ``main``
+    element around that is the whole article. Without one, parents are taken as long as they add
+    nothing but text of their own, such as a title and a lead; the body only if it adds a heading.
+    """
     held: Counter[tuple[str, ...]] = Counter()
-    for path, text in blocks:
-        for depth in range(len(path) + 1):
-            held[path[:depth]] += len(text)
+    for block in [b for b in blocks if not b.links] or blocks:
+        for depth in range(len(block.path) + 1):
+            held[block.path[:depth]] += len(block.text)
     full = [path for path, size in held.items() if size >= ARTICLE_SHARE * held[()]]
-    return ">".join(max(full, key=len)) if full else None
+    if not full:
+        return None
+    root = max(full, key=len)
+    for depth in range(len(root), 0, -1):
+        if root[depth - 1].split(".")[0] in ("article", "main"):
+            return ">".join(root[:depth])
+    while len(root) > 1:
+        parent = root[:-1]
+        added = [b for b in blocks if b.path[: len(parent)] == parent and b.path[: len(root)] != root]
+        if any(b.path != parent for b in added) or parent[-1].split(".")[0] == "body" and not any(b.heading for b in added):
+            break
+        root = parent
+    return ">".join(root)
 
 
 def article_text(page: str, host_path: str | None) -> str:
-    """Text of the blocks in the host's article container, or in the page's own if it has none."""
+    """Text of the blocks in the host's article container.
+
+    The page's own container is taken if the page lacks the host's, or has more of its article around it.
+    """
     blocks = text_blocks(page)
-    for wanted in (host_path, article_path(blocks)):
-        root = tuple(wanted.split(">")) if wanted else ()
-        found = [text for path, text in blocks if path[: len(root)] == root]
-        if wanted is not None and found:
+    own_path = article_path(blocks)
+    own = tuple(own_path.split(">")) if own_path else ()
+    if host_path is not None:
+        root = tuple(host_path.split(">")) if host_path else ()
+        found = [b.text for b in blocks if b.path[: len(root)] == root]
+        if found and root[: len(own)] != own:
             return " ".join(found)
-    return " ".join(text for _, text in blocks)
+    return " ".join(b.text for b in blocks if b.path[: len(own)] == own)
 
 
 def _vote(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

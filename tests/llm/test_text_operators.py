@@ -118,6 +118,20 @@ def test_inline_elements_inside_an_advert_do_not_end_it():
     assert article_text(page, None) == "Before after"
 
 
+def test_articles_keep_title_lead_and_all_their_containers(spark):
+    body = "<p>" + "Plain words of the story. " * 20 + "</p>"
+    story = " ".join(("Plain words of the story. " * 20).split())
+    nested = f'<body><article><h1>Title</h1><p>Lead</p><div class="body">{body}</div></article><div class="teaser">Next</div></body>'
+    bare = f'<body><div class="page"><div class="post"><h1>Title</h1><p>Lead</p><div class="body">{body}</div></div><div class="teaser">Next</div></div></body>'
+    assert article_text(nested, None) == article_text(bare, None) == f"Title Lead {story}"
+    usual = f'<body><div class="text">{body}</div></body>'
+    spread = f'<body><div class="text">{body}</div><div class="more">{body}</div></body>'
+    links = f'<body><div class="text"><p>Short story</p></div><div class="latest"><a href="/x">{"Other story " * 50}</a></div></body>'
+    rows = [(i, "https://a.example/", page) for i, page in enumerate([usual, usual, usual, spread, links])]
+    found = dict(extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string"), ("page_id",)).select("page_id", "text").collect())
+    assert found == {0: story, 1: story, 2: story, 3: f"{story} {story}", 4: "Short story"}
+
+
 def test_globs_match_like_their_definition():
     globs = ["a*c", "a**c", "?b", "**", "x" * 70 + "*", "\\*a", ""]
     texts = ["abc", "a/c", "éb", "x" * 75, "*a", "", "/b", "ac"]
