@@ -48,6 +48,8 @@ _BOILERPLATE_WORDS = frozenset(
     " cookie cookies consent disqus footer header masthead menu nav navbar navigation newsletter notice popup promo"
     " promotion related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Those of them that also occur in the names of elements around whole articles.
+_LAYOUT_WORDS = frozenset("ad ads banner header masthead menu nav navbar related share sharing sidebar social toolbar widget".split())
 
 
 class Block(NamedTuple):
@@ -77,9 +79,10 @@ def text_blocks(page: str) -> list[Block]:
     open_tags: list[tuple[str, bool, bool, tuple[str, ...]]] = []  # tag, boilerplate, container, names around it
     path: tuple[str, ...] = ()
     names: tuple[str, ...] = ()
+    around_article: set[str] = set()
     pieces: list[str] = []
     hidden = at = linked = 0
-    heading = in_link = False
+    heading = in_link = article_seen = False
 
     def close_block() -> None:
         nonlocal linked
@@ -131,15 +134,34 @@ def text_blocks(page: str) -> list[Block]:
             hidden += boilerplate
             path = (*path, name) if container else path
             names += marked
+            if not hidden and (tag in ("h1", "main") or tag == "article" and not article_seen):
+                around_article.update(names)
+                article_seen |= tag == "article"
     if not hidden:
         pieces.append(page[at:])
     close_block()
-    return _without_marked(blocks)
+    return _without_marked(blocks, around_article)
 
 
-def _without_marked(blocks: list[Block]) -> list[Block]:
-    """Leave out blocks inside marked elements."""
-    return [b for b in blocks if not b.names]
+def _without_marked(blocks: list[Block], around_article: set[str]) -> list[Block]:
+    """Leave out blocks inside marked elements, except where the name belongs to the article's surroundings.
+
+    A name like ``no-sidebar`` or ``elementor-widget`` can stand around the whole article. It hides
+    nothing if its elements hold nearly all text that would be left with them. Names that are not of
+    the layout (comments, cookies, adverts) must also hold the main heading or article element, so
+    that long comments do not replace a short article.
+    """
+    held: Counter[str] = Counter()
+    for block in blocks:
+        for name in set(block.names):
+            held[name] += len(block.text)
+    harmless: set[str] = set()
+    for name in sorted(held, key=lambda x: (x not in around_article, -held[x], x)):
+        shown = sum(len(b.text) for b in blocks if name not in b.names and harmless.issuperset(b.names))
+        layout = not _LAYOUT_WORDS.isdisjoint(re.split(r"[^a-z]+", name))
+        if (layout or name in around_article) and held[name] >= ARTICLE_SHARE * (held[name] + shown):
+            harmless.add(name)
+    return [b for b in blocks if harmless.issuperset(b.names)]
 
 
 def article_path(blocks: list[Block]) -> str | None:

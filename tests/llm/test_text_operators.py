@@ -132,6 +132,22 @@ def test_articles_keep_title_lead_and_all_their_containers(spark):
     assert found == {0: story, 1: story, 2: story, 3: f"{story} {story}", 4: "Short story"}
 
 
+@pytest.mark.parametrize("name", ["content no-sidebar", "elementor-widget", "share-page", "has-related", "with-header", "ad-free"])
+def test_a_word_in_the_name_of_a_wrapper_does_not_hide_the_article(name):
+    paragraph = "<p>" + "Plain words of the story. " * 5 + "</p>"
+    inner = f'<div class="sidebar">Other</div>{paragraph * 3}<div class="widget">Buy</div>'
+    story = " ".join(("Plain words of the story. " * 15).split())
+    assert article_text(f'<body><div class="{name}">{inner}</div><p>(c)</p></body>', None) == story
+    # Of several elements with such a name, each may hold a part of the article.
+    parts = f'<div class="{name}">{paragraph}</div>' * 3
+    assert article_text(f"<body>{parts}</body>", None) == story
+
+
+def test_long_comments_do_not_replace_a_short_article():
+    comments = f'<div class="comments">{"<p>I think so too.</p>" * 100}</div>'
+    assert article_text(f'<body><div class="post"><h1>Title</h1><p>Short.</p></div>{comments}</body>', None) == "Title Short."
+
+
 def test_globs_match_like_their_definition():
     globs = ["a*c", "a**c", "?b", "**", "x" * 70 + "*", "\\*a", ""]
     texts = ["abc", "a/c", "éb", "x" * 75, "*a", "", "/b", "ac"]
