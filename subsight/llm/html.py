@@ -42,6 +42,25 @@ _INLINE = frozenset(
 _CONTAINERS = frozenset("article body div main section td".split())
 _BOILERPLATE_TAGS = frozenset("aside button dialog footer head menu nav select".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# End tags that may be left out: a start tag closes the open elements named first, as far as one named second.
+_PARAGRAPH_ENDS = frozenset({"p"}), frozenset("button caption object table td th".split())
+_IMPLIED_ENDS = dict.fromkeys(
+    "address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3"
+    " h4 h5 h6 header hgroup hr main menu nav ol p pre section summary table ul".split(),
+    _PARAGRAPH_ENDS,
+) | {
+    tag: (frozenset(closed.split()), frozenset(within.split()))
+    for tags, closed, within in (
+        ("li", "li p", "menu ol table ul"),
+        ("dd dt", "dd dt p", "dl table"),
+        ("td th", "td th", "table"),
+        ("tr", "tr td th", "table"),
+        ("tbody tfoot thead", "caption colgroup tbody tfoot thead tr td th", "table"),
+        ("option", "option", "datalist select"),
+        ("optgroup", "optgroup option", "select"),
+    )
+    for tag in tags.split()
+}
 # Words in a class, id or role that mark a part as boilerplate.
 _BOILERPLATE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments contentinfo"
@@ -73,6 +92,19 @@ def _describe(tag: str, attributes: str) -> tuple[str, tuple[str, ...]]:
     return name, () if tag in ("html", "body") else tuple(marked)
 
 
+def _first_ended(tag: str, open_tags: list[tuple[str, bool, bool, tuple[str, ...]]]) -> int:
+    """Index of the outermost open element that a start tag closes; the number of open ones if none."""
+    first = len(open_tags)
+    closed, within = _IMPLIED_ENDS.get(tag, (frozenset(), frozenset()))
+    if closed:
+        for i in range(len(open_tags) - 1, -1, -1):
+            if open_tags[i][0] in closed:
+                first = i
+            elif open_tags[i][0] in within:
+                break
+    return first
+
+
 def text_blocks(page: str) -> list[Block]:
     """Blocks of a page outside boilerplate, in page order."""
     blocks: list[Block] = []
@@ -117,6 +149,8 @@ def text_blocks(page: str) -> list[Block]:
         if tag not in _INLINE:
             close_block()
             heading = tag in _HEADINGS and not m["end"]
+            if not m["end"]:
+                close_elements(_first_ended(tag, open_tags))
         if m["end"]:
             same = [i for i, x in enumerate(open_tags) if x[0] == tag]
             if same:

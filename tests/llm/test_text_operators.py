@@ -143,6 +143,20 @@ def test_a_word_in_the_name_of_a_wrapper_does_not_hide_the_article(name):
     assert article_text(f"<body>{parts}</body>", None) == story
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ('<article><p class="ad">Buy<p>Real text</article>', "Real text"),
+        ('<article><p class="ad">Buy <b>now<h2>Real</h2>text</article>', "Real text"),
+        ('<article><ul><li class="ad">Buy<ul><li>this</ul><li>Real<li>text</ul></article>', "Real text"),
+        ('<table><tr><td class="ad">Buy<table><tr><td>this</table><td>Real<tr><td>text</table>', "Real text"),
+        ('<dl><dt class="ad">Buy<dd>Real text</dl>', "Real text"),
+    ],
+)
+def test_elements_without_end_tags_end_at_the_next_one(page, text):
+    assert article_text(page, None) == text
+
+
 def test_long_comments_do_not_replace_a_short_article():
     comments = f'<div class="comments">{"<p>I think so too.</p>" * 100}</div>'
     assert article_text(f'<body><div class="post"><h1>Title</h1><p>Short.</p></div>{comments}</body>', None) == "Title Short."
