@@ -1,75 +1,112 @@
 """Even shards that keep linked documents together, by balanced label propagation.
 
 Documents with the same link value are neighbours. Every linked document starts in a random shard;
-in each round, each link's documents move to the shard that already holds most of their bytes, as
-far as the shard's quota allows. Documents without neighbours then fill all shards to the same size.
+then each link's documents move to the shard that holds most of their bytes, among those with room
+for all of them, until every link has its place. A link is split only if no shard has room for it,
+and then over as few shards as possible. Documents without neighbours fill all shards to the same size.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subsight.llm.common import cut, running_total
 
-ROUNDS = 3
+# Links above this part of a shard's quota are placed one by one, the largest first, and so are the
+# last ones when as many a shard are left.
+SINGLE_LINKS = 64
 
 
-def _propagate(linked: DataFrame, shards: int, quota: float, seed: int) -> DataFrame:
-    """One round: move documents towards their neighbours' shard within the shards' quotas."""
-    votes = linked.groupBy("link", "shard").agg(F.sum("size").alias("bytes"))
-    wanted = votes.groupBy("link").agg(
-        F.max_by("shard", F.struct("bytes", "shard")).alias("_to"),
-        (F.sum("bytes") - F.max("bytes")).alias("_moving"),
-    )
-    loads = {x["shard"]: x["bytes"] for x in votes.groupBy("shard").agg(F.sum("bytes").alias("bytes")).collect()}
-    room = F.element_at(F.array(*[F.lit(max(quota - loads.get(s, 0), 0.0)) for s in range(shards)]), F.col("_to") + 1)
-    # Links are admitted in random order while their shard has room; of the one that exceeds it,
-    # the share of documents that still fits moves.
-    ordered = running_total(
-        wanted.filter("_moving > 0").withColumn("_key", F.xxhash64(F.lit(seed), "link")),
-        F.col("_moving"),
-        "_key",
-        "_ahead",
-        within="_to",
-        ties=("link",),
-    )
-    admitted = ordered.select("link", "_to", ((room - F.col("_ahead")) / F.col("_moving")).alias("_share"))
-    chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_key"), 11) / F.lit(float(1 << 53))
-    return linked.join(admitted, "link", "left").select(
-        *[c for c in linked.columns if c != "shard"],
-        F.when(chance < F.col("_share"), F.col("_to")).otherwise(F.col("shard")).alias("shard"),
-    )
+def _place_singly(links: pa.Table, room: list[float]) -> pa.Table:
+    """Shards of each link, and the bytes of the link at which the next shard begins; lowers ``room``."""
+    links = links.sort_by([("bytes", "descending"), ("_key", "ascending")])
+    places, ends = [], []
+    for link in links.select(["bytes", "held"]).to_pylist():
+        size, held = link["bytes"], {x["shard"]: x["bytes"] for x in link["held"]}
+        fitting = [s for s, free in enumerate(room) if free >= size]
+        if fitting:
+            chosen = [max(fitting, key=lambda s: (held.get(s, 0), room[s]))]
+        else:
+            chosen = sorted(range(len(room)), key=lambda s: -room[s])
+        place, end, at = [], [], 0.0
+        for shard in chosen:
+            part = min(size - at, room[shard])
+            room[shard] -= part
+            at += part
+            place.append(shard)
+            end.append(at)
+            if at >= size:
+                break
+        places.append(place)
+        ends.append(end[:-1])
+    return pa.table({"link": links["link"], "_places": pa.array(places, pa.list_(pa.int32())), "_ends": pa.array(ends, pa.list_(pa.float64()))})
+
+
+def _propagate(links: DataFrame, room: list[float], seed: int) -> DataFrame:
+    """One round: links that move as a whole to the shard with most of their bytes; lowers ``room``."""
+    rooms = F.array(*[F.lit(float(x)) for x in room])
+
+    def fits(shard):
+        return F.element_at(rooms, shard + 1) >= F.col("bytes")
 
+    near = F.array_max(F.transform(F.filter("held", lambda x: fits(x["shard"])), lambda x: F.struct(x["bytes"], x["shard"])))["shard"]
+    far = F.filter(F.array(*[F.lit(s) for s in range(len(room))]), fits)
+    any_far = F.when(F.size(far) > 0, F.get(far, F.pmod(F.xxhash64(F.lit(seed), "_key"), F.size(far)).cast("int")))
+    wanted = cut(links.withColumn("_to", F.coalesce(near, any_far)).filter("_to is not null"))
+    ordered = running_total(wanted, F.col("bytes"), "_key", "_ahead", within="_to", ties=("link",))
+    moved = cut(ordered.filter(F.col("_ahead") + F.col("bytes") <= F.element_at(rooms, F.col("_to") + 1)).select("link", "_to", "bytes"))
+    for x in moved.groupBy("_to").agg(F.sum("bytes").alias("bytes")).collect():
+        room[x["_to"]] -= x["bytes"]
+    return moved.select("link", "_to")
 
-def shard_documents(
-    docs: DataFrame, shards: int = 8, rounds: int = ROUNDS, seed: int = 0, keep: tuple[str, ...] = ("doc_id", "size")
-) -> DataFrame:
+
+def shard_documents(docs: DataFrame, shards: int = 8, seed: int = 0, keep: tuple[str, ...] = ("doc_id", "size")) -> DataFrame:
     """Put every row of ``docs`` into one of ``shards`` shards of nearly equal bytes.
 
     ``docs`` has ``doc_id``, ``size`` (a positive long), ``link`` (rows with equal values belong
     together; null: no neighbours). Returns the ``keep`` columns, ``shard`` (from 0) and ``slot``
-    (gapless from 0 inside the shard). Links larger than a shard's quota are split.
+    (gapless from 0 inside the shard). Links larger than a shard's quota are split over as few shards
+    as hold them; of the others, only those that fit into no shard any more.
     Shard sizes differ by at most about one document from the mean. Equal rows count each; an empty
     table gives an empty result.
     """
     kept = [*dict.fromkeys((*keep, "size", "link"))]
-    rows = docs.select(*kept, F.xxhash64(F.lit(seed), "doc_id", "size", "link").alias("_key"))
-    groups = rows.filter("link is not null").groupBy("link").agg(F.count("*").alias("_n")).filter("_n > 1")
-    rows = cut(rows.join(groups, "link", "left").select(*kept, "_key", F.col("_n").isNotNull().alias("_linked")))
-    total = rows.agg(F.sum("size")).first()[0] or 0
-    quota = total / shards
-
-    linked = rows.filter("_linked").withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), F.lit("start"), "_key"), F.lit(shards)).cast("int"))
-    for k in range(rounds):
-        linked = cut(_propagate(linked, shards, quota, seed + k))
-
-    # Rows beyond a shard's quota join those without neighbours, which fill the shards in turn.
-    ranked = cut(running_total(linked, F.col("size"), "_key", "_before", within="shard", ties=("size",)))
-    stay = F.col("_before") + F.col("size") <= F.lit(quota)
-    settled = ranked.filter(stay).drop("_before")
-    free = rows.filter("not _linked").unionByName(ranked.filter(~stay).drop("_before", "shard"))
+    rows = cut(docs.select(*kept, F.xxhash64(F.lit(seed), "doc_id", "size", "link").alias("_key")))
+    quota = (rows.agg(F.sum("size")).first()[0] or 0) / shards
+
+    start = F.pmod(F.xxhash64(F.lit(seed), F.lit("start"), "_key"), F.lit(shards)).cast("int")
+    votes = rows.filter("link is not null").groupBy("link", start.alias("shard")).agg(F.sum("size").alias("bytes"), F.count("*").alias("_n"))
+    links = cut(
+        votes.groupBy("link")
+        .agg(F.sum("bytes").alias("bytes"), F.sum("_n").alias("_n"), F.collect_list(F.struct("shard", "bytes")).alias("held"))
+        .filter("_n > 1")
+        .select("link", "bytes", "held", F.xxhash64(F.lit(seed), "link").alias("_key"))
+    )
+    room = [quota] * shards
+    large = F.col("bytes") * SINGLE_LINKS > F.lit(quota)
+    single = [_place_singly(links.filter(large).toArrow(), room)]
+    waiting, moved = links.filter(~large), links.select("link", F.lit(0).alias("_to")).limit(0)
+    # While more are left, the smallest of them fits into the emptiest shard: each round moves some.
+    while waiting.count() > SINGLE_LINKS * shards:
+        step = _propagate(waiting, room, seed)
+        moved = moved.unionByName(step)
+        waiting = cut(waiting.join(step, "link", "left_anti"))
+    single.append(_place_singly(waiting.toArrow(), room))
+
+    placed_singly = F.broadcast(docs.sparkSession.createDataFrame(pa.concat_tables(single)))
+    rows = cut(rows.join(placed_singly, "link", "left"))
+    whole = rows.filter("size(_places) = 1").withColumn("shard", F.col("_places")[0])
+    # Of a split link, each shard takes a run of documents.
+    split = running_total(rows.filter("size(_places) > 1"), F.col("size"), "_key", "_before", within="link", ties=("size",))
+    passed = F.size(F.filter("_ends", lambda end: end < F.col("_before") + F.col("size") / 2))
+    split = split.withColumn("shard", F.get("_places", passed)).drop("_before")
+    others = cut(rows.filter("_places is null").join(moved, "link", "left").withColumnRenamed("_to", "shard"))
+    settled = cut(whole.unionByName(split).unionByName(others.filter("shard is not null")).select(*kept, "_key", "shard"))
+
     loads = {x["shard"]: x["bytes"] for x in settled.groupBy("shard").agg(F.sum("size").alias("bytes")).collect()}
+    free = others.filter("shard is null").select(*kept, "_key")
     placed = running_total(free, F.col("size"), "_key", "_before", ties=("size",))
     shard, filled = F.lit(0), 0.0
     for s in range(shards - 1):

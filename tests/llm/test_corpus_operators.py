@@ -112,6 +112,17 @@ def test_shards_are_even_and_keep_links(spark):
     assert shard_documents(df.limit(0)).count() == 0
 
 
+def test_links_split_only_where_no_shard_has_room(spark):
+    # Every document has copies; one link holds a third of all bytes, so it needs three of eight shards.
+    rows = [(i, 10, -1) for i in range(4000)] + [(4000 + i, 10, i // 4) for i in range(8000)]
+    df = spark.createDataFrame(rows, "doc_id long, size long, link long")
+    found = shard_documents(df, keep=("size", "link")).toPandas()
+    sizes = found.groupby("shard")["size"].sum()
+    assert len(found) == len(rows) and sizes.max() - sizes.min() <= 20
+    spread = found.groupby("link").shard.nunique()
+    assert spread[-1] == 3 and (spread.drop(-1) > 1).sum() <= 7
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(6)
     sources = ["a"] * 100 + ["b"] * 600 + ["c"] * 300 + [None] * 50
