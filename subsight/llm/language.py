@@ -22,9 +22,12 @@ CENTROIDS = 4
 # Labelled texts to learn from, over all languages: bounds what the driver holds.
 TRAINING_TEXTS = 4000
 UNDETERMINED = "und"
-# A text is rejected below this share of the least cosine that the centroid's training texts have:
-# far enough to keep clean texts of a few words.
+# A text is rejected below this share of a low quantile of the cosines that the language's training
+# texts have: far enough to keep clean texts of a few words, whatever single odd texts are labelled.
 REJECTION = 0.25
+REJECTION_QUANTILE = 0.05
+# A letter between two characters: such a text has at least one trigram.
+_HAS_TRIGRAM = r"(?s).[A-Za-z\x{80}-\x{10FFFF}]."
 
 # Bytes and rows turned into vectors at once.
 _BLOCK_BYTES = 1 << 20
@@ -117,10 +120,10 @@ def fit_language_model(
 
     At most about ``training_texts`` different texts are used, equally many of each language, chosen
     by a hash of the text; copies count once. Only their trigram counts reach the driver, so neither
-    copies nor long texts add to what it holds. Rows with a null text or lang are ignored; at least
-    one usable row is needed.
+    copies nor long texts add to what it holds. Rows with a null text or lang, or without a trigram,
+    are ignored; at least one usable row is needed.
     """
-    usable = labelled.filter("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("key"))
+    usable = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(_HAS_TRIGRAM)).select("lang", "text", F.xxhash64("text").alias("key"))
     rows = {x["lang"]: x["texts"] for x in usable.groupBy("lang").agg(F.approx_count_distinct("key").alias("texts")).collect()}
     if not rows:
         raise ValueError("no labelled text to learn languages from")
@@ -148,7 +151,7 @@ def fit_language_model(
         found = _cluster(own, centroids)
         languages += [name] * len(found)
         centres.append(found)
-        least += [float((own @ found.T).max(axis=1).min()) * REJECTION] * len(found)
+        least += [float(np.quantile((own @ found.T).max(axis=1), REJECTION_QUANTILE)) * REJECTION] * len(found)
     return LanguageModel(tuple(languages), np.concatenate(centres).astype(np.float32), np.array(least), weights)
 
 

@@ -82,6 +82,17 @@ def test_languages_of_held_out_texts(spark):
     assert not found.accepted.iloc[-1] and found.score.between(0, 1).all()
 
 
+def test_labelled_texts_without_trigrams_do_not_switch_rejection_off(spark):
+    # Made-up words, and labelled texts that say nothing about their language.
+    rng = random.Random(6)
+    tongues = {"aa": ["ka", "to", "ri", "mu"], "bb": ["sch", "ein", "ung", "er"]}
+    rows = [(made_up_text(rng, s), name) for name, s in tongues.items() for _ in range(60)]
+    rows += [(text, name) for text in ("", "A.", "12 345", "B..") for name in tongues]
+    model = fit_language_model(spark.createDataFrame(rows, "text string, lang string"))
+    df = spark.createDataFrame([("Это другой язык",), ("ζωή και φως",), ("katori muka",), ("einung",)], "text string")
+    assert [r[0] for r in df.select(language_of(F.col("text"), model)["accepted"]).collect()] == [False, False, True, True]
+
+
 def test_language_model_needs_labelled_rows(spark):
     with pytest.raises(ValueError):
         fit_language_model(spark.createDataFrame([("a", None)], "text string, lang string"))
