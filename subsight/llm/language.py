@@ -121,12 +121,13 @@ def fit_language_model(
     At most about ``training_texts`` different texts are used, equally many of each language, chosen
     by a hash of the text; copies count once. Only their trigram counts reach the driver, so neither
     copies nor long texts add to what it holds. Rows with a null text or lang, or without a trigram,
-    are ignored; at least one usable row is needed.
+    are ignored. Without any usable row, the model accepts every text with letters as ``und``.
     """
     usable = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(_HAS_TRIGRAM)).select("lang", "text", F.xxhash64("text").alias("key"))
     rows = {x["lang"]: x["texts"] for x in usable.groupBy("lang").agg(F.approx_count_distinct("key").alias("texts")).collect()}
     if not rows:
-        raise ValueError("no labelled text to learn languages from")
+        features = 1 << FEATURE_BITS
+        return LanguageModel((UNDETERMINED,), np.zeros((1, features), np.float32), np.zeros(1), np.ones(features, np.float32))
     chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 11) / F.lit(float(1 << 53))
     share = F.lit(training_texts / len(rows)) / F.element_at(F.create_map(*[F.lit(x) for pair in rows.items() for x in pair]), F.col("lang"))
     chosen = usable.filter(chance < share)

@@ -93,9 +93,12 @@ def test_labelled_texts_without_trigrams_do_not_switch_rejection_off(spark):
     assert [r[0] for r in df.select(language_of(F.col("text"), model)["accepted"]).collect()] == [False, False, True, True]
 
 
-def test_language_model_needs_labelled_rows(spark):
-    with pytest.raises(ValueError):
-        fit_language_model(spark.createDataFrame([("a", None)], "text string, lang string"))
+def test_languages_without_anything_to_learn_from(spark):
+    df = spark.createDataFrame([("some words", None), ("12", None), (None, "aa")], "text string, lang string")
+    found = df.select(language_of(F.col("text"), fit_language_model(df)).alias("f")).select("f.*").collect()
+    assert list(map(tuple, found)) == [("und", 0.0, True), ("und", 0.0, False), ("und", 0.0, False)]
+    nothing = df.limit(0)
+    assert nothing.select(language_of(F.col("text"), fit_language_model(nothing))).count() == 0
 
 
 def test_copies_and_long_texts_leave_other_training_texts_in(spark):
