@@ -21,6 +21,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -109,20 +110,34 @@ def _describe(words: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.Re
 
 
 def _slices(words: int, percent: int, parts: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Slice hashes of the documents, packed by the part of the hash range they fall into."""
+    """Slice hashes of the documents, packed by the part of the hash range they fall into.
 
-    def pack(held: list[np.ndarray]) -> pa.RecordBatch:
+    Slices that several sets of one pack have are known to be shared: their rows form a part of their
+    own (a negative number), and only one row, with need 0, tells the other packs. So the rows of a
+    part grow with the packs, not with the documents that have a slice in common.
+    """
+
+    def pack(held: list[np.ndarray], number: int) -> pa.RecordBatch:
         rows = np.concatenate(held)
+        rows = rows[np.argsort(rows["slice"])]
+        same = rows["slice"][1:] == rows["slice"][:-1]
+        begins = np.concatenate(([True], ~same))
+        several = np.concatenate((same, [False])) | ~begins
+        known = rows[several]
+        rows["need"][several] = 0
+        rows = rows[begins]
         part = ((rows["slice"] >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-        order = np.argsort(part, kind="stable")
-        rows, part = rows[order], part[order]
         first = np.concatenate(([0], np.flatnonzero(part[1:] != part[:-1]) + 1, [len(part)]))
         packed = [rows[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(part[first[:-1]].astype(np.int64)), pa.array(packed, pa.binary())], names=["part", "rows"]
-        )
+        names = part[first[:-1]].astype(np.int64).tolist()
+        if len(known):
+            packed.append(known.tobytes())
+            names.append(-1 - number)
+        return pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(packed, pa.binary())], names=["part", "rows"])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get()
+        number = (task.partitionId() if task else 0) << 32
         for batch in batches:
             held, count, seen = [], 0, set()
             for tokens in shingle_sets(batch["text"], words):
@@ -136,10 +151,11 @@ def _slices(words: int, percent: int, parts: int) -> Callable[[Iterable[pa.Recor
                     held.append(rows)
                     count += len(rows)
                 if count >= _PACKED_SLICES:
-                    yield pack(held)
-                    held, count = [], 0
+                    yield pack(held, number)
+                    held, count, number = [], 0, number + 1
             if held:
-                yield pack(held)
+                yield pack(held, number)
+                number += 1
 
     return run
 
@@ -148,13 +164,14 @@ _SLICE_ROW = np.dtype([("slice", "<u8"), ("node", "<i8"), ("need", "<u2")])
 
 
 def _shared_slices(part: pa.Table) -> pa.Table:
-    """Slices of one part of the hash range that several different sets have."""
+    """Slices of one part that several different sets have; rows with need 0 are in another part's result."""
     rows = np.concatenate([np.frombuffer(x.as_buffer(), dtype=_SLICE_ROW) for x in part["rows"].combine_chunks()])
-    rows = rows[np.lexsort((rows["node"], rows["slice"]))]
-    same = rows["slice"][1:] == rows["slice"][:-1]
-    rows = rows[np.concatenate(([True], ~(same & (rows["node"][1:] == rows["node"][:-1]))))]
-    same = rows["slice"][1:] == rows["slice"][:-1]
-    rows = rows[np.concatenate((same, [False])) | np.concatenate(([False], same))]
+    if part["part"][0].as_py() >= 0:
+        rows = rows[np.lexsort((rows["need"], rows["node"], rows["slice"]))]
+        same = rows["slice"][1:] == rows["slice"][:-1]
+        rows = rows[np.concatenate(([True], ~(same & (rows["node"][1:] == rows["node"][:-1]))))]
+        same = rows["slice"][1:] == rows["slice"][:-1]
+        rows = rows[(np.concatenate((same, [False])) | np.concatenate(([False], same))) & (rows["need"] > 0)]
     return pa.table({"slice": rows["slice"].view(np.int64), "node": rows["node"].copy(), "need": rows["need"].astype(np.int32)}) if len(rows) else _NO_SLICES
 
 
@@ -169,6 +186,7 @@ def _candidate_groups(docs: DataFrame, words: int, percent: int, shingles: int)
         .mapInArrow(_slices(words, percent, parts), "part long, rows binary")
         .groupBy("part")
         .applyInArrow(_shared_slices, "slice long, node long, need int")
+        .distinct()  # equal sets of several packs
     )
     # ``need`` tells a set's levels apart, or joins two that need the same: never too strict.
     enough = shared.groupBy("node", "need").count().filter("count >= need").select("node").distinct()

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,6 +70,17 @@ def test_similarity_join_equals_brute_force(spark, monkeypatch, words, percent):
     assert sorted(map(tuple, found)) == [(i, len(s), count[i], least[i]) for i, s in enumerate(sets)]
 
 
+def test_slices_that_many_documents_share_do_not_meet_in_one_task():
+    base = [f"w{i}" for i in range(300)]
+    batches = [pa.RecordBatch.from_pydict({"text": [" ".join([*base, f"x{k}", f"y{i}"]) for i in range(200)]}) for k in range(5)]
+    rows = Counter()
+    for packed in jaccard._slices(5, 80, 10_000)(iter(batches)):
+        for part, data in zip(packed["part"].to_pylist(), packed["rows"].to_pylist(), strict=True):
+            assert part >= 0 or part not in rows
+            rows[part] += len(data) // jaccard._SLICE_ROW.itemsize
+    assert max(n for part, n in rows.items() if part >= 0) < 50  # of 1,000 documents with the same slices
+
+
 def test_similarity_join_of_repeated_keys_and_nothing(spark):
     df = spark.createDataFrame([(1, "a b c d"), (1, "a b c d"), (1, "other words stand here"), (None, "a b c d")], "doc_id long, text string")
     found = link_similar_documents(df).select("doc_id", "n_links", "component_id").collect()
