@@ -194,5 +194,11 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, odd):
     assert jobs.pack_documents(kept).select("doc_id").distinct().count() == kept.select("doc_id").distinct().count()
 
 
+def test_language_stage_of_empty_and_unlabelled_documents(spark, odd):
+    docs = spark.createDataFrame([(1, "some words", None)], "doc_id long, text string, lang string")
+    assert corpus_pipeline.keep_known_languages(spark, docs.limit(0), odd).count() == 0
+    assert list(map(tuple, corpus_pipeline.keep_known_languages(spark, docs, odd).collect())) == [(1, "some words", "und")]
+
+
 def test_pipeline_runs_whole(spark, odd):
     assert corpus_pipeline.run(spark, odd).filter(F.col("length") > 0).count() > 500
