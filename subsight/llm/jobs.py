@@ -12,7 +12,9 @@ from subsight.llm.jaccard import link_similar_documents
 from subsight.llm.language import fit_language_model, language_of
 from subsight.llm.mixing import mix_sources
 from subsight.llm.packing import pack_documents
+from subsight.llm.search import rank_documents
 from subsight.llm.sharding import shard_documents
+from subsight.llm.toxicity import TOXIC_SCORE, fit_toxicity_model, score_toxicity
 from subsight.llm.urls import judge_urls
 
 
@@ -72,3 +74,18 @@ def run_similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Padded training batches of all documents."""
     return pack_documents(read_table(spark, tables_dir, "documents"))
+
+
+def run_document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic every document is, by a model that never saw the labels of a third of them."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
+    model = fit_toxicity_model(docs.filter(~held_out).join(labels, "doc_id"))
+    scored = score_toxicity(docs.withColumn("held_out", held_out), model, keep=("doc_id", "held_out"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+
+
+def run_benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
