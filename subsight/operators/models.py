@@ -33,8 +33,8 @@ from subsight.schemas import CATEGORICAL_FEATURES, EXACT_ROW_KEYS, MODEL_INPUTS,
 class BoostingParams:
     """Tree-boosting settings.
 
-    ``partitions`` is fixed, not derived from the data: MLlib samples its split points partition by
-    partition, so the same input gives the same trees only for the same number. Raise it on a cluster.
+    Training rows are dealt to one task per ``rows_per_task``. The number of tasks depends on the number
+    of rows alone, as MLlib samples its split points task by task: the same input gives the same trees.
     """
 
     max_iter: int = 100
@@ -42,7 +42,7 @@ class BoostingParams:
     step_size: float = 0.1
     min_instances_per_node: int = 20
     max_bins: int = 255
-    partitions: int = 4
+    rows_per_task: int = 20_000
 
 
 # Means of usage are rounded for the models, so that the order in which Spark adds never shows.
@@ -89,11 +89,11 @@ def build_pipeline(label_col: str, seed: int, params: BoostingParams = BoostingP
 def fit_model(train: DataFrame, label_col: str, seed: int, params: BoostingParams = BoostingParams()) -> PipelineModel:
     """Fit the pipeline on the training part (the encoder sees only these rows).
 
-    Rows are put into a fixed number of partitions and a fixed order first, so the fitted trees
+    Rows are put into partitions and an order that depend on the rows alone, so the fitted trees
     don't depend on how the input was stored.
     """
     keys = row_keys(train)
-    ordered = train.repartition(params.partitions, *keys).sortWithinPartitions(*keys)
+    ordered = train.repartition(1 + train.count() // params.rows_per_task, *keys).sortWithinPartitions(*keys)
     prepared = ordered.select(*MODEL_INPUTS, F.col(label_col).cast("double").alias(label_col))
     return build_pipeline(label_col, seed, params).fit(prepared)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 import hashlib
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -121,35 +122,42 @@ class RiskModels:
 
 
 STORED_METRICS = (
-    "n_train long, n_holdout long, auc double, brier_score double, "
+    "folder string, saved_at timestamp, n_train long, n_holdout long, auc double, brier_score double, "
     "importances array<struct<feature_name: string, importance: double, importance_std: double>>"
 )
 
 
 def save_model(spark: SparkSession, fitted: LabelModel, path: str) -> None:
-    """Store a model with its holdout scores; the metrics come last and mark it as complete."""
-    fitted.model.write().overwrite().save(f"{path}/pipeline")
-    fitted.holdout_scores.write.mode("overwrite").parquet(f"{path}/holdout_scores")
-    row = (fitted.n_train, fitted.n_holdout, fitted.auc, fitted.brier_score, fitted.importances)
-    spark.createDataFrame([row], STORED_METRICS).write.mode("overwrite").parquet(f"{path}/metrics")
+    """Publish a model with its holdout scores under ``path``.
+
+    Every save has a folder of its own, which nothing changes afterwards. The record of its metrics comes
+    last and publishes it, so runs that save the same model at once don't disturb each other or a reader.
+    """
+    folder = str(uuid.uuid4())
+    fitted.model.save(f"{path}/saves/{folder}/pipeline")
+    fitted.holdout_scores.write.parquet(f"{path}/saves/{folder}/holdout_scores")
+    now = dt.datetime.now(dt.timezone.utc)
+    row = (folder, now, fitted.n_train, fitted.n_holdout, fitted.auc, fitted.brier_score, fitted.importances)
+    spark.createDataFrame([row], STORED_METRICS).coalesce(1).write.mode("append").parquet(f"{path}/published")
 
 
 def load_model(spark: SparkSession, label: str, path: str) -> LabelModel | None:
-    """The model stored under ``path``, or None when there is none."""
+    """The model published first under ``path``, or None when there is none."""
     try:
-        metrics = spark.read.schema(STORED_METRICS).parquet(f"{path}/metrics").first()
+        metrics = spark.read.schema(STORED_METRICS).parquet(f"{path}/published").orderBy("saved_at", "folder").first()
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         metrics = None
     if metrics is None:
         return None
+    saved = f"{path}/saves/{metrics['folder']}"
     return LabelModel(
         label=label,
-        model=PipelineModel.load(f"{path}/pipeline"),
+        model=PipelineModel.load(f"{saved}/pipeline"),
         n_train=metrics["n_train"],
         n_holdout=metrics["n_holdout"],
-        holdout_scores=spark.read.parquet(f"{path}/holdout_scores"),
+        holdout_scores=spark.read.parquet(f"{saved}/holdout_scores"),
         auc=metrics["auc"],
         brier_score=metrics["brier_score"],
         importances=[tuple(x) for x in metrics["importances"]],

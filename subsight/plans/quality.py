@@ -218,7 +218,8 @@ def run_gated_feature_refresh(
     """Load, gate and (only when every check passes) refresh the snapshot date.
 
     Returns the four check rows; when a check blocks, no feature is written
-    and the failing statuses are what the caller sees.
+    and the failing statuses are what the caller sees. A scheduler calls
+    :func:`scheduled_feature_refresh`, which also ends a blocked run as failed.
     """
     return gated_feature_refresh(
         spark,
@@ -230,6 +231,23 @@ def run_gated_feature_refresh(
     )
 
 
+def scheduled_feature_refresh(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULTS) -> DataFrame:
+    """The gated refresh as a scheduler runs it: the check rows are stored first, then a blocked run fails.
+
+    The rows of every run are added to ``gate_results`` with the snapshot date and the time of the run.
+    :class:`QualityGateFailed` then ends a blocked run, so that a scheduler sees it as failed.
+    """
+    warehouse = Warehouse.for_source(spark, tables_dir)
+    results = run_gated_feature_refresh(spark, tables_dir, settings)
+    now = dt.datetime.now(dt.timezone.utc)
+    stored = results.select(F.lit(settings.as_of).alias("as_of_date"), F.lit(now).alias("checked_at"), "*")
+    stored.coalesce(1).write.mode("append").parquet(warehouse.path("gate_results"))
+    failed = [r["check_name"] for r in results.collect() if r["status"] != "OK"]
+    if failed:
+        raise QualityGateFailed(results, failed)
+    return results
+
+
 def run_quarantine_bad_rows(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULTS) -> DataFrame:
     """Split raw rows into clean tables and a quarantine; report rows per reason."""
     return quarantine_bad_rows(

@@ -20,6 +20,7 @@ from subsight.operators.features import LONG_WINDOW_DAYS, SHORT_WINDOW_DAYS
 from subsight.operators.narrative import narrative_validate
 from subsight.plans.settings import DEFAULTS, JobSettings
 from subsight.sources.tables import table_path
+from subsight.sources.versions import DayTable
 from subsight.sources.warehouse import Warehouse
 from subsight.streaming.common import (
     BatchPartials,
@@ -37,29 +38,37 @@ def streaming_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
 
 
 # ---------------------------------------------------------------------------------
-# Ingest: append conformed rows (exactly-once file sink)
+# Ingest: append conformed rows batch by batch, and compact the files they leave
 # ---------------------------------------------------------------------------------
 
 
+def raw_usage_table(spark: SparkSession, warehouse: Warehouse, table: str = "raw_usage_events") -> DayTable:
+    """The raw events table that the stream appends to."""
+    return DayTable(spark, warehouse.path(table), schemas.RAW_USAGE_EVENTS)
+
+
 def ingest_usage_events(
     spark: SparkSession, source: str, warehouse: Warehouse, table: str = "raw_usage_events",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Append the conformed feed to ``table`` (one folder per event day) as files arrive."""
-    stream = stream_source(spark, source, schemas.USAGE_EVENTS, max_files_per_trigger)
-    writer = (
-        conform_usage_events(stream)
-        .repartition("event_date")
-        .writeStream.queryName(f"ingest_{table}")
-        .format("parquet")
-        .partitionBy("event_date")
-        .option("path", warehouse.path(table))
-        .option("checkpointLocation", checkpoint_location(spark, warehouse, f"ingest_{table}"))
-        .outputMode("append")
-    )
-    run_available(writer)
-    columns = [f.name for f in schemas.RAW_USAGE_EVENTS.fields]
-    return spark.read.schema(schemas.RAW_USAGE_EVENTS).parquet(warehouse.path(table)).select(*columns)
+    """Append the conformed feed to ``table`` (one folder per event day) as files arrive.
+
+    A large day of a batch is dealt to several tasks and files. A batch that runs again after a failure
+    is appended once.
+    """
+    stream = conform_usage_events(stream_source(spark, source, schemas.USAGE_EVENTS, max_files_per_trigger))
+    target = raw_usage_table(spark, warehouse, table)
+    name = f"append_{table}"
+    run_available(foreach_batch_writer(stream, target.append, checkpoint_location(spark, warehouse, name), name))
+    return target.read()
+
+
+def compact_raw_events(spark: SparkSession, warehouse: Warehouse, table: str = "raw_usage_events") -> DataFrame:
+    """Rewrite the many small files that streamed batches leave into few large ones, without changing a row.
+
+    Returns per day its rows and its numbers of files before and after. Ingestion can go on meanwhile.
+    """
+    return raw_usage_table(spark, warehouse, table).compact()
 
 
 # ---------------------------------------------------------------------------------
