@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from subsight import schemas
-from subsight.operators import changes, conform, features, feed, kpis, labels, quality, sketches, synthetic, training
+from subsight.operators import bills, changes, conform, features, feed, kpis, labels, quality, segments, sketches, synthetic, training
 from subsight.plans.settings import DEFAULTS, JobSettings
 from subsight.streaming import jobs as streaming_jobs
 
@@ -60,6 +60,12 @@ def oracle_queries(settings: JobSettings = DEFAULTS) -> dict[str, str]:
         "open_bills_by_customer": _strip(
             feed.OPEN_BILLS_BY_CUSTOMER_SQL.format(events_sql=events_sql, as_of=settings.scoring_date.isoformat())
         ),
+        "bill_training_set": _strip(bills.BILL_TRAINING_ROWS_SQL.format(events_sql=events_sql, range_sql=range_sql, first=first)),
+        "bills_unpaid_in_silence": _strip(
+            bills.BILLS_UNPAID_IN_SILENCE_SQL.format(events_sql=events_sql, until=settings.scoring_date.isoformat())
+        ),
+        "churn_segments": _strip(segments.CHURN_SEGMENTS_SQL.format(customers_sql=customers_sql)),
+        "stream_usage_spells": _strip(streaming_jobs.USAGE_SPELLS_SQL),
         "churn_survival_curve": _strip(kpis.CHURN_SURVIVAL_CURVE_SQL.format(customers_sql=customers_sql)),
         "stream_ingest_usage_events": _strip(conform.CONFORM_USAGE_EVENTS_SQL),
         "stream_daily_customer_usage": _strip(streaming_jobs.DAILY_CUSTOMER_USAGE_SQL),

@@ -13,6 +13,7 @@ from subsight.operators import kpis
 from subsight.operators.drift import feature_drift_by_date
 from subsight.operators.conform import conform_customers
 from subsight.operators.features import feature_spans, trailing_features, trailing_features_range
+from subsight.operators.segments import churn_segments
 from subsight.plans.settings import DEFAULTS, JobSettings
 from subsight.sources.tables import read_subscribers, read_usage_events
 from subsight.sources.warehouse import Warehouse
@@ -56,6 +57,11 @@ def run_kpi_by_tenure_band(spark: SparkSession, tables_dir: str, settings: JobSe
     return kpis.kpi_by_tenure_band(trailing_features(usage, settings.as_of), customers, settings.as_of)
 
 
+def run_churn_segments(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULTS) -> DataFrame:
+    """Churn in every combination of customer attributes, with all subtotals."""
+    return churn_segments(conform_customers(read_subscribers(spark, tables_dir)))
+
+
 def run_payment_delay_by_method(
     spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULTS
 ) -> DataFrame:

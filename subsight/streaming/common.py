@@ -116,7 +116,17 @@ def merged_partials(
 
     ``merges`` aggregate partial columns into totals (sums of sums, maxima of
     maxima) and must keep the column names, so a merged table is itself a
-    valid partial. Totals up to batch N are kept under
+    valid partial.
+    """
+    return merged_by(spark, path, schema, lambda df: df.groupBy(*keys).agg(*merges), compact)
+
+
+def merged_by(
+    spark: SparkSession, path: str, schema: StructType, merge: Callable[[DataFrame], DataFrame], compact: bool = False
+) -> DataFrame:
+    """All committed partials as ``merge`` joins them, reading at most one compacted version.
+
+    The result of ``merge`` must be a valid partial itself. Totals up to batch N are kept under
     ``<path>_compacted/upto_batch=N``; a reader takes the newest one plus the
     partials of later batches. Reading writes nothing unless ``compact`` asks
     for a new compacted version, which a scheduled job does from time to time.
@@ -133,7 +143,7 @@ def merged_partials(
         combined = base.unionByName(tail)
     else:
         combined = tail
-    merged = combined.groupBy(*keys).agg(*merges)
+    merged = merge(combined)
     if compact:
         pending = [r["batch_id"] for r in partials.where(F.col("batch_id") > F.lit(base_batch)).select("batch_id").distinct().collect()]
         if pending:
@@ -144,11 +154,11 @@ def merged_partials(
                 )
             else:
                 bounded = partials.where(F.col("batch_id") <= F.lit(upto)).drop("batch_id")
-            bounded.groupBy(*keys).agg(*merges).write.mode("overwrite").parquet(f"{compacted_root}/upto_batch={upto}")
+            merge(bounded).write.mode("overwrite").parquet(f"{compacted_root}/upto_batch={upto}")
             spark.createDataFrame([(upto,)], "upto_batch int").coalesce(1).write.mode("append").parquet(
                 f"{compacted_root}_versions"
             )
-            return merged_partials(spark, path, schema, keys, merges)
+            return merged_by(spark, path, schema, merge)
     return merged
 
 

@@ -17,6 +17,7 @@ from subsight import schemas
 from subsight.functions.columns import LATE_PAYMENT_THRESHOLD_DAYS, day_of, is_late, nan_to_null
 from subsight.operators.conform import conform_usage_events
 from subsight.operators.features import LONG_WINDOW_DAYS, SHORT_WINDOW_DAYS
+from subsight.operators.intervals import merge_spells
 from subsight.operators.narrative import narrative_validate
 from subsight.plans.settings import DEFAULTS, JobSettings
 from subsight.sources.tables import table_path
@@ -26,6 +27,7 @@ from subsight.streaming.common import (
     BatchPartials,
     checkpoint_location,
     foreach_batch_writer,
+    merged_by,
     merged_partials,
     read_partials,
     run_available,
@@ -123,6 +125,34 @@ def daily_customer_usage(
     return merged.select("customer_id", "event_day", "rows", "data_usage_mb_total", "voice_minutes_total", "sms_total", "billing_rows")
 
 
+# ---------------------------------------------------------------------------------
+# Spells of use: unbroken runs of days, joined when late rows close a gap
+# ---------------------------------------------------------------------------------
+
+USAGE_SPELLS = "customer_id string, first_day date, last_day date, rows long, batch_id int"
+
+
+def usage_spells(
+    spark: SparkSession, source: str, warehouse: Warehouse, max_files_per_trigger: int | None = None, compact: bool = False
+) -> DataFrame:
+    """Every customer's spells of use, from all rows that have arrived in any order.
+
+    Each micro-batch stores the spells of its own rows. Spells of several batches merge on read, so a late
+    row joins the two spells beside it, and neither state nor a limit for lateness is needed.
+    """
+    rows = stream_source(spark, source, schemas.USAGE_EVENTS, max_files_per_trigger).where(F.col("customer_id").isNotNull())
+    days = rows.select("customer_id", day_of("event_date").alias("first_day"))
+    path = warehouse.path("usage_spells")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        spells = merge_spells(batch.withColumns({"last_day": F.col("first_day"), "rows": F.lit(1).cast("long")}))
+        spells.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    run_available(foreach_batch_writer(days, store, checkpoint_location(spark, warehouse, "usage_spells"), "usage_spells"))
+    merged = merged_by(spark, path, _schema(spark, USAGE_SPELLS), merge_spells, compact)
+    return merged.select("customer_id", "first_day", "last_day", "rows")
+
+
 # ---------------------------------------------------------------------------------
 # The latest snapshot's features, maintained as rows arrive
 # ---------------------------------------------------------------------------------
@@ -338,6 +368,11 @@ def run_stream_daily_customer_usage(
     return daily_customer_usage(spark, table_path(tables_dir, "usage_events"), streaming_warehouse(spark, tables_dir))
 
 
+def run_stream_usage_spells(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULTS) -> DataFrame:
+    """Every customer's spells of use, kept up to date while feed rows arrive."""
+    return usage_spells(spark, table_path(tables_dir, "usage_events"), streaming_warehouse(spark, tables_dir))
+
+
 def run_stream_trailing_features(
     spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULTS
 ) -> DataFrame:
@@ -382,6 +417,18 @@ WHERE customer_id IS NOT NULL
 GROUP BY 1, 2
 """
 
+USAGE_SPELLS_SQL = """
+SELECT customer_id, MIN(day) AS first_day, MAX(day) AS last_day, CAST(SUM(n) AS BIGINT) AS rows
+FROM (
+    SELECT customer_id, CAST(event_date AS DATE) AS day, COUNT(*) AS n,
+           CAST(event_date AS DATE) - CAST(ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY CAST(event_date AS DATE)) AS INTEGER) AS spell
+    FROM usage_events
+    WHERE customer_id IS NOT NULL
+    GROUP BY customer_id, CAST(event_date AS DATE)
+) days
+GROUP BY customer_id, spell
+"""
+
 LATE_PAYMENT_ALERTS_SQL = """
 SELECT customer_id, CAST(event_date AS DATE) AS event_day, MAX(days_to_pay) AS max_days_to_pay,
        MIN(loaded_at) AS first_loaded_at
