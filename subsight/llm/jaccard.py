@@ -37,13 +37,15 @@ _SLICE_COUNTS = sorted({round(3 * 2 ** (k / 2)) for k in range(60)})
 # Slices per tolerated difference: the surplus tells candidates from sets with a common passage.
 _SURPLUS = 1.25
 # Slice hashes compared in one task and packed at once, and documents and tokens of one block of a group.
-_TASK_SLICES = 2_000_000
+_TASK_SLICES = 1_000_000
 _PACKED_SLICES = 500_000
 _BLOCK_DOCUMENTS = 1024
-_BLOCK_TOKENS = 2_000_000
+_BLOCK_TOKENS = 1_000_000
 # Documents of a sub-group, and tokens that a matrix holds at once.
 _SUBGROUP = 16
-_MATRIX_TOKENS = 8192
+_MATRIX_TOKENS = 4096
+# Tokens of a block sorted at once.
+_SORTED_TOKENS = 250_000
 # Candidates whose ids are broadcast (24 bytes each); more are joined by a shuffle.
 _BROADCAST_ROWS = 1_000_000
 
@@ -200,7 +202,8 @@ def _open_group(percent: int) -> Callable[[pa.Table, np.ndarray | None], pa.Reco
         # Repeated rows bring a set several times; members come in the order of their nodes.
         nodes = members["node"].to_numpy()
         once = np.concatenate(([True], nodes[1:] != nodes[:-1]))
-        members, own = members.filter(pa.array(once)), None if own is None else own[once]
+        if not once.all():
+            members, own = members.filter(pa.array(once)), None if own is None else own[once]
         sets = [np.frombuffer(x.as_buffer(), dtype="<u8") for x in members["tokens"].combine_chunks()]
         # Similar documents side by side: those with the same smallest tokens.
         order = sorted(range(len(sets)), key=lambda i: sets[i][:2].tolist())
@@ -214,41 +217,62 @@ def _open_group(percent: int) -> Callable[[pa.Table, np.ndarray | None], pa.Reco
     return run
 
 
+def _tiles(sets: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray, int]]:
+    """Which set has which token, for tokens that several sets have: rows, columns and width of each tile.
+
+    Tokens are numbered range by range of their hashes, so only a part of all sets is sorted at once.
+    """
+    ranges = 1 + sum(map(len, sets)) // _SORTED_TOKENS
+    bounds = np.array([k * (1 << 64) // ranges for k in range(1, ranges)], dtype=np.uint64)
+    cuts = np.array([[0, *np.searchsorted(s, bounds), len(s)] for s in sets])
+    tiles = []
+    for k in range(ranges):
+        row = np.repeat(np.arange(len(sets), dtype=np.int32), cuts[:, k + 1] - cuts[:, k])
+        tokens = np.concatenate([s[c[k] : c[k + 1]] for s, c in zip(sets, cuts, strict=True)])
+        order = np.argsort(tokens, kind="stable")
+        row, tokens = row[order], tokens[order]
+        first = np.concatenate(([True], tokens[1:] != tokens[:-1])) if len(tokens) else np.zeros(0, dtype=bool)
+        several = ~first | np.append(~first[1:], False)  # a token of one set alone never counts
+        row, number = row[several], np.cumsum(first[several]) - 1
+        width = int(number[-1]) + 1 if len(number) else 0
+        for begin in range(0, width, _MATRIX_TOKENS):
+            a, b = np.searchsorted(number, (begin, begin + _MATRIX_TOKENS))
+            tiles.append((row[a:b], (number[a:b] - begin).astype(np.uint16), min(_MATRIX_TOKENS, width - begin)))
+    return tiles
+
+
 def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """Which of several sets of hashes are linked, as a symmetric matrix."""
+    """Which of several sorted sets of hashes are linked, as a symmetric matrix."""
     count, size = len(sets), np.array([len(s) for s in sets])
-    row = np.repeat(np.arange(count), size)
-    _, token, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = seen[token] > 1  # a token of one set alone never counts
-    number = np.cumsum(seen > 1) - 1
-    row, token = row[shared], number[token[shared]]
-    order = np.argsort(token, kind="stable")
-    row, token = row[order], token[order]
-    width = int(token[-1]) + 1 if len(token) else 0
-    edges = np.searchsorted(token, np.arange(0, width + _MATRIX_TOKENS, _MATRIX_TOKENS))
+    exact = np.float32 if size.max() < 1 << 24 else np.float64  # whole numbers up to here
+    tiles = _tiles(sets)
 
     def matrices() -> Iterator[np.ndarray]:
-        for k, (begin, end) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
-            matrix = np.zeros((count, min(_MATRIX_TOKENS, width - k * _MATRIX_TOKENS)), dtype=np.float32)
-            matrix[row[begin:end], token[begin:end] - k * _MATRIX_TOKENS] = 1
+        for row, token, width in tiles:
+            matrix = np.zeros((count, width), dtype=np.float32)
+            matrix[row, token] = 1
             yield matrix
 
     groups = np.arange(0, count, _SUBGROUP)
-    bound = np.zeros((count, len(groups)))
+    bound = np.zeros((count, len(groups)), dtype=exact)
     for matrix in matrices():
         bound += matrix @ np.maximum.reduceat(matrix, groups, axis=0).T
     # A linked partner shares at least this part of the document itself.
-    within = 100 * bound >= percent * size[:, None]
-    overlap = np.zeros((count, count))
+    within = 100 * bound.astype(np.int64) >= percent * size[:, None]
+    overlap = np.zeros((count, count), dtype=exact)
     opened = [np.flatnonzero(within[:, g]) for g in range(len(groups))]
     for matrix in matrices():
         for g, queries in enumerate(opened):
             members = slice(groups[g], groups[g] + _SUBGROUP)
             overlap[queries, members] += matrix[queries] @ matrix[members].T
-    linked = 100 * overlap >= percent * (size[:, None] + size - overlap)
-    linked &= overlap > 0
+    linked = np.zeros((count, count), dtype=bool)
+    for begin in range(0, count, 128):
+        rows = slice(begin, begin + 128)
+        common = overlap[rows].astype(np.int64)
+        linked[rows] = (100 * common >= percent * (size[rows, None] + size - common)) & (common > 0)
     np.fill_diagonal(linked, False)
-    return linked | linked.T
+    linked |= linked.T
+    return linked
 
 
 def link_similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
