@@ -72,13 +72,54 @@ _LAYOUT_WORDS = frozenset("ad ads banner header masthead menu nav navbar related
 
 
 class Block(NamedTuple):
-    """A run of text: the containers and marked names around it, and whether it is a heading or mostly links."""
+    """A run of text: its container path and marked names, and whether it is a heading or mostly links.
 
-    path: tuple[str, ...]
+    ``central`` tells text inside an ``article`` or ``main`` element, or in the main heading.
+    """
+
+    path: int
     text: str
     names: tuple[str, ...]
     heading: bool
     links: bool
+    central: bool
+
+
+class Paths:
+    """The different container paths of a page, numbered; a path comes after all paths around it."""
+
+    def __init__(self) -> None:
+        self.names = [""]
+        self.parents = [0]
+        self.in_article = [False]
+        self._known: dict[tuple[int, str], int] = {}
+
+    def inside(self, parent: int, name: str) -> int:
+        """Number of the path that leads to ``name`` in the container ``parent``."""
+        found = self._known.setdefault((parent, name), len(self.names))
+        if found == len(self.names):
+            self.names.append(name)
+            self.parents.append(parent)
+            self.in_article.append(self.in_article[parent] or name.split(".")[0] in ("article", "main"))
+        return found
+
+    def text_of(self, path: int) -> str:
+        names = []
+        while path:
+            names.append(self.names[path])
+            path = self.parents[path]
+        return ">".join(reversed(names))
+
+    def within(self, wanted: list[str]) -> list[bool]:
+        """Whether each path leads into the container path ``wanted``."""
+        matched, found = [0], [not wanted]  # how much of it a path follows from its beginning; -1 after leaving it
+        for path in range(1, len(self.names)):
+            parent = self.parents[path]
+            before = matched[parent]
+            follows = 0 <= before < len(wanted) and self.names[path] == wanted[before]
+            matched.append(before + 1 if follows else -1)
+            found.append(found[parent] or matched[path] == len(wanted))
+        return found
 
 
 def _describe(tag: str, attributes: str) -> tuple[str, tuple[str, ...]]:
@@ -92,47 +133,53 @@ def _describe(tag: str, attributes: str) -> tuple[str, tuple[str, ...]]:
     return name, () if tag in ("html", "body") else tuple(marked)
 
 
-def _first_ended(tag: str, open_tags: list[tuple[str, bool, bool, tuple[str, ...]]]) -> int:
+def _first_ended(tag: str, open_tags: list[tuple], counts: Counter[str]) -> int:
     """Index of the outermost open element that a start tag closes; the number of open ones if none."""
     first = len(open_tags)
     closed, within = _IMPLIED_ENDS.get(tag, (frozenset(), frozenset()))
-    if closed:
-        for i in range(len(open_tags) - 1, -1, -1):
-            if open_tags[i][0] in closed:
-                first = i
-            elif open_tags[i][0] in within:
-                break
+    left = sum(counts[x] for x in closed)
+    for i in range(len(open_tags) - 1, -1, -1):
+        if not left or open_tags[i][0] in within:
+            break
+        if open_tags[i][0] in closed:
+            first = i
+            left -= 1
     return first
 
 
-def text_blocks(page: str) -> list[Block]:
-    """Blocks of a page outside boilerplate, in page order."""
+def text_blocks(page: str) -> tuple[list[Block], Paths]:
+    """Blocks of a page outside boilerplate, in page order, and the paths that they name."""
     blocks: list[Block] = []
-    open_tags: list[tuple[str, bool, bool, tuple[str, ...]]] = []  # tag, boilerplate, container, names around it
-    path: tuple[str, ...] = ()
+    paths = Paths()
+    open_tags: list[tuple[str, bool, int, tuple[str, ...]]] = []  # tag, boilerplate, path and names around it
+    counts: Counter[str] = Counter()
+    path = 0
     names: tuple[str, ...] = ()
     around_article: set[str] = set()
     pieces: list[str] = []
     hidden = at = linked = 0
-    heading = in_link = article_seen = False
+    in_link = article_seen = False
+    heading = ""
 
     def close_block() -> None:
         nonlocal linked
         if pieces:
             text = " ".join(html.unescape("".join(pieces)).split())
             if text:
-                blocks.append(Block(path, text, names, heading, 2 * linked > len(text)))
+                central = paths.in_article[path] or heading == "h1"
+                blocks.append(Block(path, text, names, bool(heading), 2 * linked > len(text), central))
             pieces.clear()
             linked = 0
 
     def close_elements(first: int) -> None:
         nonlocal hidden, path, names
         while len(open_tags) > first:
-            _, boilerplate, container, outer = open_tags.pop()
+            tag, boilerplate, outer_path, outer = open_tags.pop()
+            counts[tag] -= 1
             if outer != names:
                 close_block()
             hidden -= boilerplate
-            path = path[:-1] if container else path
+            path = outer_path
             names = outer
 
     for m in _MARKUP.finditer(page):
@@ -148,42 +195,44 @@ def text_blocks(page: str) -> list[Block]:
             continue
         if tag not in _INLINE:
             close_block()
-            heading = tag in _HEADINGS and not m["end"]
+            heading = tag if tag in _HEADINGS and not m["end"] else ""
             if not m["end"]:
-                close_elements(_first_ended(tag, open_tags))
+                close_elements(_first_ended(tag, open_tags, counts))
         if m["end"]:
-            same = [i for i, x in enumerate(open_tags) if x[0] == tag]
-            if same:
-                close_elements(same[-1])
+            if counts[tag]:
+                last = len(open_tags) - 1
+                while open_tags[last][0] != tag:
+                    last -= 1
+                close_elements(last)
         elif tag not in _VOID and not m["attributes"].endswith("/"):
             name, marked = _describe(tag, m["attributes"])
             if tag in _INLINE and not marked and not inside:
                 continue
-            in_article = any(x.split(".")[0] in ("article", "main") for x in path)
-            boilerplate = tag in _BOILERPLATE_TAGS or tag == "header" and not in_article
+            boilerplate = tag in _BOILERPLATE_TAGS or tag == "header" and not paths.in_article[path]
             if boilerplate and not hidden or marked:
                 close_block()
-            container = tag in _CONTAINERS
-            open_tags.append((tag, boilerplate, container, names))
+            open_tags.append((tag, boilerplate, path, names))
+            counts[tag] += 1
             hidden += boilerplate
-            path = (*path, name) if container else path
-            names += marked
+            path = paths.inside(path, name) if tag in _CONTAINERS else path
+            names += tuple(x for x in marked if x not in names)
             if not hidden and (tag in ("h1", "main") or tag == "article" and not article_seen):
                 around_article.update(names)
                 article_seen |= tag == "article"
     if not hidden:
         pieces.append(page[at:])
     close_block()
-    return _without_marked(blocks, around_article)
+    return _without_marked(blocks, around_article), paths
 
 
 def _without_marked(blocks: list[Block], around_article: set[str]) -> list[Block]:
     """Leave out blocks inside marked elements, except where the name belongs to the article's surroundings.
 
     A name like ``no-sidebar`` or ``elementor-widget`` can stand around the whole article. It hides
-    nothing if its elements hold nearly all text that would be left with them. Names that are not of
-    the layout (comments, cookies, adverts) must also hold the main heading or article element, so
-    that long comments do not replace a short article.
+    nothing if its elements hold nearly all text that would be left with them, and no article or main
+    heading stands outside them: a long sidebar never replaces a short article. A name that is just
+    ``sidebar`` or the like must hold the article or all text. Names that are not of the layout (comments,
+    cookies, adverts) must hold the main heading or article element.
     """
     held: Counter[str] = Counter()
     for block in blocks:
@@ -191,38 +240,53 @@ def _without_marked(blocks: list[Block], around_article: set[str]) -> list[Block
             held[name] += len(block.text)
     harmless: set[str] = set()
     for name in sorted(held, key=lambda x: (x not in around_article, -held[x], x)):
-        shown = sum(len(b.text) for b in blocks if name not in b.names and harmless.issuperset(b.names))
-        layout = not _LAYOUT_WORDS.isdisjoint(re.split(r"[^a-z]+", name))
-        if (layout or name in around_article) and held[name] >= ARTICLE_SHARE * (held[name] + shown):
+        others = [b for b in blocks if name not in b.names and harmless.issuperset(b.names)]
+        shown = sum(len(b.text) for b in others)
+        if name in around_article:
+            wraps = held[name] >= ARTICLE_SHARE * (held[name] + shown)
+        elif _LAYOUT_WORDS.isdisjoint(re.split(r"[^a-z]+", name)) or any(b.central for b in others):
+            wraps = False
+        else:
+            wraps = not shown or name not in _LAYOUT_WORDS and held[name] >= ARTICLE_SHARE * (held[name] + shown)
+        if wraps:
             harmless.add(name)
     return [b for b in blocks if harmless.issuperset(b.names)]
 
 
-def article_path(blocks: list[Block]) -> str | None:
+def article_path(blocks: list[Block], paths: Paths) -> str | None:
     """The outermost container path that holds the page's article and no other content.
 
     It starts from the innermost container with most of the page's text outside lists of links. The ``article`` or ``main``
     element around that is the whole article. Without one, parents are taken as long as they add
     nothing but text of their own, such as a title and a lead; the body only if it adds a heading.
     """
-    held: Counter[tuple[str, ...]] = Counter()
-    for block in [b for b in blocks if not b.links] or blocks:
-        for depth in range(len(block.path) + 1):
-            held[block.path[:depth]] += len(block.text)
-    full = [path for path, size in held.items() if size >= ARTICLE_SHARE * held[()]]
-    if not full:
+    count = len(paths.names)
+    size, inner, own, headings = [0] * count, [0] * count, [0] * count, [0] * count
+    some = any(not b.links for b in blocks)
+    for block in blocks:
+        size[block.path] += 0 if some and block.links else len(block.text)
+        own[block.path] += 1
+        headings[block.path] += block.heading
+    depth = [0] * count
+    for path in range(1, count):
+        depth[path] = depth[paths.parents[path]] + 1
+    for path in range(count - 1, 0, -1):  # paths inside a container come after it
+        size[paths.parents[path]] += size[path]
+        inner[paths.parents[path]] += inner[path] + own[path]
+    if not blocks:
         return None
-    root = max(full, key=len)
-    for depth in range(len(root), 0, -1):
-        if root[depth - 1].split(".")[0] in ("article", "main"):
-            return ">".join(root[:depth])
-    while len(root) > 1:
-        parent = root[:-1]
-        added = [b for b in blocks if b.path[: len(parent)] == parent and b.path[: len(root)] != root]
-        if any(b.path != parent for b in added) or parent[-1].split(".")[0] == "body" and not any(b.heading for b in added):
+    root = max((p for p in range(count) if size[p] >= ARTICLE_SHARE * size[0]), key=depth.__getitem__)
+    around = root
+    while around:
+        if paths.names[around].split(".")[0] in ("article", "main"):
+            return paths.text_of(around)
+        around = paths.parents[around]
+    while parent := paths.parents[root]:
+        alone = inner[parent] == inner[root] + own[root]
+        if not alone or paths.names[parent].split(".")[0] == "body" and not headings[parent]:
             break
         root = parent
-    return ">".join(root)
+    return paths.text_of(root)
 
 
 def article_text(page: str, host_path: str | None) -> str:
@@ -230,20 +294,22 @@ def article_text(page: str, host_path: str | None) -> str:
 
     The page's own container is taken if the page lacks the host's, or has more of its article around it.
     """
-    blocks = text_blocks(page)
-    own_path = article_path(blocks)
-    own = tuple(own_path.split(">")) if own_path else ()
+    blocks, paths = text_blocks(page)
+    own_path = article_path(blocks, paths)
+    own = own_path.split(">") if own_path else []
     if host_path is not None:
-        root = tuple(host_path.split(">")) if host_path else ()
-        found = [b.text for b in blocks if b.path[: len(root)] == root]
+        root = host_path.split(">") if host_path else []
+        inside = paths.within(root)
+        found = [b.text for b in blocks if inside[b.path]]
         if found and root[: len(own)] != own:
             return " ".join(found)
-    return " ".join(b.text for b in blocks if b.path[: len(own)] == own)
+    inside = paths.within(own)
+    return " ".join(b.text for b in blocks if inside[b.path])
 
 
 def _vote(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        paths = [article_path(text_blocks(page.as_py() or "")) for page in batch["html"]]
+        paths = [article_path(*text_blocks(page.as_py() or "")) for page in batch["html"]]
         yield pa.RecordBatch.from_arrays([batch["_host"], pa.array(paths, pa.string())], names=["_host", "_path"])
 
 

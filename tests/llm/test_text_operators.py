@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -196,3 +197,25 @@ def test_url_verdicts(spark):
         4: ("", None, "review"), 5: ("b.com", None, "review"), 6: ("a.org", "org/", "allow"),
     }
     assert judge_urls(df.limit(0), rules).count() == 0
+
+
+@pytest.mark.parametrize("name", ["sidebar", "menu", "related", "social", "widget"])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_long_side_parts_never_replace_a_short_article(name, tag):
+    side = f'<div class="{name}">{"<p>Other made-up stories, long and many.</p>" * 40}</div>'
+    page = f"<body><{tag}><h1>Title</h1><p>Short news.</p></{tag}>{side}</body>"
+    assert article_text(page, None) == "Title Short news."
+    assert article_text(page.replace("<h1>Title</h1>", ""), None) == "Short news."
+
+
+def test_deeply_nested_pages_take_little_time():
+    begin = time.monotonic()
+    for element in ("<div>", '<div class="a b"><p>', '<div class="ad">', "<ul><li>"):
+        article_text(f"{element}word " * 50_000, None)
+    assert time.monotonic() - begin < 60
+
+
+def test_pages_of_an_empty_table_and_repeated_rows(spark):
+    pages = spark.createDataFrame([(1, None, "<p>a&amp;b</p>")] * 2, "page_id long, url string, html string")
+    assert [r["text"] for r in extract_articles(pages).collect()] == ["a&b", "a&b"]
+    assert extract_articles(pages.limit(0)).isEmpty()
