@@ -8,30 +8,25 @@ and then over as few shards as possible. Documents without neighbours fill all s
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subsight.llm.common import cut, running_total
 
-# Links above this part of a shard's quota are placed one by one, the largest first, and so are the
-# last ones when as many a shard are left.
-SINGLE_LINKS = 64
+# Links above these parts of a shard's quota move before smaller ones, while most of the room is left.
+LARGE_FIRST = (1 / 4, 1 / 64, 0)
 
 
-def _place_singly(links: pa.Table, room: list[float]) -> pa.Table:
-    """Shards of each link, and the bytes of the link at which the next shard begins; lowers ``room``."""
+def _split_links(links: pa.Table, room: list[float]) -> pa.Table:
+    """Shards of each link that fits into none, and the bytes of it at which the next shard begins; lowers ``room``."""
     links = links.sort_by([("bytes", "descending"), ("_key", "ascending")])
     places, ends = [], []
-    for link in links.select(["bytes", "held"]).to_pylist():
-        size, held = link["bytes"], {x["shard"]: x["bytes"] for x in link["held"]}
-        fitting = [s for s, free in enumerate(room) if free >= size]
-        if fitting:
-            chosen = [max(fitting, key=lambda s: (held.get(s, 0), room[s]))]
-        else:
-            chosen = sorted(range(len(room)), key=lambda s: -room[s])
+    for size in links["bytes"].to_pylist():
         place, end, at = [], [], 0.0
-        for shard in chosen:
+        for shard in sorted(range(len(room)), key=lambda s: -room[s]):
             part = min(size - at, room[shard])
             room[shard] -= part
             at += part
@@ -85,25 +80,29 @@ def shard_documents(docs: DataFrame, shards: int = 8, seed: int = 0, keep: tuple
         .select("link", "bytes", "held", F.xxhash64(F.lit(seed), "link").alias("_key"))
     )
     room = [quota] * shards
-    large = F.col("bytes") * SINGLE_LINKS > F.lit(quota)
-    single = [_place_singly(links.filter(large).toArrow(), room)]
-    waiting, moved = links.filter(~large), links.select("link", F.lit(0).alias("_to")).limit(0)
-    # While more are left, the smallest of them fits into the emptiest shard: each round moves some.
-    while waiting.count() > SINGLE_LINKS * shards:
-        step = _propagate(waiting, room, seed)
-        moved = moved.unionByName(step)
-        waiting = cut(waiting.join(step, "link", "left_anti"))
-    single.append(_place_singly(waiting.toArrow(), room))
-
-    placed_singly = F.broadcast(docs.sparkSession.createDataFrame(pa.concat_tables(single)))
-    rows = cut(rows.join(placed_singly, "link", "left"))
-    whole = rows.filter("size(_places) = 1").withColumn("shard", F.col("_places")[0])
+    # Links above the quota fit into no shard; there are fewer of them than shards.
+    split = [_split_links(links.filter(F.col("bytes") > F.lit(quota)).toArrow(), room)]
+    links = links.filter(F.col("bytes") <= F.lit(quota))
+    moved, without_room = [], []
+    for part in LARGE_FIRST:
+        waiting = links.filter(F.col("bytes") > F.lit(part * quota))
+        links = links.filter(F.col("bytes") <= F.lit(part * quota))
+        # In every round, the first link that wants a shard moves there.
+        while not (step := _propagate(waiting, room, seed)).isEmpty():
+            moved.append(step)
+            waiting = cut(waiting.join(step, "link", "left_anti"))
+        without_room.append(waiting.select("link", "bytes", "_key"))
+    # Each of these is larger than the room that any shard has left, so they are fewer than shards too.
+    split.append(_split_links(reduce(DataFrame.unionByName, without_room).toArrow(), room))
+    moved = reduce(DataFrame.unionByName, moved, docs.sparkSession.createDataFrame([], f"link {links.schema['link'].dataType.simpleString()}, _to int"))
+
+    rows = cut(rows.join(F.broadcast(docs.sparkSession.createDataFrame(pa.concat_tables(split))), "link", "left"))
     # Of a split link, each shard takes a run of documents.
-    split = running_total(rows.filter("size(_places) > 1"), F.col("size"), "_key", "_before", within="link", ties=("size",))
+    split = running_total(rows.filter("_places is not null"), F.col("size"), "_key", "_before", within="link", ties=("size",))
     passed = F.size(F.filter("_ends", lambda end: end < F.col("_before") + F.col("size") / 2))
     split = split.withColumn("shard", F.get("_places", passed)).drop("_before")
     others = cut(rows.filter("_places is null").join(moved, "link", "left").withColumnRenamed("_to", "shard"))
-    settled = cut(whole.unionByName(split).unionByName(others.filter("shard is not null")).select(*kept, "_key", "shard"))
+    settled = cut(split.unionByName(others.filter("shard is not null")).select(*kept, "_key", "shard"))
 
     loads = {x["shard"]: x["bytes"] for x in settled.groupBy("shard").agg(F.sum("size").alias("bytes")).collect()}
     free = others.filter("shard is null").select(*kept, "_key")

@@ -135,6 +135,29 @@ def test_links_split_only_where_no_shard_has_room(spark):
     assert spread[-1] == 3 and (spread.drop(-1) > 1).sum() <= 7
 
 
+@pytest.mark.parametrize("groups", [10, 20_000])
+def test_few_and_many_links_meet_the_same_laws(spark, groups):
+    df = spark.range(groups * 3).select(F.col("id").alias("doc_id"), (F.col("id") % 7 + 1).alias("size"), (F.col("id") % groups).alias("link"))
+    found = shard_documents(df, keep=("size", "link")).toPandas()
+    sizes = found.groupby("shard")["size"].sum()
+    assert len(found) == 3 * groups and sizes.max() - sizes.min() <= 14
+    # Fewer links than shards are split, and all others stay whole.
+    assert (found.groupby("link").shard.nunique() > 1).sum() <= 8
+
+
+def test_linked_sets_equal_plain_comparison(monkeypatch):
+    monkeypatch.setattr(jaccard, "_SORTED_TOKENS", 500)  # many ranges of hashes
+    monkeypatch.setattr(jaccard, "_MATRIX_TOKENS", 64)
+    rng = np.random.default_rng(3)
+    pool = rng.integers(0, 1 << 63, 400, dtype=np.uint64) * np.uint64(2)
+    sets = [np.unique(rng.choice(pool[: rng.integers(2, 400)], rng.integers(1, 600))) for _ in range(90)]
+    found = jaccard.linked_sets(sets, 50)
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets):
+            common = len(np.intersect1d(a, b))
+            assert found[i, j] == (i != j and 2 * common >= len(a) + len(b) - common)
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(6)
     sources = ["a"] * 100 + ["b"] * 600 + ["c"] * 300 + [None] * 50
