@@ -122,7 +122,7 @@ class RiskModels:
 
 
 STORED_METRICS = (
-    "folder string, saved_at timestamp, n_train long, n_holdout long, auc double, brier_score double, "
+    "saved_at timestamp, n_train long, n_holdout long, auc double, brier_score double, "
     "importances array<struct<feature_name: string, importance: double, importance_std: double>>"
 )
 
@@ -137,14 +137,15 @@ def save_model(spark: SparkSession, fitted: LabelModel, path: str) -> None:
     fitted.model.save(f"{path}/saves/{folder}/pipeline")
     fitted.holdout_scores.write.parquet(f"{path}/saves/{folder}/holdout_scores")
     now = dt.datetime.now(dt.timezone.utc)
-    row = (folder, now, fitted.n_train, fitted.n_holdout, fitted.auc, fitted.brier_score, fitted.importances)
-    spark.createDataFrame([row], STORED_METRICS).coalesce(1).write.mode("append").parquet(f"{path}/published")
+    row = (now, fitted.n_train, fitted.n_holdout, fitted.auc, fitted.brier_score, fitted.importances)
+    # Spark's writers to one folder disturb each other, so the record has its own as well.
+    spark.createDataFrame([row], STORED_METRICS).coalesce(1).write.parquet(f"{path}/published/folder={folder}")
 
 
 def load_model(spark: SparkSession, label: str, path: str) -> LabelModel | None:
     """The model published first under ``path``, or None when there is none."""
     try:
-        metrics = spark.read.schema(STORED_METRICS).parquet(f"{path}/published").orderBy("saved_at", "folder").first()
+        metrics = spark.read.schema(f"{STORED_METRICS}, folder string").parquet(f"{path}/published").orderBy("saved_at", "folder").first()
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -241,7 +242,7 @@ def scheduled_feature_refresh(spark: SparkSession, tables_dir: str, settings: Jo
     results = run_gated_feature_refresh(spark, tables_dir, settings)
     now = dt.datetime.now(dt.timezone.utc)
     stored = results.select(F.lit(settings.as_of).alias("as_of_date"), F.lit(now).alias("checked_at"), "*")
-    stored.coalesce(1).write.mode("append").parquet(warehouse.path("gate_results"))
+    stored.coalesce(1).write.parquet(warehouse.path(f"gate_results/run={uuid.uuid4()}"))
     failed = [r["check_name"] for r in results.collect() if r["status"] != "OK"]
     if failed:
         raise QualityGateFailed(results, failed)

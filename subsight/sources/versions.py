@@ -93,7 +93,7 @@ class DayTable:
 
     def _version(self) -> _Version:
         # Versions first: batches that arrive in between are then newer than the version.
-        latest = self._read("versions", f"number long, name string, compacted_batch long, {self.day} date, folder string")
+        latest = self._read("versions", f"number long, compacted_batch long, {self.day} date, folder string, name string")
         rows = latest.join(latest.agg(F.max(F.struct("number", "name")).alias("_last")), F.struct("number", "name") == F.col("_last")).collect()
         last = self._read("batch_log", _BATCH_LOG).agg(F.max("batch_id")).first()[0]
         last = -1 if last is None else last
@@ -102,10 +102,10 @@ class DayTable:
         return _Version(last, rows[0]["compacted_batch"], rows[0]["number"], {r[self.day]: r["folder"] for r in rows})
 
     def _publish(self, version: _Version) -> None:
-        name = str(uuid.uuid4())
-        rows = [(version.number, name, version.compacted_batch, day, folder) for day, folder in version.folders.items()]
-        record = self.spark.createDataFrame(rows, f"number long, name string, compacted_batch long, {self.day} date, folder string")
-        record.coalesce(1).write.mode("append").parquet(f"{self.path}/versions")
+        rows = [(version.number, version.compacted_batch, day, folder) for day, folder in version.folders.items()]
+        record = self.spark.createDataFrame(rows, f"number long, compacted_batch long, {self.day} date, folder string")
+        # Spark's writers to one folder disturb each other, so every record has its own.
+        record.coalesce(1).write.parquet(f"{self.path}/versions/name={uuid.uuid4()}")
 
     def _read(self, part: str, schema: str) -> DataFrame:
         """One part of the table; empty before it is first written."""

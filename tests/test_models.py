@@ -5,15 +5,25 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
 from subsight.functions.ranking import bucketed_rank, grouped_auc, keyed_hash
 from subsight.operators.models import BoostingParams, evaluate, fit_model, permutation_importance, positive_probability
 from subsight.operators.splits import SplitError, holdout_quotas, stratified_split
 from subsight.operators.training import training_frame
-from subsight.plans.modeling import run_stratified_holdout_split, run_training_frame, train_risk_models
+from subsight.plans.modeling import (
+    LabelModel,
+    load_model,
+    run_stratified_holdout_split,
+    run_training_frame,
+    save_model,
+    train_risk_models,
+)
 from subsight.schemas import MODEL_INPUTS
 from subsight.sources.tables import read_subscribers, read_usage_events
 from subsight.sources.warehouse import Warehouse
@@ -231,3 +241,20 @@ def test_nan_inputs_fit_and_score(spark):
     model = fit_model(frame, "y", 42, BoostingParams(max_iter=5, max_depth=3, min_instances_per_node=5))
     scored = positive_probability(model, frame).collect()
     assert all(0.0 <= r["probability_1"] <= 1.0 for r in scored)
+
+
+def test_saving_a_model_again_disturbs_no_reader(spark, tmp_path):
+    """Two runs save the same version while a third uses what it loaded before."""
+    scores = spark.createDataFrame([(f"c{i}", i % 2, 0.1) for i in range(20)], "customer_id string, label_value int, probability double")
+    model = PipelineModel([SQLTransformer(statement="SELECT *, 1 AS one FROM __THIS__")])
+    fitted = LabelModel("churn_label", model, 10, 5, scores, 0.7, 0.1, [("tenure", 0.2, 0.01)])
+    path = str(tmp_path / "model")
+    assert load_model(spark, "churn_label", path) is None
+    save_model(spark, fitted, path)
+    first = load_model(spark, "churn_label", path)
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(lambda _: save_model(spark, fitted, path), range(2)))
+    assert first.holdout_scores.count() == 20 and first.importances == fitted.importances
+    again = load_model(spark, "churn_label", path)
+    assert again.holdout_scores.inputFiles() == first.holdout_scores.inputFiles()
+    assert again.model.transform(scores).columns[-1] == "one"

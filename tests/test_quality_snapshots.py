@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from subsight import schemas
 from subsight.operators import quality
-from subsight.plans.quality import QualityGateFailed, gated_feature_refresh, quarantine_bad_rows
+from subsight.plans.quality import QualityGateFailed, gated_feature_refresh, quarantine_bad_rows, scheduled_feature_refresh
 from subsight.plans import snapshots
 from subsight.plans.snapshots import backfill_feature_snapshots, refresh_feature_snapshot, replace_feature_dates
 from subsight.sources.tables import read_subscribers, read_usage_events
@@ -256,3 +256,14 @@ def test_trend_from_backfilled_snapshots_equals_one_pass_trend(spark, sf001, scr
     ).toPandas()
     assert len(stored) == 20
     assert_same_rows(stored, direct)
+
+
+def test_a_blocked_scheduled_refresh_stores_its_checks_and_fails(spark, odd):
+    warehouse = Warehouse.for_source(spark, odd)
+    before = sorted(map(str, warehouse.read_features(spark).collect()))
+    with pytest.raises(QualityGateFailed) as failure:
+        scheduled_feature_refresh(spark, odd)
+    assert failure.value.failed and failure.value.results.count() == 4
+    stored = warehouse.read(spark, "gate_results")
+    assert stored.groupBy("checked_at").count().first()["count"] == 4
+    assert sorted(map(str, warehouse.read_features(spark).collect())) == before
