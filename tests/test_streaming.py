@@ -9,13 +9,15 @@ import uuid
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from subsight.operators.conform import conform_usage_events
 from subsight.operators.features import trailing_features
 from subsight.operators.narrative import narrative_validate
 from subsight.sources.warehouse import Warehouse
 from subsight.streaming import jobs
-from subsight.streaming.common import checkpoint_location
+from subsight.streaming.bills import BILLS, PAYMENTS, overdue_bill_alerts
+from subsight.streaming.common import checkpoint_location, stream_source
 
 from helpers import assert_same_rows
 
@@ -136,3 +138,46 @@ def test_each_source_has_its_own_checkpoint_and_name(spark, tmp_path, monkeypatc
     finally:
         spark.conf.unset("spark.sql.streaming.checkpointLocation")
     assert len(places) == 2
+
+
+def test_unpaid_bills_raise_one_alert_each(spark, stage):
+    """Made-up bills and payments that arrive late, twice, in the wrong order and across restarts."""
+    source, warehouse = stage
+
+    def day(text):
+        return text and dt.date.fromisoformat(text)
+
+    def send(bills, payments):
+        for name, rows, schema in (("bills", bills, BILLS), ("payments", payments, PAYMENTS)):
+            typed = [tuple(day(v) if v and v[:2] == "20" else v for v in row) for row in rows]
+            spark.createDataFrame(typed, schema).coalesce(1).write.mode("append").parquet(f"{source}/{name}")
+
+    def run():
+        streams = [
+            stream_source(spark, f"{source}/{name}", StructType.fromDDL(schema), 1)
+            for name, schema in (("bills", BILLS), ("payments", PAYMENTS))
+        ]
+        return {tuple(map(str, r)) for r in overdue_bill_alerts(*streams, warehouse).collect()}
+
+    def delivered():
+        rows = spark.read.parquet(warehouse.path("overdue_bill_alerts")).collect()
+        assert len({r["bill_id"] for r in rows}) == len(rows)
+        return {r["bill_id"] for r in rows}
+
+    send(
+        [("never", "c1", "2026-03-01", "2026-03-02"), ("slow", "c1", "2026-03-01", "2026-03-02"), ("prompt", "c2", "2026-03-01", "2026-03-02"),
+         ("last day", "c3", "2026-03-01", "2026-03-02"), (None, "c4", "2026-03-01", "2026-03-02"), ("no day", "c4", None, "2026-03-02")],
+        [("prompt", "2026-03-01", "2026-03-09"), ("paid first", "2026-03-05", "2026-03-10"), ("last day", "2026-03-01", "2026-03-15")],
+    )
+    assert run() == set() == delivered()
+    # On the alert day itself nothing is due yet.
+    send([("paid first", "c5", "2026-03-05", "2026-03-16")], [])
+    assert run() == set()
+    # Another customer's message moves the clock; the late bill is overdue when it arrives.
+    send([("late", "c6", "2026-02-01", "2026-03-17"), ("never", "c1", "2026-03-01", "2026-03-17")], [])
+    assert run() == {("c1", "2026-03-01", "2026-03-16", "None")}
+    assert delivered() == {"never", "slow"}
+    send([("never", "c1", "2026-03-01", "2026-04-20")], [("slow", "2026-03-01", "2026-04-02")])
+    want = {("c1", "2026-03-01", "2026-03-16", "None"), ("c1", "2026-03-01", "2026-03-16", "2026-04-02"), ("c6", "2026-02-01", "2026-03-17", "None")}
+    assert run() == want == run()
+    assert delivered() == {"never", "slow", "late"}
