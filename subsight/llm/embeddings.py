@@ -51,26 +51,18 @@ def _unit(vectors: pa.Array) -> np.ndarray:
     return flat / np.linalg.norm(flat, axis=1, keepdims=True)
 
 
-def _spread(tables: int, projections: int, width: float, seed: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """One row per vector and table."""
+def _hash(tables: int, projections: int, width: float, seed: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Add ``keys``: the bucket of a vector in every table."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             sizes = whole["vector"].value_lengths().to_numpy(zero_copy_only=False)
             for size in np.unique(sizes):
                 batch = whole.filter(pa.array(sizes == size))
-                keys = bucket_keys(_unit(batch["vector"]), tables, projections, width, seed)
-                packed = pa.array([k.tobytes() for k in keys], pa.binary())
-                for table in range(tables):
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array(np.full(len(keys), table, dtype=np.int32)),
-                            pa.array(keys[:, table].astype(np.int64) | int(size) << 32),
-                            packed,
-                            *batch.columns,
-                        ],
-                        names=["table", "bucket", "keys", *batch.schema.names],
-                    )
+                keys = bucket_keys(_unit(batch["vector"]), tables, projections, width, seed).view(np.int32)
+                offsets = np.arange(len(keys) + 1, dtype=np.int32) * tables
+                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.ravel()))
+                yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=[*batch.schema.names, "keys"])
 
     return run
 
@@ -81,8 +73,9 @@ def _compare(cosine: float) -> Callable[[pa.Table, np.ndarray | None], pa.Record
         linked = unit @ unit.T >= cosine
         np.fill_diagonal(linked, False)
         if linked.any():
-            keys = np.frombuffer(b"".join(members["keys"].to_pylist()), dtype=np.uint32).reshape(len(unit), -1)
-            for table in range(members["table"][0].as_py()):
+            earlier = members["table"][0].as_py()
+            keys = members["keys"].combine_chunks().flatten().to_numpy().reshape(len(unit), earlier)
+            for table in range(earlier):
                 linked &= keys[:, table, None] != keys[:, table]
             if own is not None:
                 linked &= own[:, None] != own
@@ -116,25 +109,26 @@ def link_similar_vectors(
     """
     valid = is_comparable(F.col("embedding"))
     rows = vectors.select("vec_id", "embedding", F.when(valid, F.xxhash64("embedding")).alias("node"))
-    classes = cut(
+    classes = (
         rows.filter("node is not null")
         .groupBy("node")
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), F.first("embedding").alias("vector"))
     )
-    kind = classes.schema["vector"].dataType.simpleString()
-    spread = classes.select("node", "copies", "vector").mapInArrow(
-        _spread(tables, projections, width, seed),
-        f"table int, bucket long, keys binary, node long, copies long, vector {kind}",
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in classes.schema)
+    classes = cut(classes.mapInArrow(_hash(tables, projections, width, seed), f"{columns}, keys array<int>"))
+    # Only buckets and ids are shuffled for all tables; vectors follow where a bucket has two or more.
+    place = F.shiftleft((F.col("size") * tables + F.col("table")).cast("long"), 32)
+    entries = classes.select("node", F.size("vector").alias("size"), F.posexplode("keys").alias("table", "key")).select(
+        "node", "table", place.bitwiseOR(F.col("key").cast("long").bitwiseAND(F.lit(0xFFFFFFFF))).alias("bucket")
     )
-    large = cut(spread.groupBy("table", "bucket").agg(F.count("*").alias("_n")).filter(F.col("_n") > _BLOCK_VECTORS))
-    large = F.broadcast(large) if large.count() <= _BROADCAST_ROWS else large
-    links = compare_blocks(
-        spread.join(large, ["table", "bucket"], "left").withColumn("_table", F.col("table")),
-        ["_table", "bucket"],
-        F.coalesce(F.ceil(F.col("_n") / _BLOCK_VECTORS), F.lit(1)),
-        _compare(cosine),
-        LINKS_SCHEMA,
+    shared = cut(entries.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1"))
+    shared = F.broadcast(shared) if shared.count() <= _BROADCAST_ROWS else shared
+    members = (
+        entries.join(shared, "bucket")
+        .join(classes.select("node", "copies", "vector", "keys"), "node")
+        .withColumn("keys", F.slice("keys", 1, F.col("table")))  # only earlier tables matter to a pair
     )
+    links = compare_blocks(members, ["bucket"], F.ceil(F.col("members") / _BLOCK_VECTORS), _compare(cosine), LINKS_SCHEMA)
     labels = label_classes(links, classes)
     found = rows.select("vec_id", "node").join(labels, "node", "left")
     component = F.when(F.col("node").isNull(), F.col("vec_id")).otherwise(F.col("component_id"))
