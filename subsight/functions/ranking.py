@@ -174,3 +174,30 @@ def top_share_bounds(df: DataFrame, columns: Sequence[str], percent: int) -> dic
         .agg(F.least(F.min(F.when(100 * F.col("reached") <= within, F.col("size"))), F.min("whole_bins")).alias("bound"))
     )
     return {r["name"]: r["bound"] for r in bounds.where("bound is not null").collect()}
+
+
+def lower_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
+    """Exact median of each column's finite values: the lower middle one if their number is even.
+
+    Approximate quantiles give a narrow interval around the median; only the values inside it are
+    ordered one by one. Columns without a finite value are left out.
+    """
+    values = df.select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("value")) for c in columns]))
+    ).where(F.abs("value") < float("inf"))
+    near = values.groupBy("name").agg(
+        F.count(F.lit(1)).alias("total"), F.percentile_approx("value", [0.499, 0.501], 10_000).alias("around")
+    )
+    by_value = Window.partitionBy("name").orderBy(F.asc_nulls_first("value")).rowsBetween(Window.unboundedPreceding, 0)
+    # One row per column.
+    medians = (
+        values.join(F.broadcast(near), "name")
+        .where(F.col("value") <= F.col("around")[1])
+        .groupBy("name", "total", F.when(F.col("value") >= F.col("around")[0], F.col("value")).alias("value"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("reached", F.sum("n").over(by_value))
+        .where(F.col("value").isNotNull() & (2 * F.col("reached") >= F.col("total")))
+        .groupBy("name")
+        .agg(F.min("value").alias("median"))
+    )
+    return {r["name"]: r["median"] for r in medians.collect()}

@@ -357,6 +357,17 @@ def run_risk_threshold_curve(spark: SparkSession, tables_dir: str, settings: Job
     return threshold_curve(run_holdout_scores(spark, tables_dir, settings), LABELS)
 
 
+def complete_customer_rows(usage: DataFrame, customers: DataFrame, as_of: dt.date) -> DataFrame:
+    """Every customer row with features at ``as_of``, its attributes and no missing numeric input."""
+    features = trailing_features(usage, as_of)
+    return features.select("customer_id", *FEATURE_VALUE_COLUMNS).join(
+        customers.select("customer_id", "tenure", "monthly_charges", "total_charges", "senior_citizen",
+                         *CATEGORICAL_FEATURES, "churn"),
+        "customer_id",
+        "inner",
+    ).where(training.all_present(NUMERIC_FEATURES))
+
+
 def scored_customer_rows(
     usage: DataFrame, customers: DataFrame, trained: RiskModels, scoring_date: dt.date
 ) -> DataFrame:
@@ -364,13 +375,7 @@ def scored_customer_rows(
 
     Scoring is a map over the rows (two model transforms, no shuffle beyond building the features).
     """
-    features = trailing_features(usage, scoring_date)
-    rows = features.select("customer_id", *FEATURE_VALUE_COLUMNS).join(
-        customers.select("customer_id", "tenure", "monthly_charges", "total_charges", "senior_citizen",
-                         *CATEGORICAL_FEATURES, "churn"),
-        "customer_id",
-        "inner",
-    ).where(training.all_present(NUMERIC_FEATURES))
+    rows = complete_customer_rows(usage, customers, scoring_date)
     churn = positive_probability(trained.models["churn_label"].model, rows, "churn_probability")
     return positive_probability(trained.models["late_payment_label"].model, churn, "late_payment_probability")
 
