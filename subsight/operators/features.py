@@ -196,6 +196,15 @@ def feature_spans(
     )
 
 
+def spans_between(spans: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """The parts of :func:`feature_spans` that lie within ``first`` to ``last``."""
+    return (
+        spans.withColumn("first_date", F.greatest("first_date", F.lit(first)))
+        .withColumn("last_date", F.least("last_date", F.lit(last)))
+        .where(F.col("first_date") <= F.col("last_date"))
+    )
+
+
 def each_date(spans: DataFrame) -> DataFrame:
     """One row per snapshot date of each span of :func:`feature_spans`, as ``as_of_date``."""
     dates = F.explode(F.sequence("first_date", "last_date")).alias("as_of_date")

@@ -10,7 +10,7 @@ from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from subsight.functions.columns import day_of
 from subsight.operators.changes import feature_leakage, feature_snapshot_diff
-from subsight.operators.features import trailing_features, trailing_features_range
+from subsight.operators.features import each_date, feature_spans, spans_between, trailing_features
 from subsight.operators.feed import late_touched_dates
 from subsight.plans.settings import DEFAULTS, JobSettings
 from subsight.session import cut_lineage
@@ -62,18 +62,24 @@ def refresh_feature_snapshot(
 
 
 def replace_feature_dates(
-    spark: SparkSession, usage: DataFrame, warehouse: Warehouse, dates: list[dt.date]
+    spark: SparkSession,
+    usage: DataFrame,
+    warehouse: Warehouse,
+    dates: list[dt.date],
+    spans: DataFrame | None = None,
 ) -> int:
     """Recompute and replace the snapshot partitions of ``dates`` in one pass.
 
-    The rows of all dates come from the one-pass range operator, are
-    materialised once and key-checked, then written with a dynamic partition
+    The feature spans of all dates are materialised once; a caller that has
+    stored ``spans`` covering the dates passes them, and the feed is not read.
+    Their rows per date are key-checked, then written with a dynamic partition
     overwrite; dates without any row are cleared explicitly. Returns the row
     count written.
     """
     days = sorted(set(dates))
-    rows = trailing_features_range(usage, days[0], days[-1]).where(F.col("as_of_date").isin(*days))
-    rows = cut_lineage(rows, warehouse.root)
+    if spans is None:
+        spans = cut_lineage(feature_spans(usage, days[0], days[-1]), warehouse.root)
+    rows = each_date(spans_between(spans, days[0], days[-1])).where(F.col("as_of_date").isin(*days))
     count, present = check_snapshot_key(rows)
     warehouse.replace_feature_partitions(rows, count, len(present))
     empty = spark.createDataFrame([], rows.schema)
@@ -93,9 +99,9 @@ def backfill_feature_snapshots(
 ) -> list[dt.date]:
     """Write one partition per date from ``first`` to ``last``; return the dates written.
 
-    Dates are computed in chunks with the one-pass range operator and each
-    chunk is written with a dynamic partition overwrite, so a re-run replaces
-    its dates and leaves all others. Dates of a chunk without any row are
+    The feed is read once, for the feature spans of all dates still to do.
+    Dates are then written in chunks, each with a dynamic partition overwrite,
+    so a re-run replaces its dates and leaves all others. Dates of a chunk without any row are
     cleared explicitly. Finished chunks are logged per range: after a stop,
     the next call for the same range resumes at the first chunk not logged;
     after a complete run, it starts anew.
@@ -107,12 +113,16 @@ def backfill_feature_snapshots(
     done = {r["as_of_date"] for r in logged if r["run"] == run}
     if done.issuperset(all_days):
         run, done = run + 1, set()
+    missing = [d for d in all_days if d not in done]
+    if not missing:
+        return []
+    spans = cut_lineage(feature_spans(usage, missing[0], missing[-1]), warehouse.root)
     written: list[dt.date] = []
     for start in range(0, len(all_days), chunk_days):
         chunk = [d for d in all_days[start : start + chunk_days] if d not in done]
         if not chunk:
             continue
-        replace_feature_dates(spark, usage, warehouse, chunk)
+        replace_feature_dates(spark, usage, warehouse, chunk, spans)
         spark.createDataFrame([(run, d) for d in chunk], BACKFILL_LOG).coalesce(1).write.mode("append").parquet(warehouse.path(log))
         written.extend(chunk)
     return written
