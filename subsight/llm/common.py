@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from subsight.session import cut_lineage, warehouse_root
+from subsight.session import cut_lineage
 
 # A word: a run of characters other than space and the control characters 9 to 13.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -18,7 +18,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def cut(df: DataFrame) -> DataFrame:
     """Store ``df`` in the shared checkpoint folder, so that later steps never run it again."""
-    return cut_lineage(df, warehouse_root(df.sparkSession))
+    return cut_lineage(df)
 
 
 def word_count(text: Column) -> Column:

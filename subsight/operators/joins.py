@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subsight.session import cut_lineage, warehouse_root
+from subsight.session import cut_lineage
 
 
 def join_per_key(big: DataFrame, per_key: DataFrame, key: str, hot_keys: Sequence) -> DataFrame:
@@ -19,7 +19,7 @@ def join_per_key(big: DataFrame, per_key: DataFrame, key: str, hot_keys: Sequenc
     """
     if not hot_keys:
         return big.join(per_key, key, "left")
-    per_key = cut_lineage(per_key, warehouse_root(per_key.sparkSession))
+    per_key = cut_lineage(per_key)
     is_hot = F.coalesce(F.col(key).isin(list(hot_keys)), F.lit(False))
     hot = big.where(is_hot).join(F.broadcast(per_key.where(is_hot)), key, "left")
     return hot.unionByName(big.where(~is_hot).join(per_key.where(~is_hot), key, "left"))

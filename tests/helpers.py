@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import math
+from collections.abc import Iterator
 
 import duckdb
 import numpy as np
 import pandas as pd
+import pytest
+from pyspark.sql import SparkSession
 
 
 def _cell(v, digits: int):
@@ -54,3 +58,15 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     for name in ("subscribers", "usage_events", "dq_checks", "narrative_replies"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{tables_dir}/{name}.parquet'")
     return con
+
+
+@contextlib.contextmanager
+def shared_working_folder(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Let a local session look like one of a cluster that keeps its warehouse in a shared working folder."""
+    get = spark.conf.get
+    warehouse = f"file:{folder}/spark-warehouse"
+    with pytest.MonkeyPatch.context() as patch:
+        patch.chdir(folder)
+        patch.setattr(spark.sparkContext, "master", "spark://head:7077")
+        patch.setattr(spark.conf, "get", lambda key, *default: warehouse if key == "spark.sql.warehouse.dir" else get(key, *default))
+        yield
